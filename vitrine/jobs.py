@@ -13,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import behaviour, sessions, silver
-from vitrine.runtime import use_utc
-from vitrine.sources.landed import latest_snapshot, read_landed
+from vitrine.operators.history import extend_scd2, merge_upsert
+from vitrine.plans import behaviour, dimensions, facts, operations, sales, sessions, silver
+from vitrine.runtime import use_utc, work_dir
+from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
+from vitrine.sources.tables import TableStore
 
 YEAR_END = "2025-01-01 00:00:00"
 YEAR_END_DAY = dt.date(2025, 1, 1)
@@ -153,3 +155,177 @@ def product_view_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.purchase_attribution(clean_events(spark, root))
+
+
+# ---------------------------------------------------------------- dimensions
+
+def clean_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_inventory_items(_landed(spark, root, "stock_units"))
+
+
+def clean_centers(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_distribution_centers(_landed(spark, root, "fulfillment_centers"))
+
+
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_users(_landed(spark, root, "shoppers"), YEAR_END)
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_products(_landed(spark, root, "catalog_products"), YEAR_END)
+
+
+def latest_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the newest snapshot, one row per id, before cleaning."""
+    return silver.choose_accounts(latest_snapshot(_landed(spark, root, "shoppers")))
+
+
+def dim_browser(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_browser(clean_events(spark, root))
+
+
+def dim_event_type(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_event_type(clean_events(spark, root))
+
+
+def dim_page(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_page(clean_events(spark, root), YEAR_END)
+
+
+def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_location(clean_events(spark, root), latest_accounts(spark, root))
+
+
+def dim_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_order_status(_landed(spark, root, "shop_orders"),
+                                       clean_order_items(spark, root))
+
+
+def dim_traffic_source(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dim_traffic_source(clean_events(spark, root), clean_users(spark, root))
+
+
+def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    return user_history(spark, root)
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return product_history(spark, root)
+
+
+def dim_users_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Build the account history without the newest snapshot, store it, then extend
+    the stored history with that snapshot and store the result."""
+    shoppers = _landed(spark, root, "shoppers")
+    days = snapshot_days(shoppers)
+    if len(days) < 2:
+        raise ValueError("extending a history needs at least two account snapshots")
+    older = shoppers.filter(shoppers["ingestion_date"] < days[-1])
+    store = TableStore(spark, work_dir(spark, "dim_users_incremental", fresh=True))
+    store.replace("dim_users", dimensions.dim_users(older, YEAR_END))
+    newest = silver.silver_users(snapshot(shoppers, days[-1]), YEAR_END)
+    extended = extend_scd2(store.read("dim_users"), newest, "user_id",
+                           dimensions.USER_TRACKED, days[-1], "user_key")
+    store.replace("dim_users", extended)
+    return store.read("dim_users")
+
+
+# ---------------------------------------------------------------- facts
+
+def fact_events(spark: SparkSession, root: str) -> DataFrame:
+    return facts.fact_events(clean_events(spark, root), user_history(spark, root))
+
+
+def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return facts.fact_order_items(clean_order_items(spark, root), user_history(spark, root),
+                                  product_history(spark, root), clean_users(spark, root))
+
+
+def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    return facts.fact_orders(_landed(spark, root, "shop_orders"), user_history(spark, root),
+                             clean_order_items(spark, root))
+
+
+# ---------------------------------------------------------------- merges
+
+def _merge_latest(spark: SparkSession, root: str, table: str, job: str, clean, key: str) -> DataFrame:
+    landed = _landed(spark, root, table)
+    days = snapshot_days(landed)
+    if len(days) < 2:
+        raise ValueError(f"merging needs at least two {table} snapshots")
+    store = TableStore(spark, work_dir(spark, job, fresh=True))
+    store.replace("target", clean(snapshot(landed, days[-2]), YEAR_END))
+    changes = clean(snapshot(landed, days[-1]), YEAR_END)
+    store.replace("target", merge_upsert(store.read("target"), changes, [key]))
+    return store.read("target")
+
+
+def merge_upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the newest account snapshot to the table cleaned from the one before."""
+    return _merge_latest(spark, root, "shoppers", "merge_upsert_users", silver.silver_users,
+                         "user_id")
+
+
+def merge_upsert_products(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the newest catalog snapshot to the table cleaned from the one before."""
+    return _merge_latest(spark, root, "catalog_products", "merge_upsert_products",
+                         silver.silver_products, "product_id")
+
+
+# ---------------------------------------------------------------- sales
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products(clean_order_items(spark, root), clean_products(spark, root), k=10)
+
+
+def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products_by_category(clean_order_items(spark, root),
+                                          clean_products(spark, root), k=3)
+
+
+def buyer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return sales.buyer_profiles(clean_order_items(spark, root), clean_users(spark, root),
+                                clean_products(spark, root))
+
+
+def sales_by_attribute(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_by_attribute(clean_order_items(spark, root), clean_products(spark, root))
+
+
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_value(clean_order_items(spark, root), clean_users(spark, root))
+
+
+def returns_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.returns_by_category(clean_order_items(spark, root), clean_products(spark, root))
+
+
+def conversion_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return sales.conversion_by_location(clean_events(spark, root),
+                                        clean_order_items(spark, root), clean_users(spark, root))
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_events(spark, root)
+    return sales.daily_kpis(sessions.fact_sessions(clean), clean,
+                            facts.latest_orders(_landed(spark, root, "shop_orders")),
+                            clean_order_items(spark, root))
+
+
+# ---------------------------------------------------------------- operations
+
+def inventory_aging(spark: SparkSession, root: str) -> DataFrame:
+    return operations.inventory_aging(clean_inventory(spark, root), YEAR_END)
+
+
+def center_sales(spark: SparkSession, root: str) -> DataFrame:
+    return operations.center_sales(clean_inventory(spark, root), clean_centers(spark, root))
+
+
+def fulfillment_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return operations.fulfillment_kpis(_landed(spark, root, "shop_orders"))
+
+
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return operations.order_reconciliation(_landed(spark, root, "shop_orders"),
+                                           clean_order_items(spark, root))

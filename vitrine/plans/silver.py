@@ -182,8 +182,13 @@ def markup(price: Column, cost: Column) -> Column:
 
 def silver_products(snapshot_rows: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """One cleaned row per product of one catalog snapshot."""
-    one = any_per_key(snapshot_rows, ["id"])
-    return one.select(
+    return clean_products(any_per_key(snapshot_rows, ["id"]), as_of)
+
+
+def clean_products(chosen: DataFrame, as_of: dt.datetime | str | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver product columns of already-chosen rows, plus ``keep``."""
+    return chosen.select(
         F.col("id").alias("product_id"), "sku",
         F.coalesce("name", F.lit(PRODUCT_DEFAULTS["name"])).alias("product_name"),
         F.coalesce("brand", F.lit(PRODUCT_DEFAULTS["brand"])).alias("brand_name"),
@@ -194,6 +199,7 @@ def silver_products(snapshot_rows: DataFrame, as_of: dt.datetime | str | None =
         (F.col("retail_price") > F.col("cost")).alias("is_profitable"),
         markup(F.col("retail_price"), F.col("cost")).alias("absolute_markup"),
         as_of_column(as_of).alias("ingestion_ts"),
+        *keep,
     )
 
 
@@ -215,7 +221,9 @@ def choose_accounts(snapshot_rows: DataFrame) -> DataFrame:
     return latest_per_key(snapshot_rows, ["id"], "created_at")
 
 
-def clean_accounts(chosen: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+def clean_accounts(chosen: DataFrame, as_of: dt.datetime | str | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver account columns of already-chosen rows, plus ``keep``."""
     return chosen.select(
         F.col("id").alias("user_id"),
         F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
@@ -231,6 +239,7 @@ def clean_accounts(chosen: DataFrame, as_of: dt.datetime | str | None = None) ->
         F.col("created_at").alias("signup_timestamp"),
         as_of_column(as_of).alias("ingestion_ts"),
         F.col("email").rlike(EMAIL_SHAPE).alias("is_valid_email_format"),
+        *keep,
     )
 
 
