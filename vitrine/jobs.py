@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.history import extend_scd2, merge_upsert
-from vitrine.plans import behaviour, dimensions, facts, operations, sales, sessions, silver
+from vitrine.plans import (approximate, behaviour, dimensions, facts, legacy, operations, quality,
+                           sales, sessions, silver)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
 from vitrine.sources.tables import TableStore
@@ -58,7 +59,11 @@ def silver_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_event_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_event_rejects(_landed(spark, root, "web_events"), YEAR_END)
+    """Write every landed event row the cleaned table drops to a quarantine table."""
+    rejects = silver.silver_event_rejects(_landed(spark, root, "web_events"), YEAR_END)
+    store = TableStore(spark, work_dir(spark, "silver_event_rejects", fresh=True))
+    store.replace("event_quarantine", rejects)
+    return store.read("event_quarantine")
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
@@ -329,3 +334,128 @@ def fulfillment_kpis(spark: SparkSession, root: str) -> DataFrame:
 def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return operations.order_reconciliation(_landed(spark, root, "shop_orders"),
                                            clean_order_items(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    reports = [quality.duplicate_report(name, _landed(spark, root, name), keys)
+               for name, keys in quality.NATURAL_KEYS.items()]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    names = {t for rel in quality.RELATIONS for t in (rel[0], rel[2])}
+    return quality.orphan_references({n: _landed(spark, root, n) for n in names})
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(_landed(spark, root, "web_events"))
+
+
+def gold_calendar_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
+    """First and last UTC day of any event, order or order item (two scalars)."""
+    from pyspark.sql import functions as F
+    spans = [
+        clean_events(spark, root).agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))),
+        _landed(spark, root, "shop_orders").agg(F.min(F.to_date("created_at")),
+                                                F.max(F.to_date("created_at"))),
+        _landed(spark, root, "order_lines").agg(F.min(F.to_date("created_at")),
+                                                F.max(F.to_date("created_at"))),
+    ]
+    lows, highs = [], []
+    for span in spans:
+        lo, hi = span.first()
+        if lo is not None:
+            lows.append(lo)
+            highs.append(hi)
+    if not lows:
+        return YEAR_END_DAY, YEAR_END_DAY
+    return min(lows), max(highs)
+
+
+# Columns declared NOT NULL in the gold dimension schemas.
+GOLD_NOT_NULL = {
+    "dim_date": ("date_sk", "full_date", "year", "month", "month_name", "day_of_month",
+                 "day_of_week", "day_name", "quarter", "week_of_year", "is_weekend"),
+    "dim_time": ("time_sk", "full_time", "hour", "minute", "second", "ampm"),
+    "dim_browser": ("browser_key",),
+    "dim_event_type": ("event_type_key",),
+    "dim_location": ("location_key",),
+    "dim_page": (),
+    "dim_users": ("user_key",),
+}
+
+
+def gold_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    clean = clean_events(spark, root)
+    start, end = gold_calendar_span(spark, root)
+    return {
+        "dim_date": dimensions.dim_date(spark, start, end),
+        "dim_time": dimensions.dim_time(spark),
+        "dim_browser": dimensions.dim_browser(clean),
+        "dim_event_type": dimensions.dim_event_type(clean),
+        "dim_location": dimensions.dim_location(clean, latest_accounts(spark, root)),
+        "dim_page": dimensions.dim_page(clean, YEAR_END),
+        "dim_users": user_history(spark, root),
+        "dim_products": product_history(spark, root),
+        "dim_order_status": dimensions.dim_order_status(_landed(spark, root, "shop_orders"),
+                                                        clean_order_items(spark, root)),
+        "dim_traffic_source": dimensions.dim_traffic_source(clean, clean_users(spark, root)),
+    }
+
+
+def check_gold_constraints(spark: SparkSession, root: str) -> DataFrame:
+    dims = gold_dimensions(spark, root)
+    checks = [quality.check_constraints(name, dims[name], cols)
+              for name, cols in GOLD_NOT_NULL.items()]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# ---------------------------------------------------------------- earlier normalizations
+
+def normalize_events(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.normalize_events(_landed(spark, root, "web_events"))
+
+
+def normalize_users(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.normalize_users(_landed(spark, root, "shoppers"))
+
+
+def normalize_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.normalize_inventory(_landed(spark, root, "stock_units"))
+
+
+def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Flag every deduplicated order header; failing ones go to a quarantine table."""
+    flagged = legacy.validate_orders(_landed(spark, root, "shop_orders"), YEAR_END)
+    store = TableStore(spark, work_dir(spark, "validate_orders", fresh=True))
+    store.replace("validated_orders", flagged)
+    checked = store.read("validated_orders")
+    store.replace("order_quarantine", checked.filter(~checked["passes_all"]))
+    return checked
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_daily_visitors(clean_events(spark, root))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_session_duration_quantiles(session_fact(spark, root))
+
+
+def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_pages(clean_events(spark, root))
+
+
+def approx_distinct_buyers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_by_category(clean_order_items(spark, root),
+                                                          clean_products(spark, root))
