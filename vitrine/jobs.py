@@ -15,15 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.history import extend_scd2, merge_upsert
 from vitrine.plans import (approximate, behaviour, dimensions, facts, legacy, operations, quality,
-                           sales, sessions, silver)
+                           refresh, sales, sessions, silver, star)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
+from vitrine.schemas import WEB_EVENTS
+from vitrine.sources.evolution import read_evolving
+from vitrine.sources.landing import read_landed_day
 from vitrine.sources.tables import TableStore
+from vitrine.sources.writers import (export_parquet, read_export, read_partitioned,
+                                     write_partitioned)
 
 YEAR_END = "2025-01-01 00:00:00"
 YEAR_END_DAY = dt.date(2025, 1, 1)
 
 
+def _root_tag(root: str) -> str:
+    """A stable folder name for job tables built from the landed data under ``root``."""
+    import hashlib
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_landed(spark, root, name)
@@ -459,3 +470,44 @@ def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_buyers_by_category(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_distinct_buyers_by_category(clean_order_items(spark, root),
                                                           clean_products(spark, root))
+
+
+# ---------------------------------------------------------------- orchestration
+
+def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the five daily silver tables for the year-end run day."""
+    store = TableStore(spark, work_dir(spark, f"silver/{_root_tag(root)}"))
+    return refresh.refresh_silver(spark, lambda name: _landed(spark, root, name), store,
+                                  YEAR_END_DAY, YEAR_END)
+
+
+def build_gold_star(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fourteen gold tables; reruns add new committed versions."""
+    store = TableStore(spark, work_dir(spark, f"gold/{_root_tag(root)}"))
+    return star.build_gold_star(spark, lambda name: _landed(spark, root, name), store, YEAR_END)
+
+
+# ---------------------------------------------------------------- reads and writes
+
+def read_day_snapshot(spark: SparkSession, root: str, entity: str = "shoppers",
+                      day: str = "2024-07-01") -> DataFrame:
+    """Replay one landed day of one entity (by default the mid-year account snapshot)."""
+    return read_landed_day(_landed(spark, root, entity), entity, day)
+
+
+def export_events_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Export the cleaned events as Snappy Parquet and read the export back."""
+    folder = f"{work_dir(spark, 'exports')}/{_root_tag(root)}/events"
+    export_parquet(clean_events(spark, root), folder, compression="snappy")
+    return read_export(spark, folder)
+
+
+def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned events by event date, clustered by session, and read them back."""
+    from pyspark.sql import functions as F
+    folder = f"{work_dir(spark, 'partitioned')}/{_root_tag(root)}/events"
+    dated = clean_events(spark, root).withColumn("event_date", F.to_date("created_at"))
+    write_partitioned(dated, folder, "event_date", ["session_id"],
+                      ["sequence_number", "created_at", "id"])
+    back = read_partitioned(spark, folder, "event_date")
+    return back.select(*dated.columns)

@@ -6,41 +6,56 @@ stops a column of many ``F`` values from being read as a boolean.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               LongType, StringType, StructField, StructType, TimestampType)
 
 MONEY = "decimal(38,9)"
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(), "double": DoubleType(), "string": StringType(),
+    "timestamp": TimestampType(), "date": DateType(), "boolean": BooleanType(),
+    MONEY: DecimalType(38, 9),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A nullable schema from ``name type, name type, ...`` using the types above."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
-WEB_EVENTS = StructType.fromDDL(
+WEB_EVENTS = columns(
     "id bigint, user_id double, sequence_number bigint, session_id string, "
     "created_at timestamp, ip_address string, city string, state string, postal_code string, "
     "browser string, traffic_source string, uri string, event_type string, ingestion_date date")
 
-SHOPPERS = StructType.fromDDL(
+SHOPPERS = columns(
     "id bigint, first_name string, last_name string, email string, age bigint, gender string, "
     "state string, street_address string, postal_code string, city string, country string, "
     "latitude double, longitude double, traffic_source string, created_at timestamp, "
     "ingestion_date date")
 
-CATALOG_PRODUCTS = StructType.fromDDL(
+CATALOG_PRODUCTS = columns(
     f"id bigint, cost {MONEY}, category string, name string, brand string, retail_price {MONEY}, "
     "department string, sku string, distribution_center_id bigint, ingestion_date date")
 
-SHOP_ORDERS = StructType.fromDDL(
+SHOP_ORDERS = columns(
     "order_id bigint, user_id bigint, status string, gender string, created_at timestamp, "
     "returned_at timestamp, shipped_at timestamp, delivered_at timestamp, num_of_item bigint")
 
-ORDER_LINES = StructType.fromDDL(
+ORDER_LINES = columns(
     "id bigint, order_id bigint, user_id bigint, product_id bigint, inventory_item_id bigint, "
     "status string, created_at timestamp, shipped_at timestamp, delivered_at timestamp, "
     f"returned_at timestamp, sale_price {MONEY}")
 
-STOCK_UNITS = StructType.fromDDL(
+STOCK_UNITS = columns(
     "id bigint, product_id bigint, created_at timestamp, sold_at timestamp, "
     f"cost {MONEY}, product_category string, product_name string, product_brand string, "
     f"product_retail_price {MONEY}, product_department string, product_sku string, "
     "product_distribution_center_id bigint")
 
-FULFILLMENT_CENTERS = StructType.fromDDL(
+FULFILLMENT_CENTERS = columns(
     "id bigint, name string, latitude double, longitude double")
 
 LANDED = {

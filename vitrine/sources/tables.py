@@ -14,29 +14,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.files import exists, list_dirs
+
 VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
-    fs, jpath = _fs(spark, table_path)
-    if not fs.exists(jpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
-            if fs.exists(marker):
-                names.append(name)
-    return sorted(names)
+    return [name for name in list_dirs(spark, table_path)
+            if name.startswith(VERSION_PREFIX) and exists(spark, f"{table_path}/{name}/{SUCCESS}")]
 
 
 def new_version_name(tag: str = "") -> str:
