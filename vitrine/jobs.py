@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.history import extend_scd2, merge_upsert
-from vitrine.plans import (approximate, behaviour, dimensions, facts, legacy, operations, quality,
-                           refresh, sales, sessions, silver, star)
+from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, legacy, models,
+                           operations, quality, refresh, sales, sessions, silver, star)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
 from vitrine.schemas import WEB_EVENTS
@@ -511,3 +511,25 @@ def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
                       ["sequence_number", "created_at", "id"])
     back = read_partitioned(spark, folder, "event_date")
     return back.select(*dated.columns)
+
+
+# ---------------------------------------------------------------- graph and models
+
+def page_rank_navigation(spark: SparkSession, root: str) -> DataFrame:
+    return graph.page_rank(clean_events(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{work_dir(spark, 'models', fresh=True)}/purchase_propensity"
+    return models.purchase_propensity(clean_events(spark, root), path)
+
+
+def return_risk(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{work_dir(spark, 'models', fresh=True)}/return_risk"
+    return models.return_risk(clean_order_items(spark, root), clean_products(spark, root),
+                              clean_users(spark, root), path)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{work_dir(spark, 'models', fresh=True)}/customer_segments"
+    return models.customer_segments(clean_order_items(spark, root), YEAR_END, path)

@@ -10,7 +10,7 @@ UTC = "UTC"
 
 
 def build_session(master: str | None = None, app_name: str = "vitrine",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings the library relies on.
 
@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
