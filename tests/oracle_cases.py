@@ -1,6 +1,7 @@
 """Jobs paired with the DuckDB statements that state their results."""
 
 from vitrine import jobs
+from vitrine.plans import behaviour_sql as b
 from vitrine.plans import silver_sql
 
 CASES = {
@@ -14,4 +15,20 @@ CASES = {
     "silver_inventory_items": (jobs.silver_inventory_items, silver_sql.SILVER_INVENTORY_ITEMS_SQL),
     "silver_distribution_centers": (jobs.silver_distribution_centers,
                                     silver_sql.SILVER_DISTRIBUTION_CENTERS_SQL),
+    "fact_sessions": (jobs.fact_sessions, b.FACT_SESSIONS_SQL),
+    "conversion_by_source": (jobs.conversion_by_source, b.CONVERSION_BY_SOURCE_SQL),
+    "event_frequency": (jobs.event_frequency, b.EVENT_FREQUENCY_SQL),
+    "actions_by_source": (jobs.actions_by_source, b.ACTIONS_BY_SOURCE_SQL),
+    "session_flows": (jobs.session_flows, b.SESSION_FLOWS_SQL),
+    "purchase_signals": (jobs.purchase_signals, b.PURCHASE_SIGNALS_SQL),
+    "purchase_sequences": (jobs.purchase_sequences, b.PURCHASE_SEQUENCES_SQL),
+    "funnel": (jobs.funnel, b.FUNNEL_SQL),
+    "session_engagement": (jobs.session_engagement, b.SESSION_ENGAGEMENT_SQL),
+    "browser_engagement": (jobs.browser_engagement, b.BROWSER_ENGAGEMENT_SQL),
+    "page_transitions": (jobs.page_transitions, b.PAGE_TRANSITIONS_SQL),
+    "hourly_traffic": (jobs.hourly_traffic, b.HOURLY_TRAFFIC_SQL),
+    "next_event_probabilities": (jobs.next_event_probabilities, b.NEXT_EVENT_PROBABILITIES_SQL),
+    "cart_abandonment": (jobs.cart_abandonment, b.CART_ABANDONMENT_SQL),
+    "product_view_conversion": (jobs.product_view_conversion, b.PRODUCT_VIEW_CONVERSION_SQL),
+    "purchase_attribution": (jobs.purchase_attribution, b.PURCHASE_ATTRIBUTION_SQL),
 }
