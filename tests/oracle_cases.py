@@ -3,6 +3,7 @@
 from vitrine import jobs
 from vitrine.plans import behaviour_sql as b
 from vitrine.plans import silver_sql
+from vitrine.plans import star_sql as g
 
 CASES = {
     "silver_events": (jobs.silver_events, silver_sql.SILVER_EVENTS_SQL),
@@ -31,4 +32,21 @@ CASES = {
     "cart_abandonment": (jobs.cart_abandonment, b.CART_ABANDONMENT_SQL),
     "product_view_conversion": (jobs.product_view_conversion, b.PRODUCT_VIEW_CONVERSION_SQL),
     "purchase_attribution": (jobs.purchase_attribution, b.PURCHASE_ATTRIBUTION_SQL),
+    "dim_browser": (jobs.dim_browser, g.DIM_BROWSER_SQL),
+    "dim_event_type": (jobs.dim_event_type, g.DIM_EVENT_TYPE_SQL),
+    "dim_page": (jobs.dim_page, g.DIM_PAGE_SQL),
+    "dim_location": (jobs.dim_location, g.DIM_LOCATION_SQL),
+    "dim_order_status": (jobs.dim_order_status, g.DIM_ORDER_STATUS_SQL),
+    "dim_traffic_source": (jobs.dim_traffic_source, g.DIM_TRAFFIC_SOURCE_SQL),
+    "dim_users": (jobs.dim_users, g.DIM_USERS_SQL),
+    "dim_products": (jobs.dim_products, g.DIM_PRODUCTS_SQL),
+    "dim_users_incremental": (jobs.dim_users_incremental, g.DIM_USERS_INCREMENTAL_SQL),
+    "fact_events": (jobs.fact_events, g.FACT_EVENTS_SQL),
+    "fact_order_items": (jobs.fact_order_items, g.FACT_ORDER_ITEMS_SQL),
+    "fact_orders": (jobs.fact_orders, g.FACT_ORDERS_SQL),
+    "merge_upsert_users": (jobs.merge_upsert_users, g.MERGE_UPSERT_USERS_SQL),
+    "merge_upsert_products": (jobs.merge_upsert_products, g.MERGE_UPSERT_PRODUCTS_SQL),
+    "read_day_snapshot": (jobs.read_day_snapshot, g.READ_DAY_SNAPSHOT_SQL),
+    "export_events_parquet": (jobs.export_events_parquet, g.EXPORT_EVENTS_PARQUET_SQL),
+    "write_events_partitioned": (jobs.write_events_partitioned, g.WRITE_EVENTS_PARTITIONED_SQL),
 }
