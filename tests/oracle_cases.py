@@ -2,6 +2,7 @@
 
 from vitrine import jobs
 from vitrine.plans import behaviour_sql as b
+from vitrine.plans import reports_sql as r
 from vitrine.plans import silver_sql
 from vitrine.plans import star_sql as g
 
@@ -49,4 +50,23 @@ CASES = {
     "read_day_snapshot": (jobs.read_day_snapshot, g.READ_DAY_SNAPSHOT_SQL),
     "export_events_parquet": (jobs.export_events_parquet, g.EXPORT_EVENTS_PARQUET_SQL),
     "write_events_partitioned": (jobs.write_events_partitioned, g.WRITE_EVENTS_PARTITIONED_SQL),
+    "top_products": (jobs.top_products, r.TOP_PRODUCTS_SQL),
+    "top_products_by_category": (jobs.top_products_by_category, r.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    "buyer_profiles": (jobs.buyer_profiles, r.BUYER_PROFILES_SQL),
+    "sales_by_attribute": (jobs.sales_by_attribute, r.SALES_BY_ATTRIBUTE_SQL),
+    "customer_value": (jobs.customer_value, r.CUSTOMER_VALUE_SQL),
+    "returns_by_category": (jobs.returns_by_category, r.RETURNS_BY_CATEGORY_SQL),
+    "conversion_by_location": (jobs.conversion_by_location, r.CONVERSION_BY_LOCATION_SQL),
+    "daily_kpis": (jobs.daily_kpis, r.DAILY_KPIS_SQL),
+    "inventory_aging": (jobs.inventory_aging, r.INVENTORY_AGING_SQL),
+    "center_sales": (jobs.center_sales, r.CENTER_SALES_SQL),
+    "fulfillment_kpis": (jobs.fulfillment_kpis, r.FULFILLMENT_KPIS_SQL),
+    "order_reconciliation": (jobs.order_reconciliation, r.ORDER_RECONCILIATION_SQL),
+    "duplicate_report": (jobs.duplicate_report, r.DUPLICATE_REPORT_SQL),
+    "orphan_references": (jobs.orphan_references, r.ORPHAN_REFERENCES_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, r.LATE_ARRIVAL_REPORT_SQL),
+    "normalize_events": (jobs.normalize_events, r.NORMALIZE_EVENTS_SQL),
+    "normalize_users": (jobs.normalize_users, r.NORMALIZE_USERS_SQL),
+    "normalize_inventory": (jobs.normalize_inventory, r.NORMALIZE_INVENTORY_SQL),
+    "validate_orders": (jobs.validate_orders, r.VALIDATE_ORDERS_SQL),
 }

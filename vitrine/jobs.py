@@ -77,6 +77,11 @@ def silver_event_rejects(spark: SparkSession, root: str) -> DataFrame:
     return store.read("event_quarantine")
 
 
+def sample_events(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """A quick look: any ``n`` cleaned events (the limit is the point of this job)."""
+    return clean_events(spark, root).limit(n)
+
+
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
     return clean_order_items(spark, root)
 
