@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.sales import sales_rows, with_products
 
-# Relative standard deviation of the HyperLogLog++ distinct counters; 1% keeps
-# every estimate well inside 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Size of the HLL sketches (2^14 buckets, about 0.8% standard error). Small
+# sets are held exactly as hash coupons, so days and categories with few
+# distinct values get exact counts; the sketches are mergeable, so a daily
+# sketch table can be unioned over any range of history.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(col: F.Column) -> F.Column:
+    """Estimated distinct non-NULL values of ``col`` from an HLL sketch."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))).cast("bigint")
+
+
 def approx_daily_visitors(clean: DataFrame) -> DataFrame:
     """Per UTC day: exact events, estimated distinct users and sessions."""
     return clean.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(F.when(F.col("user_id") != 0, F.col("user_id")), DISTINCT_RSD)
-        .alias("users_estimate"),
-        F.approx_count_distinct(F.when(F.col("session_id") != "UNKNOWN", F.col("session_id")),
-                                DISTINCT_RSD).alias("sessions_estimate"))
+        distinct_estimate(F.when(F.col("user_id") != 0, F.col("user_id"))).alias("users_estimate"),
+        distinct_estimate(F.when(F.col("session_id") != "UNKNOWN", F.col("session_id")))
+        .alias("sessions_estimate"))
 
 
 def approx_session_duration_quantiles(fact: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def approx_distinct_buyers_by_category(items: DataFrame, products: DataFrame) ->
     rows = with_products(sales_rows(items), products, ("product_category",))
     return rows.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("units"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("buyers_estimate"))
+        distinct_estimate(F.col("user_id")).alias("buyers_estimate"))
 
 
 def misra_gries(counters: int):
