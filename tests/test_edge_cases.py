@@ -141,3 +141,24 @@ def test_dedupe_ignores_input_order(spark):
     assert sorted(map(tuple, again.collect()), key=str) == a
     newest = latest_per_key(df, ["k"], "n").filter(F.col("k") == 0).first()
     assert newest.n == 196
+
+
+def test_validate_splits_rows_and_defaults_fill_nulls(spark):
+    from vitrine.operators.validation import fill_defaults, validate
+    df = spark.createDataFrame([(1, None), (-1, "x"), (None, "")], "n int, s string")
+    kept, rejected = validate(df, {"positive": F.col("n") > 0})
+    assert kept.count() == 1 and rejected.count() == 2
+    assert [r.s for r in fill_defaults(df, {"s": "UNKNOWN"}).orderBy("n").collect()] == ["", "x", "UNKNOWN"]
+
+
+def test_register_and_declare_twice_is_harmless(spark, tmp_path):
+    from vitrine.schemas import GOLD
+    from vitrine.sources.tables import TableStore, create_table, register_bronze
+    df = spark.createDataFrame([(1,)], "id int")
+    register_bronze(spark, "bronze_probe", df)
+    assert register_bronze(spark, "bronze_probe", df).count() == 1
+    store = TableStore(spark, str(tmp_path))
+    assert create_table(store, "dim_browser", GOLD["dim_browser"]) is not None
+    assert create_table(store, "dim_browser", GOLD["dim_browser"]) is None
+    read = store.read("dim_browser")
+    assert read.count() == 0 and read.schema["browser_key"].metadata["comment"] == "Hash key"

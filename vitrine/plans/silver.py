@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import band, flag, last_chars_trimmed, title_case, whole_number
 from vitrine.operators.dedupe import any_per_key, first_per_key, latest_per_key, tie_break
+from vitrine.operators.validation import fill_defaults
 
 # Event types accepted by the cleaned event table, compared exactly.
 EVENT_TYPES = ("page_view", "add_to_cart", "purchase", "login", "signup", "checkout")
@@ -69,17 +70,13 @@ def silver_events(raw: DataFrame, as_of: dt.datetime | str | None = None,
     cutoff = as_of_column(as_of)
     valid_keys = raw.filter((F.col("id") > 0) & (F.col("created_at") <= cutoff))
     kept = chosen_events(valid_keys).filter(F.col("event_type").isin(*event_types))
-    defaults = {c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in EVENT_TEXT_DEFAULTS}
-    return kept.select(
+    shaped = kept.select(
         "id",
         F.coalesce(whole_number("user_id"), F.lit(0).cast("bigint")).alias("user_id"),
-        "sequence_number",
-        defaults["session_id"].alias("session_id"),
-        "created_at",
-        *[defaults[c].alias(c) for c in EVENT_TEXT_DEFAULTS[1:]],
-        "event_type",
+        "sequence_number", "session_id", "created_at", *EVENT_TEXT_DEFAULTS[1:], "event_type",
         *[F.lit(True).alias(c) for c in EVENT_FLAGS],
     )
+    return fill_defaults(shaped, {c: UNKNOWN for c in EVENT_TEXT_DEFAULTS})
 
 
 def silver_event_rejects(raw: DataFrame, as_of: dt.datetime | str | None = None,

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import dimensions, facts, sessions, silver
 from vitrine.sources.landed import latest_snapshot
-from vitrine.sources.tables import TableStore
+from vitrine.schemas import GOLD
+from vitrine.sources.tables import TableStore, create_table
 
 GOLD_TABLES = ("dim_date", "dim_time", "dim_browser", "dim_event_type", "dim_location",
                "dim_page", "dim_users", "dim_products", "dim_order_status",
@@ -73,6 +74,8 @@ def build_gold_star(spark: SparkSession, read_landed: Callable[[str], DataFrame]
         "fact_order_items": facts.fact_order_items(items, user_hist, product_hist, users_clean),
         "fact_orders": facts.fact_orders(orders, user_hist, items),
     }
+    for name, schema in GOLD.items():
+        create_table(store, name, schema)
     counts = []
     for name in GOLD_TABLES:
         written = store.replace(name, gold[name])

@@ -67,3 +67,48 @@ LANDED = {
     "stock_units": STOCK_UNITS,
     "fulfillment_centers": FULFILLMENT_CENTERS,
 }
+
+
+def declared(spec: list[tuple[str, str, bool, str]]) -> StructType:
+    """A gold schema: (name, type, required, description) per column."""
+    return StructType([StructField(n, _TYPES[t], not required, {"comment": d})
+                       for n, t, required, d in spec])
+
+
+GOLD = {
+    "dim_date": declared([
+        ("date_sk", "bigint", True, "Day as yyyymmdd"), ("full_date", "date", True, "Calendar day"),
+        ("year", "bigint", True, "Year"), ("month", "bigint", True, "Month 1-12"),
+        ("month_name", "string", True, "Month name"), ("day_of_month", "bigint", True, "Day 1-31"),
+        ("day_of_week", "bigint", True, "Day of week, Sunday is 1"),
+        ("day_name", "string", True, "Day name"), ("quarter", "bigint", True, "Quarter 1-4"),
+        ("week_of_year", "bigint", True, "Week 0-53, weeks start on Sunday"),
+        ("is_weekend", "boolean", True, "Saturday or Sunday"),
+        ("holiday_name", "string", False, "Holiday, if any")]),
+    "dim_time": declared([
+        ("time_sk", "bigint", True, "Second of day as hhmmss"), ("full_time", "string", True, "HH:mm:ss"),
+        ("hour", "bigint", True, "Hour 0-23"), ("minute", "bigint", True, "Minute 0-59"),
+        ("second", "bigint", True, "Second 0-59"), ("ampm", "string", True, "AM or PM"),
+        ("time_bucket", "string", False, "Night, Morning, Afternoon or Evening")]),
+    "dim_browser": declared([("browser_key", "string", True, "Hash key"),
+                             ("browser_name", "string", False, "Browser as seen")]),
+    "dim_event_type": declared([("event_type_key", "string", True, "Hash key"),
+                                ("event_type", "string", False, "Event type")]),
+    "dim_location": declared([
+        ("location_key", "string", True, "Hash key of city, state, postal code"),
+        ("city", "string", False, "City"), ("state", "string", False, "State"),
+        ("postal_code", "string", False, "Postal code"), ("country", "string", False, "Country"),
+        ("latitude", "double", False, "Latitude"), ("longitude", "double", False, "Longitude")]),
+    "dim_page": declared([("page_key", "string", False, "Hash key"),
+                          ("page_url", "string", False, "Page path"),
+                          ("created_at", "timestamp", False, "Build time")]),
+    "dim_users": declared([
+        ("user_key", "string", True, "Hash key of account and version start"),
+        ("user_id", "bigint", False, "Account id"), ("gender", "string", False, "Gender"),
+        ("age", "bigint", False, "Age"), ("city", "string", False, "City"),
+        ("state", "string", False, "State"), ("country", "string", False, "Country"),
+        ("traffic_source", "string", False, "Acquisition source"),
+        ("effective_from", "date", False, "First day of the version"),
+        ("effective_to", "date", False, "Day after the version ends; NULL while current"),
+        ("is_current", "boolean", False, "Version is current")]),
+}

@@ -71,3 +71,20 @@ class TableStore:
         """The newest committed version written with ``tag``, if any."""
         marked = [v for v in self.versions(name) if f"-{tag}-" in v]
         return f"{self.path(name)}/{marked[-1]}" if marked else None
+
+
+def register_bronze(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Make landed rows queryable by name without loading them; re-registering replaces it."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def create_table(store: TableStore, name: str, schema, if_not_exists: bool = True) -> str | None:
+    """Declare an empty typed table (column comments kept in the schema metadata).
+
+    With ``if_not_exists`` an existing table is left alone and None is returned.
+    """
+    if if_not_exists and store.exists(name):
+        return None
+    empty = store.spark.createDataFrame([], schema)
+    return store.replace(name, empty, tag="declared")
