@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.staging import materialize
+
 DEFAULT_CHUNK = 4096
 
 
@@ -25,12 +27,14 @@ def number_within(df: DataFrame, group: str, order: Sequence[str], chunk: Column
 
     ``chunk`` must be non-decreasing in ``order`` (a bucket of the first order
     column), and ``order`` must be unique within a group for positions to be
-    repeatable.
+    repeatable. The chunk-numbered rows are read twice (for the chunk sizes and
+    for the positions), so they are materialized once; pass only the columns
+    you need.
     """
     ck, local = "__chunk", "__local"
     chunked = df.withColumn(ck, chunk)
     w = Window.partitionBy(group, ck).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = chunked.withColumn(local, F.row_number().over(w))
+    numbered = materialize(chunked.withColumn(local, F.row_number().over(w)))
     sizes = numbered.groupBy(group, ck).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy(F.col(ck).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import with_successors
-from vitrine.plans.sessions import (numbered_session_events, order_key, session_events,
-                                    session_rollup)
+from vitrine.operators.staging import materialize
+from vitrine.plans.sessions import (SESSION_ORDER, numbered_session_events, order_key,
+                                    session_events, session_rollup)
 
 PRODUCT_PATH = r"^/product/([0-9]+)$"
 
@@ -118,7 +119,8 @@ def session_flows(clean: DataFrame, max_steps: int = 5) -> DataFrame:
     ``row_number() <= max_steps`` is planned as a partial window-group limit,
     so each map task forwards at most ``max_steps`` rows per session.
     """
-    events = session_events(clean)
+    events = materialize(session_events(clean).select(
+        "session_id", "sequence_number", "created_at", "id", "event_type"))
     w = Window.partitionBy("session_id").orderBy(*[F.col(c) for c in
                                                    ("sequence_number", "created_at", "id")])
     opening = (events.withColumn("__rn", F.row_number().over(w))
@@ -126,7 +128,8 @@ def session_flows(clean: DataFrame, max_steps: int = 5) -> DataFrame:
                .groupBy("session_id")
                .agg(F.array_sort(F.collect_list(F.struct("__rn", "event_type"))).alias("__p"))
                .select("session_id", F.transform("__p", lambda x: x["event_type"]).alias("path")))
-    flags = session_rollup(clean).select("session_id", "is_converted")
+    flags = events.groupBy("session_id").agg(
+        F.max(F.col("event_type") == "purchase").alias("is_converted"))
     per = (opening.join(flags, "session_id")
            .groupBy("path").agg(F.count(F.lit(1)).alias("sessions"),
                                 F.count_if("is_converted").alias("converted_sessions")))
@@ -136,8 +139,8 @@ def session_flows(clean: DataFrame, max_steps: int = 5) -> DataFrame:
 
 def _first_by_type(clean: DataFrame) -> DataFrame:
     """Per (session, event type) the order key of its first occurrence."""
-    return session_events(clean).groupBy("session_id", "event_type").agg(
-        F.min(order_key()).alias("first_at"))
+    return materialize(session_events(clean).groupBy("session_id", "event_type").agg(
+        F.min(order_key()).alias("first_at")))
 
 
 def purchase_signals(clean: DataFrame) -> DataFrame:
@@ -176,7 +179,8 @@ def purchase_signals(clean: DataFrame) -> DataFrame:
 
 def _prefix_events(clean: DataFrame) -> DataFrame:
     """Numbered session events strictly before the session's first purchase."""
-    numbered = numbered_session_events(clean)
+    numbered = numbered_session_events(clean, ("event_type",)).select(
+        "session_id", "step", "event_type")
     first_buy = numbered.groupBy("session_id").agg(
         F.min(F.when(F.col("event_type") == "purchase", F.col("step"))).alias("__buy"))
     return (numbered.join(first_buy, "session_id")
@@ -188,14 +192,14 @@ def purchase_sequences(clean: DataFrame, n: int = 3) -> DataFrame:
     """Per n-gram of pre-purchase event types: sessions, conversion and lift."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    prefix = _prefix_events(clean).select("session_id", "step", "event_type")
+    prefix = materialize(_prefix_events(clean).select("session_id", "step", "event_type"))
     ahead = with_successors(prefix, "session_id", ["event_type"], range(1, n))
     parts = ["event_type", *[f"next{k}_event_type" for k in range(1, n)]]
     complete = ahead
     for p in parts[1:]:
         complete = complete.filter(F.col(p).isNotNull())
     grams = complete.select("session_id", F.array(*parts).alias("ngram")).distinct()
-    rolled = session_rollup(clean).select("session_id", "is_converted")
+    rolled = materialize(session_rollup(clean).select("session_id", "is_converted"))
     per = (grams.join(rolled, "session_id")
            .groupBy("ngram").agg(F.count(F.lit(1)).alias("sessions"),
                                  F.count_if("is_converted").alias("converted_sessions")))
@@ -214,8 +218,8 @@ def funnel(clean: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     reached step k-1; each step is one join of that type's events with the
     previous step's per-session position, then a per-session minimum.
     """
-    events = session_events(clean).select("session_id", "event_type",
-                                          order_key().alias("at"))
+    events = materialize(session_events(clean).filter(F.col("event_type").isin(*steps))
+                         .select("session_id", "event_type", order_key().alias("at")))
     reached: list[DataFrame] = []
     prev = None
     for i, step in enumerate(steps, start=1):
@@ -266,7 +270,9 @@ def cart_abandonment(clean: DataFrame) -> DataFrame:
 
 def product_view_conversion(clean: DataFrame) -> DataFrame:
     """Per viewed product: view events, viewing sessions, and those buying after the first view."""
-    events = session_events(clean)
+    events = materialize(session_events(clean)
+                         .filter(F.col("event_type").isin("page_view", "purchase"))
+                         .select("session_id", "event_type", "uri", *SESSION_ORDER))
     views = (events.filter((F.col("event_type") == "page_view") & F.col("uri").rlike(PRODUCT_PATH))
              .withColumn("product_id", F.regexp_extract("uri", PRODUCT_PATH, 1).try_cast("bigint"))
              .groupBy("session_id", "product_id")
@@ -284,7 +290,9 @@ def product_view_conversion(clean: DataFrame) -> DataFrame:
 
 def purchase_attribution(clean: DataFrame) -> DataFrame:
     """Converted sessions of known users credited to first-touch and last-touch sources."""
-    known = session_rollup(clean).filter(F.col("user_id") != 0)
+    known = materialize(session_rollup(clean).filter(F.col("user_id") != 0)
+                        .select("session_id", "user_id", "started_at", "traffic_source",
+                                "is_converted"))
     first_touch = known.groupBy("user_id").agg(
         F.min(F.struct("started_at", "session_id", "traffic_source")).alias("__first"))
     converted = known.filter("is_converted").join(first_touch, "user_id")
@@ -303,7 +311,7 @@ def purchase_attribution(clean: DataFrame) -> DataFrame:
 
 def transitions(clean: DataFrame, col: str) -> DataFrame:
     """Consecutive pairs of session events: session_id, ``col`` and ``next1_<col>``."""
-    numbered = numbered_session_events(clean).select("session_id", "step", col)
+    numbered = materialize(numbered_session_events(clean, (col,)).select("session_id", "step", col))
     return with_successors(numbered, "session_id", [col], [1])
 
 

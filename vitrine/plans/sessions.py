@@ -30,9 +30,11 @@ def session_events(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("session_id") != F.lit(UNKNOWN))
 
 
-def numbered_session_events(clean: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Session events with ``step``, their 1-based position in the session."""
-    return number_within(session_events(clean), "session_id", SESSION_ORDER,
+def numbered_session_events(clean: DataFrame, cols: tuple[str, ...] = (),
+                            chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Session events (``session_id``, ``cols``) with ``step``, their 1-based position."""
+    keep = ["session_id", *SESSION_ORDER, *[c for c in cols if c not in SESSION_ORDER]]
+    return number_within(session_events(clean).select(*keep), "session_id", SESSION_ORDER,
                          F.floor(F.col("sequence_number") / F.lit(chunk_size)))
 
 
