@@ -18,8 +18,6 @@ from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, leg
                            operations, quality, refresh, sales, sessions, silver, star)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
-from vitrine.schemas import WEB_EVENTS
-from vitrine.sources.evolution import read_evolving
 from vitrine.sources.landing import read_landed_day
 from vitrine.sources.tables import TableStore
 from vitrine.sources.writers import (export_parquet, read_export, read_partitioned,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import band, flag, last_chars_trimmed, title_case, whole_number
@@ -85,14 +85,20 @@ def silver_event_rejects(raw: DataFrame, as_of: dt.datetime | str | None = None,
 
     Non-chosen copies are flagged ``is_duplicate``; a chosen row that fails a
     rule is kept here with ``is_duplicate`` false. Together with
-    ``silver_events`` this accounts for every landed row.
+    ``silver_events`` this accounts for every landed row. The copies are the
+    landed rows minus one occurrence of each chosen row (``exceptAll``), an
+    aggregation over all columns that collapses identical copies map-side, so
+    a group of copies holding a large share of all rows is never sorted in
+    one task.
     """
     rules = event_rule_flags(as_of, event_types)
-    rn = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(*event_order(raw)))
-    numbered = raw.withColumn("__rn", rn).withColumns(rules)
+    chosen = chosen_events(raw)
     passes = F.col("is_valid_id") & F.col("is_valid_created_at") & F.col("is_known_event_type")
-    return (numbered.filter((F.col("__rn") > 1) | ~passes)
-            .withColumn("is_duplicate", F.col("__rn") > 1)
+    dropped = (chosen.withColumns(rules).filter(~passes)
+               .withColumn("is_duplicate", F.lit(False)))
+    copies = (raw.exceptAll(chosen).withColumns(rules)
+              .withColumn("is_duplicate", F.lit(True)))
+    return (dropped.unionByName(copies)
             .select(*raw.columns, "is_duplicate", *EVENT_FLAGS))
 
 
