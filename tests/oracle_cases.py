@@ -60,6 +60,7 @@ CASES = {
     "daily_kpis": (jobs.daily_kpis, r.DAILY_KPIS_SQL),
     "inventory_aging": (jobs.inventory_aging, r.INVENTORY_AGING_SQL),
     "center_sales": (jobs.center_sales, r.CENTER_SALES_SQL),
+    "stock_turnover": (jobs.stock_turnover, r.STOCK_TURNOVER_SQL),
     "fulfillment_kpis": (jobs.fulfillment_kpis, r.FULFILLMENT_KPIS_SQL),
     "order_reconciliation": (jobs.order_reconciliation, r.ORDER_RECONCILIATION_SQL),
     "duplicate_report": (jobs.duplicate_report, r.DUPLICATE_REPORT_SQL),

@@ -337,6 +337,10 @@ def inventory_aging(spark: SparkSession, root: str) -> DataFrame:
     return operations.inventory_aging(clean_inventory(spark, root), YEAR_END)
 
 
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return operations.stock_turnover(clean_inventory(spark, root))
+
+
 def center_sales(spark: SparkSession, root: str) -> DataFrame:
     return operations.center_sales(clean_inventory(spark, root), clean_centers(spark, root))
 

@@ -26,6 +26,22 @@ def inventory_aging(units: DataFrame, as_of: dt.datetime | str | None = None) ->
                  F.sum("unit_cost").alias("stock_value")))
 
 
+def stock_turnover(units: DataFrame) -> DataFrame:
+    """Per center and category: sold units, mean and longest days from stock to sale.
+
+    Days are fractional; units with no creation time count in ``units_sold``
+    only. Revenue at list price sums valid prices of sold units.
+    """
+    days = (F.unix_micros("sold_at") - F.unix_micros("created_at")) / F.lit(86_400e6)
+    return (units.filter(F.col("sold_at").isNotNull())
+            .groupBy("dist_center_id", "product_category")
+            .agg(F.count(F.lit(1)).alias("units_sold"),
+                 F.avg(days).alias("mean_days_to_sell"),
+                 F.max(days).alias("max_days_to_sell"),
+                 F.sum(F.when(F.col("is_price_valid"), F.col("retail_price")))
+                 .alias("sold_list_value")))
+
+
 def center_sales(units: DataFrame, centers: DataFrame) -> DataFrame:
     """Per center: units sold and in stock, sell-through and sold value at list price.
 

@@ -107,6 +107,13 @@ SELECT dist_center_id, product_category, count(*) AS units_in_stock,
   sum(unit_cost) AS stock_value
 FROM silver_inventory_items WHERE sold_at IS NULL GROUP BY 1, 2"""
 
+STOCK_TURNOVER_SQL = f"""WITH {SILVER_INVENTORY_ITEMS_CTE}
+SELECT dist_center_id, product_category, count(*) AS units_sold,
+  avg((epoch_us(sold_at) - epoch_us(created_at)) / 86400e6) AS mean_days_to_sell,
+  max((epoch_us(sold_at) - epoch_us(created_at)) / 86400e6) AS max_days_to_sell,
+  sum(CASE WHEN is_price_valid THEN retail_price END) AS sold_list_value
+FROM silver_inventory_items WHERE sold_at IS NOT NULL GROUP BY 1, 2"""
+
 CENTER_SALES_SQL = f"""WITH {SILVER_INVENTORY_ITEMS_CTE}, {SILVER_DISTRIBUTION_CENTERS_CTE},
 per AS (
   SELECT dist_center_id, count(*) FILTER (WHERE sold_at IS NOT NULL) AS units_sold,

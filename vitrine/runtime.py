@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,17 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job tables."""
+    """The shared folder the cluster names for checkpoints and job tables.
+
+    Read from the session. Only a local-mode session without one gets its own
+    fresh folder, since there the driver's disk is every executor's disk; on a
+    cluster an unset folder is an error.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and spark.sparkContext.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
