@@ -56,6 +56,7 @@ CASES = {
     "sales_by_attribute": (jobs.sales_by_attribute, r.SALES_BY_ATTRIBUTE_SQL),
     "customer_value": (jobs.customer_value, r.CUSTOMER_VALUE_SQL),
     "returns_by_category": (jobs.returns_by_category, r.RETURNS_BY_CATEGORY_SQL),
+    "signup_cohort_retention": (jobs.signup_cohort_retention, r.SIGNUP_COHORT_RETENTION_SQL),
     "conversion_by_location": (jobs.conversion_by_location, r.CONVERSION_BY_LOCATION_SQL),
     "daily_kpis": (jobs.daily_kpis, r.DAILY_KPIS_SQL),
     "inventory_aging": (jobs.inventory_aging, r.INVENTORY_AGING_SQL),

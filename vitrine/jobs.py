@@ -315,6 +315,10 @@ def customer_value(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_value(clean_order_items(spark, root), clean_users(spark, root))
 
 
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return sales.signup_cohort_retention(clean_order_items(spark, root), clean_users(spark, root))
+
+
 def returns_by_category(spark: SparkSession, root: str) -> DataFrame:
     return sales.returns_by_category(clean_order_items(spark, root), clean_products(spark, root))
 

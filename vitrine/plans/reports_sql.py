@@ -4,7 +4,7 @@ from vitrine.plans.behaviour_sql import SESSIONS_CTE
 from vitrine.plans.silver_sql import (LATEST_PRODUCTS, LATEST_USERS, SILVER_DISTRIBUTION_CENTERS_CTE,
                                       SILVER_INVENTORY_ITEMS_CTE, SILVER_ORDER_ITEMS_CTE, products_cte,
                                       users_cte)
-from vitrine.plans.sql_parts import AS_OF, NOT_SALES, asc, ratio, title_case, utc_date
+from vitrine.plans.sql_parts import AS_OF, NOT_SALES, asc, ratio, title_case, utc, utc_date
 from vitrine.plans.star_sql import LATEST_ORDERS_CTE
 
 SALES_CTE = f"""{SILVER_ORDER_ITEMS_CTE}, {products_cte('silver_products', LATEST_PRODUCTS)},
@@ -100,6 +100,22 @@ SELECT day, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(converted_sessio
 FROM parts GROUP BY day
 HAVING sum(sessions) > 0 OR sum(events) > 0 OR sum(orders) > 0 OR sum(items_sold) > 0"""
 
+SIGNUP_COHORT_RETENTION_SQL = f"""WITH {SALES_CTE},
+acc AS (
+  SELECT user_id, CAST(date_trunc('month', {utc_date('signup_timestamp')}) AS DATE) AS cohort_month,
+    year({utc('signup_timestamp')}) * 12 + month({utc('signup_timestamp')}) AS signup_idx
+  FROM silver_users WHERE signup_timestamp IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM acc GROUP BY 1),
+active AS (
+  SELECT a.cohort_month,
+    CAST(year({utc('s.order_created_at')}) * 12 + month({utc('s.order_created_at')}) - a.signup_idx AS INTEGER)
+      AS months_since_signup,
+    count(DISTINCT s.user_id) AS active_buyers
+  FROM sales s JOIN acc a ON a.user_id = s.user_id GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since_signup, z.cohort_size, a.active_buyers,
+  {ratio('a.active_buyers', 'z.cohort_size')} AS retention_rate
+FROM active a JOIN sizes z USING (cohort_month)"""
+
 INVENTORY_AGING_SQL = f"""WITH {SILVER_INVENTORY_ITEMS_CTE}
 SELECT dist_center_id, product_category, count(*) AS units_in_stock,
   avg((epoch_us({AS_OF}) - epoch_us(created_at)) / 86400e6) AS mean_age_days,

@@ -205,3 +205,31 @@ def daily_kpis(fact: DataFrame, clean: DataFrame, headers: DataFrame,
         F.coalesce(F.sum("revenue"), zero_money()).alias("revenue"))
     return per.filter((F.col("sessions") > 0) | (F.col("events") > 0) | (F.col("orders") > 0)
                       | (F.col("items_sold") > 0))
+
+
+def _month_index(ts: Column) -> Column:
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def signup_cohort_retention(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Per signup-month cohort and months since signup: cohort size, active buyers, rate.
+
+    A buyer is active in a month when they have a sales row ordered that UTC
+    month; buyers without an account row have no cohort and are left out.
+    Only (cohort, offset) pairs with an active buyer are returned.
+    """
+    accounts = users.filter(F.col("signup_timestamp").isNotNull()).select(
+        "user_id", F.trunc(F.to_date("signup_timestamp"), "month").alias("cohort_month"),
+        _month_index(F.col("signup_timestamp")).alias("__signup"))
+    sizes = accounts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (sales_rows(items).select("user_id", _month_index(F.col("order_created_at"))
+                                       .alias("__bought"))
+              .join(accounts, "user_id")
+              .select("cohort_month", (F.col("__bought") - F.col("__signup")).cast("int")
+                      .alias("months_since_signup"), "user_id")
+              .distinct()
+              .groupBy("cohort_month", "months_since_signup")
+              .agg(F.count(F.lit(1)).alias("active_buyers")))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since_signup", "cohort_size", "active_buyers",
+                    ratio("active_buyers", "cohort_size").alias("retention_rate")))
