@@ -88,16 +88,52 @@ def append_partials(partials: DataFrame, folder: str, batch_id: int) -> None:
         store.replace(name, partials)
 
 
+COMPACTED = "compacted"
+THROUGH = "through"
+
+
+def _compacted(spark: SparkSession, folder: str) -> tuple[str | None, int]:
+    """The newest compacted version and the last batch id it covers (-1 if none)."""
+    versions = TableStore(spark, folder).versions(COMPACTED)
+    if not versions:
+        return None, -1
+    newest = versions[-1]
+    through = int(newest.split(f"-{THROUGH}", 1)[1].split("-", 1)[0])
+    return f"{folder}/{COMPACTED}/{newest}", through
+
+
 def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Every committed batch's partial rows."""
+    """The compacted partials plus every committed batch after them."""
     store = TableStore(spark, folder)
-    done = [store.current_path(d) for d in list_dirs(spark, folder) if d.startswith(PARTIALS_PREFIX)]
-    done = [p for p in done if p is not None]
+    compacted, through = _compacted(spark, folder)
+    done = [store.current_path(d) for d in list_dirs(spark, folder)
+            if d.startswith(PARTIALS_PREFIX) and int(d[len(PARTIALS_PREFIX):]) > through]
+    done = [p for p in done if p is not None] + ([compacted] if compacted else [])
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*done)
 
 
+def compact_partials(spark: SparkSession, folder: str, schema: str, combine) -> None:
+    """Fold all committed partials into one compacted version with the same columns.
+
+    ``combine`` re-aggregates partial rows into fewer partial rows (one per
+    key). Readers switch to the compacted version once it is committed;
+    batches it covers are skipped, so reads no longer grow with the number
+    of batches.
+    """
+    batches = [int(d[len(PARTIALS_PREFIX):]) for d in list_dirs(spark, folder)
+               if d.startswith(PARTIALS_PREFIX)
+               and TableStore(spark, folder).exists(d)]
+    if not batches:
+        return
+    last = max(batches)
+    if _compacted(spark, folder)[1] >= last:
+        return
+    combined = combine(read_partials(spark, folder, schema))
+    TableStore(spark, folder).replace(COMPACTED, combined, tag=f"{THROUGH}{last:012d}")
+
+
 SESSION_PARTIALS = ("session_id string, started_at timestamp, ended_at timestamp, "
                     "event_count bigint, is_converted boolean")
 
@@ -109,12 +145,17 @@ def session_partials(batch: DataFrame) -> DataFrame:
                  F.max(F.col("event_type") == "purchase").alias("is_converted")))
 
 
-def session_metrics(partials: DataFrame) -> DataFrame:
-    """Combine session partials into one row per session."""
-    rolled = partials.groupBy("session_id").agg(
+def combine_session_partials(partials: DataFrame) -> DataFrame:
+    """Session partials folded to one partial row per session."""
+    return partials.groupBy("session_id").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
         F.sum("event_count").cast("bigint").alias("event_count"),
         F.max("is_converted").alias("is_converted"))
+
+
+def session_metrics(partials: DataFrame) -> DataFrame:
+    """Combine session partials into one row per session."""
+    rolled = combine_session_partials(partials)
     return rolled.select(
         "session_id", "started_at", "ended_at",
         whole_seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
@@ -130,6 +171,12 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def combine_hourly_partials(partials: DataFrame) -> DataFrame:
+    """Hourly partials folded to one row per (hour, event type, session)."""
+    return partials.groupBy("window_start", "event_type", "session_id").agg(
+        F.sum("events").cast("bigint").alias("events"))
+
+
 def hourly_counts(partials: DataFrame) -> DataFrame:
     """Combine hourly partials: events, and distinct sessions other than 'UNKNOWN'."""
     return partials.groupBy("window_start", "event_type").agg(
@@ -153,3 +200,7 @@ def run_event_tables(spark: SparkSession, source: str, tables: str, checkpoint:
     query = (cleaned.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    compact_partials(spark, f"{tables}/session_partials", SESSION_PARTIALS,
+                     combine_session_partials)
+    compact_partials(spark, f"{tables}/hourly_partials", HOURLY_PARTIALS,
+                     combine_hourly_partials)
