@@ -10,8 +10,10 @@ use another time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.history import extend_scd2, merge_upsert
 from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, legacy, models,
@@ -29,7 +31,6 @@ YEAR_END_DAY = dt.date(2025, 1, 1)
 
 def _root_tag(root: str) -> str:
     """A stable folder name for job tables built from the landed data under ``root``."""
-    import hashlib
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
@@ -379,24 +380,10 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_calendar_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    """First and last UTC day of any event, order or order item (two scalars)."""
-    from pyspark.sql import functions as F
-    spans = [
-        clean_events(spark, root).agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))),
-        _landed(spark, root, "shop_orders").agg(F.min(F.to_date("created_at")),
-                                                F.max(F.to_date("created_at"))),
-        _landed(spark, root, "order_lines").agg(F.min(F.to_date("created_at")),
-                                                F.max(F.to_date("created_at"))),
-    ]
-    lows, highs = [], []
-    for span in spans:
-        lo, hi = span.first()
-        if lo is not None:
-            lows.append(lo)
-            highs.append(hi)
-    if not lows:
-        return YEAR_END_DAY, YEAR_END_DAY
-    return min(lows), max(highs)
+    """First and last UTC day of any cleaned event, order or order item."""
+    return star.calendar_span((clean_events(spark, root), "created_at"),
+                              (_landed(spark, root, "shop_orders"), "created_at"),
+                              (_landed(spark, root, "order_lines"), "created_at"))
 
 
 # Columns declared NOT NULL in the gold dimension schemas.
@@ -515,7 +502,6 @@ def export_events_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned events by event date, clustered by session, and read them back."""
-    from pyspark.sql import functions as F
     folder = f"{work_dir(spark, 'partitioned')}/{_root_tag(root)}/events"
     dated = clean_events(spark, root).withColumn("event_date", F.to_date("created_at"))
     write_partitioned(dated, folder, "event_date", ["session_id"],
