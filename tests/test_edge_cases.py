@@ -162,3 +162,24 @@ def test_register_and_declare_twice_is_harmless(spark, tmp_path):
     assert create_table(store, "dim_browser", GOLD["dim_browser"]) is None
     read = store.read("dim_browser")
     assert read.count() == 0 and read.schema["browser_key"].metadata["comment"] == "Hash key"
+
+
+def test_lookup_key_keeps_rows_and_matches_nulls(spark):
+    from vitrine.operators.lookup import lookup_key
+    fact = spark.createDataFrame([(1, "a"), (2, None), (3, "zz"), (4, "a")], "n int, k string")
+    dim = spark.createDataFrame([("a", "key-a"), (None, "key-null")], "k string, key string")
+    got = {r.n: r.key for r in lookup_key(fact, dim, ["k"], ["key"]).collect()}
+    assert got == {1: "key-a", 2: "key-null", 3: None, 4: "key-a"}
+
+
+def test_lookup_version_picks_the_range_holding_the_day(spark):
+    from vitrine.operators.lookup import lookup_version
+    fact = spark.createDataFrame([(1, 7, dt.date(2024, 1, 5)), (2, 7, dt.date(2024, 3, 1)),
+                                  (3, 0, dt.date(2024, 3, 1)), (4, 9, dt.date(2024, 3, 1))],
+                                 "n int, user_id bigint, day date")
+    dim = spark.createDataFrame([(7, dt.date(1900, 1, 1), dt.date(2024, 2, 1), "v1"),
+                                 (7, dt.date(2024, 2, 1), None, "v2")],
+                                "user_id bigint, effective_from date, effective_to date, user_key string")
+    out = lookup_version(fact, dim, "user_id", F.col("day"), ["user_key"], skip=F.col("user_id") == 0)
+    got = {r.n: r.user_key for r in out.collect()}
+    assert got == {1: "v1", 2: "v2", 3: None, 4: None}

@@ -148,3 +148,10 @@ def test_gold_star_counts_match_queries(spark, sf001):
     assert built["dim_time"] == 86400
     again = {r.table_name: r.row_count for r in jobs.build_gold_star(spark, sf001).collect()}
     assert again == built
+
+
+def test_event_export_is_snappy_parquet(spark, sf001):
+    back = jobs.export_events_parquet(spark, sf001)
+    files = [f for f in back.inputFiles() if f.endswith(".parquet")]
+    assert files and all(".snappy." in f for f in files)
+    assert back.count() == jobs.silver_events(spark, sf001).count()
