@@ -81,6 +81,7 @@ def test_landing_finds_csv_in_any_case_and_replays_days(spark):
 
 def test_landing_fails_on_unreadable_file(spark):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A deliberately broken file, made up for the test: its quote never closes.
     _write(src, "orders.csv", HEADER + '1,7,"never closed,F\n')
     with pytest.raises(Exception):
         land_snapshot(spark, src, tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.date(2025, 1, 1))
