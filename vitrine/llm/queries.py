@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe
+from vitrine.llm import bpe, decontaminate, language, toxicity
 from vitrine.sources.landed import read_landed
 
 
@@ -30,3 +30,31 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     decoded = bpe.decode(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the matching passages."""
+    return decontaminate.find_passages(read_landed(spark, root, "documents"), read_landed(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of training."""
+    docs = read_landed(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(~language.held_out()))
+    return language.identify(docs.select("doc_id", language.held_out().alias("held_out"), "text"), model).drop("text")
+
+
+#: Columns of ``labels`` in the order in which the toxicity models build on each other.
+CATEGORIES = ("quality", "toxic")
+
+
+def scored_toxicity(docs: DataFrame, corpus: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the category probabilities and ``toxic`` to ``docs``, learned from the labelled part of ``corpus``."""
+    chain = toxicity.train(corpus, labels, CATEGORIES)
+    return toxicity.score(docs, chain).withColumn("toxic", F.col("p_toxic") >= toxicity.THRESHOLD)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = read_landed(spark, root, "documents").select("doc_id", "text")
+    return scored_toxicity(docs, docs, read_landed(spark, root, "labels")).drop("text")

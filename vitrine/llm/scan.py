@@ -17,8 +17,10 @@ import pyarrow as pa
 PIECE_BYTES = 4 << 20
 LONG_WORD = 1024
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space and every other ASCII character that is no letter or digit.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -72,9 +74,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of each text; with ``lower``, A-Z count as a-z."""
-    inside = ~_SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False,
+          breaks: np.ndarray = WHITE_SPACE) -> Words:
+    """Find and hash the words of each text; with ``lower``, A-Z count as a-z.
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
+    inside = ~breaks[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -106,6 +112,14 @@ def _hash(padded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return out
 
 
+def beginnings(data: np.ndarray, found: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes, 8 at most, of each word, with A-Z as a-z."""
+    padded = np.zeros(len(data) + 8, dtype=np.uint8)
+    padded[:len(data)] = _LOWER[data]
+    eight = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))
+    return mix((eight[found.starts] & _MASK[np.minimum(found.ends - found.starts, size)]) + np.uint64(size))
+
+
 def grams(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside one text, and the first word of each run."""
     count = len(hashes) - size + 1
@@ -141,3 +155,11 @@ def distinct_sets(owner: np.ndarray, items: np.ndarray, count: int) -> tuple[np.
     fresh[starts[starts < len(items)]] = True
     kept = np.concatenate([[0], np.cumsum(fresh)])[bounds]
     return items[fresh], kept
+
+
+def characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts, and where each text begins and ends among them."""
+    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype="<u4")
+    if len(points) == len(data):
+        return points, bounds
+    return points, np.searchsorted(np.flatnonzero((data & 0xC0) != 0x80), bounds)
