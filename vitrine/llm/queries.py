@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, toxicity
+from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity
 from vitrine.sources.landed import read_landed
 
 
@@ -58,3 +58,20 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document."""
     docs = read_landed(spark, root, "documents").select("doc_id", "text")
     return scored_toxicity(docs, docs, read_landed(spark, root, "labels")).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures and verdict of every document, with hosts judged as a whole."""
+    return quality.judge(read_landed(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in every document: counts by kind, a digest of the fixed ones, and all spans."""
+    found = pii.find(read_landed(spark, root, "documents"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("fixed", fixed).select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(text("fixed"), 256).alias("base_sha256"),
+        text("spans").alias("spans"))
