@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity
+from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity, urls
 from vitrine.sources.landed import read_landed
 
 
@@ -75,3 +75,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fixed", fixed).select(
         "doc_id", *map(count, pii.KINDS), F.sha2(text("fixed"), 256).alias("base_sha256"),
         text("spans").alias("spans"))
+
+
+#: Fixed rules on pages, and words in host names whose URLs serve as examples of rejected ones.
+URL_RULES = (
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
+REJECTED_HOST_WORDS = ("bet", "bets", "betting", "casino", "loan", "loans", "pill", "pills", "poker", "porn", "viagra")
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    words = rf"(^|[.-])({'|'.join(REJECTED_HOST_WORDS)})([.-]|$)"
+    example = F.when(F.col("host") != "", F.col("host").rlike(words))
+    return urls.judge(read_landed(spark, root, "pages"), URL_RULES, example)
