@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity, urls
+from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity, urls, warc
+from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
 
 
@@ -92,3 +93,15 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     words = rf"(^|[.-])({'|'.join(REJECTED_HOST_WORDS)})([.-]|$)"
     example = F.when(F.col("host") != "", F.col("host").rlike(words))
     return urls.judge(read_landed(spark, root, "pages"), URL_RULES, example)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page in the shared work folder, read the archives back and describe each record.
+
+    The digest of a stored payload is computed from what was read.
+    """
+    folder = warc.new_folder(checkpoint_dir(spark))
+    warc.write(read_landed(spark, root, "pages"), folder)
+    digest = F.coalesce(F.sha1("payload"), F.col("digest"))
+    return warc.read(spark, folder).select("page_id", "payload_bytes", digest.alias("payload_digest"),
+                                           "record_type", "refers_to")
