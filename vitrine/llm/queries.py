@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity, urls, warc
+from vitrine.llm import near_copies as near_copy_join
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
 
@@ -105,3 +106,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     digest = F.coalesce(F.sha1("payload"), F.col("digest"))
     return warc.read(spark, folder).select("page_id", "payload_bytes", digest.alias("payload_digest"),
                                            "record_type", "refers_to")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return near_copy_join.group(read_landed(spark, root, "documents"), words_=3, percent=90)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
+PIECE_TEXTS = 8192
 LONG_WORD = 1024
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -59,7 +60,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + PIECE_TEXTS, len(texts))
         yield Piece(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
 
