@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, pii, quality, toxicity, urls, warc
+from vitrine.llm import bpe, decontaminate, language, lines, pii, quality, toxicity, urls, warc
 from vitrine.llm import near_copies as near_copy_join
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
@@ -111,3 +111,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return near_copy_join.group(read_landed(spark, root, "documents"), words_=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line of any document."""
+    docs = read_landed(spark, root, "documents").select("doc_id", "text")
+    return lines.remove_lines(docs, lines.repeated_lines(docs))
