@@ -5,6 +5,8 @@ each line are ordered from rare to frequent; two lines that are alike enough
 share a word among the first few of both, which an index of those prefixes
 finds. Size, the positions of the shared word and a signature of the words
 rule out most candidates, and the Jaccard similarity of the rest is computed.
+A first, cheap round compares lines with the earliest one of the same sketch;
+what it removes need not be compared with the other variants of that line.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import let
 from vitrine.llm.scan import distinct_sets, mix, owners, pieces, words
-from vitrine.operators.staging import materialize
+from vitrine.llm.tables import BROADCAST_ROWS, sized, store
 
 MIN_WORDS = 5
 MIN_PERCENT = 80
@@ -26,6 +28,7 @@ MIN_PERCENT = 80
 _COUNT_BITS = 18
 _RANK_BITS = 7
 _LINE_FEED = 10
+_SKETCHES = 3
 
 
 def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,20 +84,25 @@ def _map(docs: DataFrame, ranks, min_words: int, schema: str, make: Callable[...
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-def _prefixes(percent: int) -> Callable[..., pa.RecordBatch]:
+def _describe(percent: int) -> Callable[..., pa.RecordBatch]:
     def make(ids: pa.Array, number: np.ndarray, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         count, sizes = len(number), np.diff(bounds)
         owner = np.repeat(np.arange(count), sizes)
         bits = np.bincount(owner * 64 + (items & np.uint64(63)).astype(np.int64), minlength=64 * count) & 1
         sign = np.packbits(bits.astype(np.uint8).reshape(count, 64), axis=1).view(np.int64).ravel()
-        prints = np.add.reduceat(mix(items), bounds[:-1]) if count else items
+        starts = bounds[:-1]
+        mixed = mix(items)
+        prints = np.add.reduceat(mixed, starts) if count else mixed
+        lows = [np.minimum.reduceat(mix(mixed + np.uint64(k)), starts) if count else mixed for k in range(2 * _SKETCHES)]
+        sketches = np.stack([mix(lows[2 * k] ^ mix(lows[2 * k + 1])) for k in range(_SKETCHES)], axis=1)
         first = sizes - -(-sizes * percent // 100) + 1
-        keep = np.arange(len(items)) - bounds[:-1][owner] < first[owner]
-        edges = np.concatenate([[0], np.cumsum(first)])
-        prefix = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(items[keep].view(np.int64)))
+        keep = np.arange(len(items)) - starts[owner] < first[owner]
+        lists = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array(number, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints.view(np.int64)),
-             pa.array(sign), prefix], names=["id", "line", "size", "print", "sign", "prefix"])
+            [ids, pa.array(number, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)),
+             pa.array(sign), lists(np.concatenate([[0], np.cumsum(first)]), mixed[keep].astype(np.uint32).view(np.int32)),
+             lists(np.arange(count + 1) * _SKETCHES, sketches.ravel().view(np.int64))],
+            names=["id", "line", "size", "print", "sign", "prefix", "sketches"])
     return make
 
 
@@ -122,54 +130,53 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
     counts = _word_counts(rows)
     ranks = spark.sparkContext.broadcast(np.minimum(4 * np.log2(counts + 1), (1 << _RANK_BITS) - 1).astype(np.uint64))
 
-    lines = _map(rows, ranks, min_words, "id bigint, line bigint, size bigint, print bigint, sign bigint, "
-                                         "prefix array<bigint>", _prefixes(percent))
-    groups = materialize(lines.groupBy("print").agg(F.min(F.struct("id", "line")).alias("first"),
-                                                    F.count("*").alias("n")).filter("n > 1"))
-    known = materialize(lines.join(groups, "print", "left")
-                        .withColumn("copy", F.coalesce(F.struct("id", "line") > F.col("first"), F.lit(False)))
-                        .withColumn("prefix", F.when(~F.col("copy"), F.col("prefix")))
-                        .select("id", "line", "size", "print", "sign", "prefix", "copy"))
-    posted = known.filter("not copy").select("id", "line", "size", "sign", F.posexplode("prefix").alias("pos", "word"))
-
-    own = ["id", "line", "size", "sign", "pos"]
-    most = F.expr(f"((a_size + b_size) * {100 - percent}) div {100 + percent}")
-    close = ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-             & (F.col("a_pos") + F.col("b_pos") <= most)
-             & (F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= most))
-    earlier = F.struct("b_id", "b_line") < F.struct("a_id", "a_line")
-
-    heads = materialize(posted.groupBy("word").agg(F.min(F.struct("id", "line", "size", "sign", "pos")).alias("h"),
-                                                   F.count("*").alias("n")).filter("n > 1").select("word", "h.*"))
-    pairs = ["a_id", "a_line", "b_id", "b_line"]
-    to_heads = materialize(_columns(posted, "a", *own).join(_columns(heads, "b", *own), "word")
-                           .filter(earlier & close).select(*pairs).distinct())
+    lines = store(_map(rows, ranks, min_words, "id bigint, line bigint, size int, print bigint, sign bigint, "
+                                               "prefix array<int>, sketches array<bigint>", _describe(percent)))
+    at = F.struct("id", "line")
+    groups = store(lines.groupBy("print").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    placed = lines.join(sized(groups), "print", "left")
+    is_copy = F.coalesce(at > F.col("first"), F.lit(False))
+    firsts = placed.filter(~is_copy).drop("first")
 
     def verify(found: DataFrame) -> DataFrame:
         """Later lines of the pairs that are alike enough."""
-        wanted = materialize(found.select(F.col("a_id").alias("id"), F.col("a_line").alias("line"))
-                             .unionByName(found.select(F.col("b_id").alias("id"), F.col("b_line").alias("line"))).distinct())
-        texts = rows.join(wanted.select("id").distinct(), "id", "left_semi")
-        items = materialize(_map(texts, ranks, min_words, "id bigint, line bigint, items array<bigint>", _whole)
-                            .join(wanted, ["id", "line"], "left_semi"))
+        side = lambda x: found.select(F.col(f"{x}_id").alias("id"), F.col(f"{x}_line").alias("line"))
+        wanted = store(side("a").unionByName(side("b")).distinct())
+        texts = rows.join(sized(wanted.select("id").distinct()), "id", "left_semi")
+        items = store(_map(texts, ranks, min_words, "id bigint, line bigint, items array<bigint>", _whole)
+                      .join(sized(wanted), ["id", "line"], "left_semi"))
         shared = F.size(F.array_intersect("a_items", "b_items"))
-        return materialize(
+        return store(
             found.join(_columns(items, "a", "id", "line", "items"), ["a_id", "a_line"])
             .join(_columns(items, "b", "id", "line", "items"), ["b_id", "b_line"])
             .filter(100 * shared >= percent * (F.size("a_items") + F.size("b_items") - shared))
             .select(F.col("a_id").alias("id"), F.col("a_line").alias("line")).distinct())
 
+    most = F.expr(f"((a_size + b_size) * {100 - percent}) div {100 + percent}")
+    close = ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+             & (F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= most))
+    earlier = F.struct("b_id", "b_line") < F.struct("a_id", "a_line")
+    pairs = ["a_id", "a_line", "b_id", "b_line"]
+
+    own = ["id", "line", "size", "sign"]
+    sketched = firsts.select(*own, F.explode("sketches").alias("sketch"))
+    heads = store(sketched.groupBy("sketch").agg(F.min(F.struct(*own)).alias("h"), F.count("*").alias("n"))
+                  .filter("n > 1").select("sketch", "h.*"))
+    to_heads = store(_columns(sketched, "a", *own).join(sized(_columns(heads, "b", *own)), "sketch")
+                     .filter(earlier & close).select(*pairs).distinct())
     found = verify(to_heads)
-    left = posted.join(found, ["id", "line"], "left_anti")
-    others = materialize(_columns(left.join(heads.select("word"), "word", "left_semi"), "a", *own)
-                         .join(_columns(posted, "b", *own), "word")
-                         .filter(earlier & close).select(*pairs).distinct()
-                         .join(to_heads, pairs, "left_anti"))
-    found = found.unionByName(verify(others))
-    prints = materialize(known.select("id", "line", "print").join(found, ["id", "line"], "left_semi").select("print").distinct())
-    copies = known.filter("copy").select("id", "line")
-    similar = known.select("id", "line", "print").join(prints, "print", "left_semi").select("id", "line")
-    return copies.unionByName(similar).distinct().withColumnRenamed("id", id_col)
+
+    own = ["id", "line", "size", "sign", "pos", "done"]
+    posted = (firsts.join(sized(found.withColumn("done", F.lit(True))), ["id", "line"], "left")
+              .select("id", "line", "size", "sign", F.coalesce("done", F.lit(False)).alias("done"),
+                      F.posexplode("prefix").alias("pos", "word")))
+    others = (_columns(posted, "a", *own).join(_columns(posted, "b", *own), "word")
+              .filter(~F.col("a_done") & earlier & close & (F.col("a_pos") + F.col("b_pos") <= most))
+              .select(*pairs).distinct())
+    found = found.unionByName(verify(store(others)))
+    similar = store(lines.join(sized(store(found)), ["id", "line"], "left_semi").select("print").distinct())
+    gone = placed.join(sized(similar.withColumn("alike", F.lit(True))), "print", "left")
+    return gone.filter(is_copy | F.col("alike").isNotNull()).select(F.col("id").alias(id_col), "line")
 
 
 def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -179,7 +186,9 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
     A text whose last line goes becomes empty. Other lines keep their order and
     their white space.
     """
-    gone = repeated.groupBy(F.col(id_col).cast("long").alias("gone_id")).agg(F.collect_set("line").alias("gone"))
+    repeated = store(repeated.select(F.col(id_col).cast("long").alias("gone_id"), "line"))
+    gone = repeated.groupBy("gone_id").agg(F.collect_set("line").alias("gone"))
+    gone = F.broadcast(gone) if repeated.count() <= BROADCAST_ROWS else gone
     kept = [F.col(c) for c in docs.columns if c not in (text_col, count_col)]
     place = docs.columns.index(text_col)
     text = let(F.split(text_col, "\n"), lambda lines: F.array_join(F.transform(
