@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import materialize
+from vitrine.llm.tables import sized, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest chain. Null ids and links
     of an id with itself are ignored.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .filter("a != b").distinct())
     size = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
-        larger = materialize(both.join(least, "a").filter("b > a and b != low")
+        least = store(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+        larger = store(both.join(sized(least), "a").filter("b > a and b != low")
                              .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        least = materialize(larger.groupBy("a").agg(F.min("b").alias("low")))
-        smaller = larger.join(least, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(smaller.unionByName(least.withColumnRenamed("low", "b")).distinct())
+        least = store(larger.groupBy("a").agg(F.min("b").alias("low")))
+        smaller = larger.join(sized(least), "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = store(smaller.unionByName(least.withColumnRenamed("low", "b")).distinct())
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == size:
             break

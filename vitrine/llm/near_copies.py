@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
 from vitrine.llm.scan import distinct_sets, grams, mix, owners, pieces, words
-from vitrine.operators.staging import materialize
+from vitrine.llm.tables import sized, store
 
 MIN_WORDS = 5
 MIN_PERCENT = 80
@@ -141,11 +141,11 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
             [ids, pa.array(np.diff(bounds), pa.int64()), *map(pa.array, prints), *(pa.array(bits[:, k].copy()) for k in range(4))],
             names=["id", "size", "p1", "p2", "s0", "s1", "s2", "s3"])
 
-    sets = materialize(_map(rows, words_, "id bigint, size bigint, p1 bigint, p2 bigint, "
+    sets = store(_map(rows, words_, "id bigint, size bigint, p1 bigint, p2 bigint, "
                                           "s0 bigint, s1 bigint, s2 bigint, s3 bigint", describe))
-    same = materialize(sets.filter("size > 0").groupBy("p1", "p2", "size").agg(
+    same = store(sets.filter("size > 0").groupBy("p1", "p2", "size").agg(
         F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    copies = materialize(sets.select("id", "p1", "p2", "size").join(same, ["p1", "p2", "size"])
+    copies = store(sets.select("id", "p1", "p2", "size").join(sized(same), ["p1", "p2", "size"])
                          .filter("id != first").select("id", "first"))
 
     def index(ids: pa.Array, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
@@ -153,9 +153,9 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(owner))], names=["key", "id"])
 
     keyed = _map(rows, words_, "key bigint, id bigint", index)
-    heads = materialize(keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+    heads = store(keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
                         .filter("head != last").drop("last"))
-    lists = materialize(keyed.join(heads, "key").join(copies.select("id"), "id", "left_anti").distinct())
+    lists = store(keyed.join(sized(heads), "key").join(sized(copies.select("id")), "id", "left_anti").distinct())
 
     marks = sets.select("id", "size", "s0", "s1", "s2", "s3").dropDuplicates(["id"])
     named = lambda side: marks.select(*(F.col(c).alias(f"{side}_{c}") for c in marks.columns))
@@ -163,15 +163,15 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
     close = ((apart <= _differ_by(percent, "a_size", "b_size"))
              & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
 
-    members = lists.select("id").distinct()
-    tokens = materialize(_map(rows.join(members, "id", "left_semi"), words_, "id bigint, items array<bigint>",
+    members = store(lists.select("id").distinct())
+    tokens = store(_map(rows.join(sized(members), "id", "left_semi"), words_, "id bigint, items array<bigint>",
                               lambda ids, items, bounds: pa.RecordBatch.from_arrays(
                                   [ids, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))],
                                   names=["id", "items"])).dropDuplicates(["id"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
         shared = F.size(F.array_intersect("x", "y"))
-        return materialize(
+        return store(
             pairs.join(tokens.select(F.col("id").alias("a_id"), F.col("items").alias("x")), "a_id")
             .join(tokens.select(F.col("id").alias("b_id"), F.col("items").alias("y")), "b_id")
             .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
@@ -181,10 +181,11 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
                 .join(named("a"), "a_id").join(named("b"), "b_id").filter(close).select("a_id", "b_id"))
     links = verify(to_heads)
 
-    groups = materialize(connected_components(links))
-    placed = materialize(
-        lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        .join(groups.select(F.col("id").alias("head"), F.col("component").alias("main")), "head", "left")
+    groups = store(connected_components(links))
+    small = sized(groups)
+    placed = store(
+        lists.join(small, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        .join(small.select(F.col("id").alias("head"), F.col("component").alias("main")), "head", "left")
         .withColumn("main", F.coalesce("main", "head")).join(marks, "id"))
     columns = ["id", "size", "s0", "s1", "s2", "s3", "component"]
     side = lambda name, frame: frame.select("key", *(F.col(c).alias(f"{name}_{c}") for c in columns))
@@ -194,6 +195,6 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
               .select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id")).distinct())
     links = (links.unionByName(verify(others))
              .unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
-    found = materialize(connected_components(links))
-    return (sets.select("id", F.col("size").alias("n_shingles")).join(found, "id", "left")
+    found = store(connected_components(links))
+    return (sets.select("id", F.col("size").alias("n_shingles")).join(sized(found), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))
