@@ -155,7 +155,7 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
     keyed = _map(rows, words_, "key bigint, id bigint", index)
     heads = store(keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
                         .filter("head != last").drop("last"))
-    lists = store(keyed.join(sized(heads), "key").join(sized(copies.select("id")), "id", "left_anti").distinct())
+    lists = store(keyed.join(sized(heads), "key").join(sized(copies.select("id")), "id", "left_anti"))
 
     marks = sets.select("id", "size", "s0", "s1", "s2", "s3").dropDuplicates(["id"])
     named = lambda side: marks.select(*(F.col(c).alias(f"{side}_{c}") for c in marks.columns))
