@@ -33,6 +33,7 @@ CASES = {
     "cart_abandonment": (jobs.cart_abandonment, b.CART_ABANDONMENT_SQL),
     "product_view_conversion": (jobs.product_view_conversion, b.PRODUCT_VIEW_CONVERSION_SQL),
     "purchase_attribution": (jobs.purchase_attribution, b.PURCHASE_ATTRIBUTION_SQL),
+    "dim_date": (jobs.dim_date, g.DIM_DATE_SQL),
     "dim_browser": (jobs.dim_browser, g.DIM_BROWSER_SQL),
     "dim_event_type": (jobs.dim_event_type, g.DIM_EVENT_TYPE_SQL),
     "dim_page": (jobs.dim_page, g.DIM_PAGE_SQL),

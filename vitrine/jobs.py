@@ -379,11 +379,11 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_report(_landed(spark, root, "web_events"))
 
 
-def gold_calendar_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    """First and last UTC day of any cleaned event, order or order item."""
-    return star.calendar_span((clean_events(spark, root), "created_at"),
-                              (_landed(spark, root, "shop_orders"), "created_at"),
-                              (_landed(spark, root, "order_lines"), "created_at"))
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar: every day from the first to the last that a fact refers to."""
+    start, end = star.fact_span(clean_events(spark, root), _landed(spark, root, "shop_orders"),
+                                clean_order_items(spark, root))
+    return dimensions.dim_date(spark, start, end)
 
 
 # Columns declared NOT NULL in the gold dimension schemas.
@@ -401,9 +401,8 @@ GOLD_NOT_NULL = {
 
 def gold_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     clean = clean_events(spark, root)
-    start, end = gold_calendar_span(spark, root)
     return {
-        "dim_date": dimensions.dim_date(spark, start, end),
+        "dim_date": dim_date(spark, root),
         "dim_time": dimensions.dim_time(spark),
         "dim_browser": dimensions.dim_browser(clean),
         "dim_event_type": dimensions.dim_event_type(clean),
@@ -472,17 +471,24 @@ def approx_distinct_buyers_by_category(spark: SparkSession, root: str) -> DataFr
 
 # ---------------------------------------------------------------- orchestration
 
-def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the five daily silver tables for the year-end run day."""
-    store = TableStore(spark, work_dir(spark, f"silver/{_root_tag(root)}"))
+def refresh_silver(spark: SparkSession, root: str, target: str | None = None,
+                   run_date: dt.date = YEAR_END_DAY, as_of: str = YEAR_END,
+                   database: str | None = None) -> DataFrame:
+    """Refresh the five daily silver tables in the folder ``target`` for ``run_date``.
+
+    Without a ``target`` they go to the session's work folder, where only this
+    session finds them. With ``database``, views in it name the current tables.
+    """
+    store = TableStore(spark, target or work_dir(spark, f"silver/{_root_tag(root)}"))
     return refresh.refresh_silver(spark, lambda name: _landed(spark, root, name), store,
-                                  YEAR_END_DAY, YEAR_END)
+                                  run_date, as_of, database=database)
 
 
-def build_gold_star(spark: SparkSession, root: str) -> DataFrame:
-    """Write the fourteen gold tables; reruns add new committed versions."""
-    store = TableStore(spark, work_dir(spark, f"gold/{_root_tag(root)}"))
-    return star.build_gold_star(spark, lambda name: _landed(spark, root, name), store, YEAR_END)
+def build_gold_star(spark: SparkSession, root: str, target: str | None = None,
+                    as_of: str = YEAR_END, database: str | None = None) -> DataFrame:
+    """Write the fourteen gold tables to ``target``; ``target`` and ``database`` as in ``refresh_silver``."""
+    store = TableStore(spark, target or work_dir(spark, f"gold/{_root_tag(root)}"))
+    return star.build_gold_star(spark, lambda name: _landed(spark, root, name), store, as_of, database)
 
 
 # ---------------------------------------------------------------- reads and writes
@@ -493,16 +499,16 @@ def read_day_snapshot(spark: SparkSession, root: str, entity: str = "shoppers",
     return read_landed_day(_landed(spark, root, entity), entity, day)
 
 
-def export_events_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Export the cleaned events as Snappy Parquet and read the export back."""
-    folder = f"{work_dir(spark, 'exports')}/{_root_tag(root)}/events"
+def export_events_parquet(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the cleaned events as Snappy Parquet below ``target`` and read the export back."""
+    folder = f"{target or work_dir(spark, 'exports') + '/' + _root_tag(root)}/events"
     export_parquet(clean_events(spark, root), folder, compression="snappy")
     return read_export(spark, folder)
 
 
-def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    """Write the cleaned events by event date, clustered by session, and read them back."""
-    folder = f"{work_dir(spark, 'partitioned')}/{_root_tag(root)}/events"
+def write_events_partitioned(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the cleaned events below ``target`` by event date, clustered by session, and read them back."""
+    folder = f"{target or work_dir(spark, 'partitioned') + '/' + _root_tag(root)}/events"
     dated = clean_events(spark, root).withColumn("event_date", F.to_date("created_at"))
     write_partitioned(dated, folder, "event_date", ["session_id"],
                       ["sequence_number", "created_at", "id"])

@@ -17,7 +17,7 @@ from vitrine.operators.staging import materialize
 from vitrine.plans.sessions import (SESSION_ORDER, numbered_session_events, order_key,
                                     session_events, session_rollup)
 
-PRODUCT_PATH = r"^/product/([0-9]+)$"
+PRODUCT_PATH = r"^/product/([0-9]+)\z"
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

@@ -177,7 +177,7 @@ FROM carts GROUP BY 1, 2"""
 
 PRODUCT_VIEW_CONVERSION_SQL = f"""WITH {SESSIONS_CTE},
 views AS (
-  SELECT session_id, try_cast(regexp_extract(uri, '^/product/([0-9]+)$', 1) AS BIGINT) AS product_id,
+  SELECT session_id, try_cast(regexp_extract(uri, '^/product/([0-9]+)\\z', 1) AS BIGINT) AS product_id,
     count(*) AS n, min(step) AS first_view
   FROM sess_ev WHERE event_type = 'page_view' AND regexp_full_match(uri, '/product/[0-9]+')
   GROUP BY 1, 2),

@@ -33,7 +33,7 @@ def page_rank(clean: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
 
     Dangling pages (no out-edges) spread their rank evenly over all pages.
     Iteration stops when no rank moved by more than ``tolerance`` relative to
-    itself in the last step; with damping 0.85 that is well inside 1e-6 of
+    itself in the last step, and raises if that takes over ``max_iterations``; with damping 0.85 that is well inside 1e-6 of
     the fixed point.
     """
     nodes, edges = navigation_graph(clean)
@@ -45,7 +45,7 @@ def page_rank(clean: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     probs = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-             .persist())
+             .repartition("src").persist())
     dangling = nodes.join(out_w.withColumnRenamed("src", "uri"), "uri", "left_anti").persist()
     rank = nodes.select("uri", F.lit(1.0 / n).alias("rank")).checkpoint()
     for i in range(1, max_iterations + 1):
@@ -66,6 +66,8 @@ def page_rank(clean: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
                 break
         else:
             rank = new
+    else:
+        raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} iterations")
     degree_out = out_w.select(F.col("src").alias("uri"), F.col("out_weight").alias("out_transitions"))
     degree_in = edges.groupBy(F.col("dst").alias("uri")).agg(
         F.sum("weight").alias("in_transitions"))

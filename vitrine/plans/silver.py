@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions import band, flag, last_chars_trimmed, title_case, whole_number
+from vitrine.functions import (band, flag, last_chars_trimmed, safe_decimal, safe_long, title_case,
+                               whole_number)
 from vitrine.operators.dedupe import any_per_key, first_per_key, latest_per_key, tie_break
 from vitrine.operators.validation import fill_defaults
 
@@ -190,17 +191,20 @@ def silver_products(snapshot_rows: DataFrame, as_of: dt.datetime | str | None =
 
 def clean_products(chosen: DataFrame, as_of: dt.datetime | str | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """The silver product columns of already-chosen rows, plus ``keep``."""
+    """The silver product columns of already-chosen rows, plus ``keep``.
+
+    Cost and price may be text; what is no number becomes NULL.
+    """
+    cost, price = safe_decimal("cost"), safe_decimal("retail_price")
     return chosen.select(
         F.col("id").alias("product_id"), "sku",
         F.coalesce("name", F.lit(PRODUCT_DEFAULTS["name"])).alias("product_name"),
         F.coalesce("brand", F.lit(PRODUCT_DEFAULTS["brand"])).alias("brand_name"),
         F.coalesce("category", F.lit(PRODUCT_DEFAULTS["category"])).alias("product_category"),
         "department",
-        F.col("cost").alias("unit_cost"), "retail_price",
-        F.col("distribution_center_id").alias("dist_center_id"),
-        (F.col("retail_price") > F.col("cost")).alias("is_profitable"),
-        markup(F.col("retail_price"), F.col("cost")).alias("absolute_markup"),
+        cost.alias("unit_cost"), price.alias("retail_price"),
+        safe_long("distribution_center_id").alias("dist_center_id"),
+        (price > cost).alias("is_profitable"), markup(price, cost).alias("absolute_markup"),
         as_of_column(as_of).alias("ingestion_ts"),
         *keep,
     )

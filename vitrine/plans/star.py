@@ -25,11 +25,12 @@ GOLD_TABLES = ("dim_date", "dim_time", "dim_browser", "dim_event_type", "dim_loc
                "fact_orders")
 
 
-def calendar_span(*dated: tuple[DataFrame, str]) -> tuple[dt.date, dt.date]:
-    """First and last UTC day over (table, timestamp column) pairs; two scalars per table."""
+def calendar_span(*dated: tuple[DataFrame, list[str]]) -> tuple[dt.date, dt.date]:
+    """First and last UTC day over the timestamp columns of each table; two scalars per table."""
     lows, highs = [], []
-    for df, col in dated:
-        lo, hi = df.agg(F.min(F.to_date(col)), F.max(F.to_date(col))).first()
+    for df, cols in dated:
+        times = F.array(*cols)
+        lo, hi = df.agg(F.to_date(F.min(F.array_min(times))), F.to_date(F.max(F.array_max(times)))).first()
         if lo is not None:
             lows.append(lo)
             highs.append(hi)
@@ -38,9 +39,22 @@ def calendar_span(*dated: tuple[DataFrame, str]) -> tuple[dt.date, dt.date]:
     return min(lows), max(highs)
 
 
+ORDER_TIMES = ["created_at", "shipped_at", "delivered_at", "returned_at"]
+
+
+def fact_span(clean_events: DataFrame, orders: DataFrame, clean_items: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last UTC day that a date key of any fact can name."""
+    return calendar_span((clean_events, ["created_at"]), (facts.latest_orders(orders), ORDER_TIMES),
+                         (clean_items, ["order_created_at"]))
+
+
 def build_gold_star(spark: SparkSession, read_landed: Callable[[str], DataFrame],
-                    store: TableStore, as_of) -> DataFrame:
-    """Write the ten dimensions and four facts; returns table_name and row_count."""
+                    store: TableStore, as_of, database: str | None = None) -> DataFrame:
+    """Write the ten dimensions and four facts; returns table_name and row_count.
+
+    Each table is declared with its schema if it is new, and then replaced. With
+    ``database``, a view ``<database>.<table>`` names its current version.
+    """
     web_events, shoppers = read_landed("web_events"), read_landed("shoppers")
     catalog, orders = read_landed("catalog_products"), read_landed("shop_orders")
     staged = {
@@ -56,8 +70,7 @@ def build_gold_star(spark: SparkSession, read_landed: Callable[[str], DataFrame]
     clean, items = store.read("stage_events"), store.read("stage_order_items")
     users_clean, accounts = store.read("stage_users"), store.read("stage_accounts")
     user_hist, product_hist = store.read("stage_dim_users"), store.read("stage_dim_products")
-    start, end = calendar_span((clean, "created_at"), (orders, "created_at"),
-                               (items, "order_created_at"))
+    start, end = fact_span(clean, orders, items)
     gold = {
         "dim_date": dimensions.dim_date(spark, start, end),
         "dim_time": dimensions.dim_time(spark),
@@ -80,4 +93,6 @@ def build_gold_star(spark: SparkSession, read_landed: Callable[[str], DataFrame]
     for name in GOLD_TABLES:
         written = store.replace(name, gold[name])
         counts.append((name, spark.read.parquet(written).count()))
+        if database:
+            store.publish(name, f"{database}.{name}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -77,7 +77,7 @@ def _in_range(dim: str, entity_expr: str, day: str) -> str:
 
 
 PRODUCT_PATH_ID = ("CASE WHEN regexp_full_match(e.uri, '/product/[0-9]+') THEN "
-                   "try_cast(regexp_extract(e.uri, '^/product/([0-9]+)$', 1) AS BIGINT) END")
+                   "try_cast(regexp_extract(e.uri, '^/product/([0-9]+)\\z', 1) AS BIGINT) END")
 
 FACT_EVENTS_SQL = f"""WITH {SILVER_EVENTS_CTE}, {DIM_USERS_CTE}
 SELECT e.id AS event_id, e.created_at, {date_sk('e.created_at')} AS date_sk, {time_sk('e.created_at')} AS time_sk,
@@ -138,3 +138,17 @@ READ_DAY_SNAPSHOT_SQL = "SELECT * FROM shoppers WHERE ingestion_date = DATE '202
 EXPORT_EVENTS_PARQUET_SQL = f"WITH {SILVER_EVENTS_CTE} SELECT * FROM silver_events"
 WRITE_EVENTS_PARTITIONED_SQL = (f"WITH {SILVER_EVENTS_CTE} SELECT *, {utc_date('created_at')} AS event_date "
                                 "FROM silver_events")
+
+DIM_DATE_SQL = f"""WITH {SILVER_EVENTS_CTE}, {LATEST_ORDERS_CTE}, {SILVER_ORDER_ITEMS_CTE},
+times AS (
+  SELECT created_at AS t FROM silver_events
+  UNION ALL SELECT unnest([created_at, shipped_at, delivered_at, returned_at]) FROM latest_orders
+  UNION ALL SELECT order_created_at FROM silver_order_items),
+days AS (
+  SELECT CAST(unnest(generate_series(min({utc_date('t')}), max({utc_date('t')}), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM times)
+SELECT year(d) * 10000 + month(d) * 100 + day(d) AS date_sk, d AS full_date, year(d) AS year, month(d) AS month,
+  monthname(d) AS month_name, day(d) AS day_of_month, dayofweek(d) + 1 AS day_of_week, dayname(d) AS day_name,
+  quarter(d) AS quarter, CAST(strftime(d, '%U') AS BIGINT) AS week_of_year, dayofweek(d) IN (0, 6) AS is_weekend,
+  CAST(NULL AS VARCHAR) AS holiday_name
+FROM days"""

@@ -32,3 +32,7 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+#: ``maxFileAge`` of file streams: a century, so that history with old file dates is never passed over.
+NO_AGE_LIMIT = "36500d"

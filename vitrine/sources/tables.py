@@ -67,9 +67,20 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    def publish(self, name: str, view: str) -> None:
+        """Point ``view`` at the current version of ``name``.
+
+        A read by that name sees one version only, from any session that shares
+        the catalog; replacing the view is atomic and deletes nothing.
+        """
+        current = self.current_path(name)
+        if current is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{current}`")
+
     def version_tagged(self, name: str, tag: str) -> str | None:
-        """The newest committed version written with ``tag``, if any."""
-        marked = [v for v in self.versions(name) if f"-{tag}-" in v]
+        """The newest committed version whose tag begins with ``tag``, if any."""
+        marked = [v for v in self.versions(name) if f"-{tag}" in v]
         return f"{self.path(name)}/{marked[-1]}" if marked else None
 
 

@@ -27,7 +27,7 @@ from vitrine.plans.sessions import whole_seconds_between
 from vitrine.plans.silver import (EVENT_FLAGS, EVENT_TEXT_DEFAULTS, EVENT_TYPES, UNKNOWN,
                                   as_of_column)
 from vitrine.schemas import WEB_EVENTS
-from vitrine.sources.files import list_dirs
+from vitrine.sources.files import NO_AGE_LIMIT, list_dirs
 from vitrine.sources.tables import TableStore
 
 LATENESS = "31 days"
@@ -38,7 +38,7 @@ def landed_event_stream(spark: SparkSession, folder: str, files_per_batch: int =
     """Landed event files as a stream, oldest file first, ``files_per_batch`` at a time."""
     return (spark.readStream.schema(WEB_EVENTS)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", NO_AGE_LIMIT)
             .parquet(folder))
 
 

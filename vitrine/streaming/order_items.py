@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.plans.silver import silver_order_items
 from vitrine.schemas import ORDER_LINES
-from vitrine.sources.files import list_dirs
+from vitrine.sources.files import NO_AGE_LIMIT, list_dirs
 from vitrine.sources.writers import read_partitioned, write_partitioned
 
 BUCKETS = 64
@@ -56,7 +56,7 @@ def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                files_per_batch: int = 1) -> None:
     """Merge every available file of item versions into the target, then stop."""
     stream = (spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch)
-              .option("maxFileAge", "3650d").parquet(source))
+              .option("maxFileAge", NO_AGE_LIMIT).parquet(source))
     query = (stream.writeStream
              .foreachBatch(lambda batch, _batch_id: merge_versions(spark, batch, target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
