@@ -3,8 +3,9 @@
 An exact set-similarity join over the lines of all documents. The words of
 each line are ordered from rare to frequent; two lines that are alike enough
 share a word among the first few of both, which an index of those prefixes
-finds. Size, the positions of the shared word and a signature of the words
-rule out most candidates, and the Jaccard similarity of the rest is computed.
+finds. Size, the positions of the shared word and a short signature of the words
+rule out most candidates, a longer signature nearly all others that are unlike,
+and the Jaccard similarity of the rest is computed.
 A first, cheap round compares lines with the earliest one of the same sketch;
 what it removes need not be compared with the other variants of that line.
 """
@@ -25,10 +26,15 @@ from vitrine.llm.tables import BROADCAST_ROWS, sized, store
 MIN_WORDS = 5
 MIN_PERCENT = 80
 
-_COUNT_BITS = 18
+_COUNT_BITS = 22
 _RANK_BITS = 7
 _LINE_FEED = 10
 _SKETCHES = 3
+_FACTORS = mix(np.arange(1, 2 * _SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
+_SIGNS = ["s0", "s1", "s2", "s3"]
+_LINE_SCHEMA = ("id bigint, line bigint, size int, print bigint, sign bigint, s0 bigint, s1 bigint, s2 bigint, "
+                "s3 bigint, prefix array<int>, sketches array<bigint>")
+_ONCE = 4  # the rank of words that occur once in the corpus
 
 
 def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,14 +52,17 @@ def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return w.hashes, owner, text, number
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
+
+
 def _word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each hash bucket occur in the corpus; the number of buckets is fixed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for piece in pieces(batch.column("text")):
-                hashes = words(piece.data, piece.bounds).hashes
-                counts += np.bincount((hashes >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), minlength=len(counts))
+                np.add.at(counts, _bucket(words(piece.data, piece.bounds).hashes), 1)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(counts[at])], names=["bucket", "n"])
 
@@ -65,7 +74,7 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
 
 def _ranked(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Words as numbers that sort from rare to frequent and tell words apart by 57 bits."""
-    rank = ranks[hashes >> np.uint64(64 - _COUNT_BITS)]
+    rank = ranks[_bucket(hashes)].astype(np.uint64)
     return rank << np.uint64(64 - _RANK_BITS) | mix(hashes) >> np.uint64(_RANK_BITS)
 
 
@@ -84,25 +93,35 @@ def _map(docs: DataFrame, ranks, min_words: int, schema: str, make: Callable[...
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
+def _signatures(items: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """256 parity bits for each set, as four numbers: two sets differ in at least as many items as bits."""
+    bit = np.uint64(1) << (items & np.uint64(63))
+    lane = items >> np.uint64(6) & np.uint64(len(_SIGNS) - 1)
+    return [np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), starts).view(np.int64) if len(starts)
+            else np.zeros(0, np.int64) for k in range(len(_SIGNS))]
+
+
 def _describe(percent: int) -> Callable[..., pa.RecordBatch]:
     def make(ids: pa.Array, number: np.ndarray, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         count, sizes = len(number), np.diff(bounds)
         owner = np.repeat(np.arange(count), sizes)
-        bits = np.bincount(owner * 64 + (items & np.uint64(63)).astype(np.int64), minlength=64 * count) & 1
-        sign = np.packbits(bits.astype(np.uint8).reshape(count, 64), axis=1).view(np.int64).ravel()
         starts = bounds[:-1]
         mixed = mix(items)
         prints = np.add.reduceat(mixed, starts) if count else mixed
-        lows = [np.minimum.reduceat(mix(mixed + np.uint64(k)), starts) if count else mixed for k in range(2 * _SKETCHES)]
+        lows = [np.minimum.reduceat(mixed * factor, starts) if count else mixed for factor in _FACTORS]
+        signs = _signatures(items, starts)
         sketches = np.stack([mix(lows[2 * k] ^ mix(lows[2 * k + 1])) for k in range(_SKETCHES)], axis=1)
         first = sizes - -(-sizes * percent // 100) + 1
         keep = np.arange(len(items)) - starts[owner] < first[owner]
+        once = items[keep] >> np.uint64(64 - _RANK_BITS) == _ONCE
+        prefix = np.where(once, 0, np.maximum(mixed[keep].astype(np.uint32), 1)).astype(np.uint32)
         lists = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(number, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)),
-             pa.array(sign), lists(np.concatenate([[0], np.cumsum(first)]), mixed[keep].astype(np.uint32).view(np.int32)),
+             pa.array(np.bitwise_xor.reduce(signs)), *map(pa.array, signs),
+             lists(np.concatenate([[0], np.cumsum(first)]), prefix.view(np.int32)),
              lists(np.arange(count + 1) * _SKETCHES, sketches.ravel().view(np.int64))],
-            names=["id", "line", "size", "print", "sign", "prefix", "sketches"])
+            names=["id", "line", "size", "print", "sign", *_SIGNS, "prefix", "sketches"])
     return make
 
 
@@ -128,51 +147,62 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
     counts = _word_counts(rows)
-    ranks = spark.sparkContext.broadcast(np.minimum(4 * np.log2(counts + 1), (1 << _RANK_BITS) - 1).astype(np.uint64))
+    ranks = spark.sparkContext.broadcast(np.minimum(4 * np.log2(counts + 1), (1 << _RANK_BITS) - 1).astype(np.uint8))
 
-    lines = store(_map(rows, ranks, min_words, "id bigint, line bigint, size int, print bigint, sign bigint, "
-                                               "prefix array<int>, sketches array<bigint>", _describe(percent)))
+    lines = store(_map(rows, ranks, min_words, _LINE_SCHEMA, _describe(percent)))
     at = F.struct("id", "line")
     groups = store(lines.groupBy("print").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     placed = lines.join(sized(groups), "print", "left")
     is_copy = F.coalesce(at > F.col("first"), F.lit(False))
     firsts = placed.filter(~is_copy).drop("first")
 
+    key, pairs = ["id", "line"], ["a_id", "a_line", "b_id", "b_line"]
+
+    def only(frame: DataFrame, links: DataFrame) -> DataFrame:
+        """The rows of ``frame`` for the lines that ``links`` mentions."""
+        side = lambda x: links.select(F.col(f"{x}_id").alias("id"), F.col(f"{x}_line").alias("line"))
+        return frame.join(sized(store(side("a").unionByName(side("b")).distinct())), key, "left_semi")
+
+    def with_both(links: DataFrame, frame: DataFrame) -> DataFrame:
+        return (links.join(_columns(frame, "a", *frame.columns), pairs[:2])
+                .join(_columns(frame, "b", *frame.columns), pairs[2:]))
+
     def verify(found: DataFrame) -> DataFrame:
         """Later lines of the pairs that are alike enough."""
-        side = lambda x: found.select(F.col(f"{x}_id").alias("id"), F.col(f"{x}_line").alias("line"))
-        wanted = store(side("a").unionByName(side("b")).distinct())
-        texts = rows.join(sized(wanted.select("id").distinct()), "id", "left_semi")
-        items = store(_map(texts, ranks, min_words, "id bigint, line bigint, items array<bigint>", _whole)
-                      .join(sized(wanted), ["id", "line"], "left_semi"))
+        signs = store(only(lines.select(*key, *_SIGNS), found))
+        apart = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in _SIGNS), F.lit(0))
+        near = store(with_both(found, sized(signs)).filter(apart <= F.col("most")).select(*pairs))
+        ids = store(near.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
+        texts = rows.join(sized(ids), "id", "left_semi")
+        sets = store(only(_map(texts, ranks, min_words, "id bigint, line bigint, items array<bigint>", _whole), near))
         shared = F.size(F.array_intersect("a_items", "b_items"))
-        return store(
-            found.join(_columns(items, "a", "id", "line", "items"), ["a_id", "a_line"])
-            .join(_columns(items, "b", "id", "line", "items"), ["b_id", "b_line"])
-            .filter(100 * shared >= percent * (F.size("a_items") + F.size("b_items") - shared))
-            .select(F.col("a_id").alias("id"), F.col("a_line").alias("line")).distinct())
+        return store(with_both(near, sets)
+                     .filter(100 * shared >= percent * (F.size("a_items") + F.size("b_items") - shared))
+                     .select(F.col("a_id").alias("id"), F.col("a_line").alias("line")).distinct())
 
     most = F.expr(f"((a_size + b_size) * {100 - percent}) div {100 + percent}")
     close = ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
              & (F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= most))
-    earlier = F.struct("b_id", "b_line") < F.struct("a_id", "a_line")
-    pairs = ["a_id", "a_line", "b_id", "b_line"]
+    earlier = (F.col("b_id") < F.col("a_id")) | ((F.col("b_id") == F.col("a_id")) & (F.col("b_line") < F.col("a_line")))
 
     own = ["id", "line", "size", "sign"]
     sketched = firsts.select(*own, F.explode("sketches").alias("sketch"))
     heads = store(sketched.groupBy("sketch").agg(F.min(F.struct(*own)).alias("h"), F.count("*").alias("n"))
                   .filter("n > 1").select("sketch", "h.*"))
     to_heads = store(_columns(sketched, "a", *own).join(sized(_columns(heads, "b", *own)), "sketch")
-                     .filter(earlier & close).select(*pairs).distinct())
+                     .filter(earlier & close).select(*pairs, most.alias("most")).distinct())
     found = verify(to_heads)
 
-    own = ["id", "line", "size", "sign", "pos", "done"]
-    posted = (firsts.join(sized(found.withColumn("done", F.lit(True))), ["id", "line"], "left")
-              .select("id", "line", "size", "sign", F.coalesce("done", F.lit(False)).alias("done"),
-                      F.posexplode("prefix").alias("pos", "word")))
-    others = (_columns(posted, "a", *own).join(_columns(posted, "b", *own), "word")
-              .filter(~F.col("a_done") & earlier & close & (F.col("a_pos") + F.col("b_pos") <= most))
-              .select(*pairs).distinct())
+    # Both sides of the join read the same columns and rows, so that the index is shuffled once:
+    # places of lines that are known to be repeated are stored as negative numbers instead of filtered out.
+    own = ["id", "line", "size", "sign", "pos"]
+    posted = (firsts.join(sized(found.withColumn("done", F.lit(True))), key, "left")
+              .select("id", "line", "size", "sign", "done", F.posexplode("prefix").alias("pos", "word"))
+              .filter("word != 0").withColumn("pos", F.when(F.col("done"), -1 - F.col("pos")).otherwise(F.col("pos"))))
+    place = lambda pos: F.greatest(F.col(pos), -1 - F.col(pos))
+    others = (_columns(posted.drop("done"), "a", *own).join(_columns(posted.drop("done"), "b", *own), "word")
+              .filter((place("a_pos") + place("b_pos") <= F.when(F.col("a_pos") < 0, -1).otherwise(most)) & earlier & close)
+              .select(*pairs, most.alias("most")).distinct())
     found = found.unionByName(verify(store(others)))
     similar = store(lines.join(sized(store(found)), ["id", "line"], "left_semi").select("print").distinct())
     gone = placed.join(sized(similar.withColumn("alike", F.lit(True))), "print", "left")
