@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import let
@@ -32,8 +32,9 @@ _LINE_FEED = 10
 _SKETCHES = 3
 _FACTORS = mix(np.arange(1, 2 * _SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNS = ["s0", "s1", "s2", "s3"]
-_LINE_SCHEMA = ("id bigint, line bigint, size int, print bigint, sign bigint, s0 bigint, s1 bigint, s2 bigint, "
-                "s3 bigint, prefix array<int>, sketches array<bigint>")
+_SHORT = ["half0", "half1"]  # the four folded into two
+_LINE_SCHEMA = ("id bigint, line bigint, size int, print bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, "
+                "prefix array<int>, sketches array<bigint>")
 _ONCE = 4  # the rank of words that occur once in the corpus
 
 
@@ -118,10 +119,9 @@ def _describe(percent: int) -> Callable[..., pa.RecordBatch]:
         lists = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(number, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prints.view(np.int64)),
-             pa.array(np.bitwise_xor.reduce(signs)), *map(pa.array, signs),
-             lists(np.concatenate([[0], np.cumsum(first)]), prefix.view(np.int32)),
+             *map(pa.array, signs), lists(np.concatenate([[0], np.cumsum(first)]), prefix.view(np.int32)),
              lists(np.arange(count + 1) * _SKETCHES, sketches.ravel().view(np.int64))],
-            names=["id", "line", "size", "print", "sign", *_SIGNS, "prefix", "sketches"])
+            names=["id", "line", "size", "print", *_SIGNS, "prefix", "sketches"])
     return make
 
 
@@ -154,7 +154,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
     groups = store(lines.groupBy("print").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     placed = lines.join(sized(groups), "print", "left")
     is_copy = F.coalesce(at > F.col("first"), F.lit(False))
-    firsts = placed.filter(~is_copy).drop("first")
+    firsts = (placed.filter(~is_copy).withColumn("half0", F.col("s0").bitwiseXOR(F.col("s1")))
+              .withColumn("half1", F.col("s2").bitwiseXOR(F.col("s3"))))
 
     key, pairs = ["id", "line"], ["a_id", "a_line", "b_id", "b_line"]
 
@@ -167,11 +168,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
         return (links.join(_columns(frame, "a", *frame.columns), pairs[:2])
                 .join(_columns(frame, "b", *frame.columns), pairs[2:]))
 
+    def apart(signs: list[str]) -> Column:
+        return sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in signs), F.lit(0))
+
     def verify(found: DataFrame) -> DataFrame:
         """Later lines of the pairs that are alike enough."""
         signs = store(only(lines.select(*key, *_SIGNS), found))
-        apart = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in _SIGNS), F.lit(0))
-        near = store(with_both(found, sized(signs)).filter(apart <= F.col("most")).select(*pairs))
+        near = store(with_both(found, sized(signs)).filter(apart(_SIGNS) <= F.col("most")).select(*pairs))
         ids = store(near.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
         texts = rows.join(sized(ids), "id", "left_semi")
         sets = store(only(_map(texts, ranks, min_words, "id bigint, line bigint, items array<bigint>", _whole), near))
@@ -182,10 +185,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
 
     most = F.expr(f"((a_size + b_size) * {100 - percent}) div {100 + percent}")
     close = ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-             & (F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= most))
+             & (apart(_SHORT) <= most))
     earlier = (F.col("b_id") < F.col("a_id")) | ((F.col("b_id") == F.col("a_id")) & (F.col("b_line") < F.col("a_line")))
 
-    own = ["id", "line", "size", "sign"]
+    own = [*key, "size", *_SHORT]
     sketched = firsts.select(*own, F.explode("sketches").alias("sketch"))
     heads = store(sketched.groupBy("sketch").agg(F.min(F.struct(*own)).alias("h"), F.count("*").alias("n"))
                   .filter("n > 1").select("sketch", "h.*"))
@@ -195,9 +198,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
 
     # Both sides of the join read the same columns and rows, so that the index is shuffled once:
     # places of lines that are known to be repeated are stored as negative numbers instead of filtered out.
-    own = ["id", "line", "size", "sign", "pos"]
+    own = [*key, "size", *_SHORT, "pos"]
     posted = (firsts.join(sized(found.withColumn("done", F.lit(True))), key, "left")
-              .select("id", "line", "size", "sign", "done", F.posexplode("prefix").alias("pos", "word"))
+              .select(*key, "size", *_SHORT, "done", F.posexplode("prefix").alias("pos", "word"))
               .filter("word != 0").withColumn("pos", F.when(F.col("done"), -1 - F.col("pos")).otherwise(F.col("pos"))))
     place = lambda pos: F.greatest(F.col(pos), -1 - F.col(pos))
     others = (_columns(posted.drop("done"), "a", *own).join(_columns(posted.drop("done"), "b", *own), "word")
@@ -216,9 +219,10 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
     A text whose last line goes becomes empty. Other lines keep their order and
     their white space.
     """
-    repeated = store(repeated.select(F.col(id_col).cast("long").alias("gone_id"), "line"))
-    gone = repeated.groupBy("gone_id").agg(F.collect_set("line").alias("gone"))
-    gone = F.broadcast(gone) if repeated.count() <= BROADCAST_ROWS else gone
+    gone = store(repeated.groupBy(F.col(id_col).cast("long").alias("gone_id")).agg(F.collect_set("line").alias("gone")))
+    # Eight line numbers take as much memory as a row without them.
+    weight = gone.agg(F.sum(1 + F.size("gone") / 8)).first()[0] or 0
+    gone = F.broadcast(gone) if weight <= BROADCAST_ROWS else gone
     kept = [F.col(c) for c in docs.columns if c not in (text_col, count_col)]
     place = docs.columns.index(text_col)
     text = let(F.split(text_col, "\n"), lambda lines: F.array_join(F.transform(
