@@ -6,7 +6,7 @@ differ. So two linked sets agree on at least one whole block, and an index of
 whole blocks skips everything else. In each index list the document with the
 smallest id is compared with all others. Documents that proved highly similar
 to it share its answers: only pairs that this leaves in different groups are
-compared, after a signature of their differences has ruled out most of them.
+compared, after signatures of their differences have ruled out most of them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from vitrine.llm.tables import sized, store
 MIN_WORDS = 5
 MIN_PERCENT = 80
 
-_BITS = 256
 _CLASS_RATIO = 1.5
 
 
@@ -53,12 +52,31 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """256 parity bits for each set: two sets differ in at least as many items as bits."""
-    count = len(bounds) - 1
-    owner = np.repeat(np.arange(count), np.diff(bounds))
-    bits = np.bincount(owner * _BITS + (items & np.uint64(_BITS - 1)).astype(np.int64), minlength=count * _BITS)
-    return np.packbits((bits & 1).astype(np.uint8).reshape(count, _BITS), axis=1).view(np.int64)
+def _signatures(items: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64 parity bits for each of ``2 ** level`` hash ranges of every set, as numbers, and where each set's begin.
+
+    Two sets differ in at least as many items as bits.
+    """
+    base = np.concatenate([[0], np.cumsum(1 << levels)])
+    out = np.zeros(base[-1], dtype=np.uint64)
+    if len(items):
+        owner = np.repeat(np.arange(len(levels)), np.diff(bounds))
+        lane = base[owner] + (items >> (64 - levels[owner]).astype(np.uint64)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(lane, prepend=-1))
+        out[lane[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (items & np.uint64(63)), starts)
+    return out.view(np.int64), base
+
+
+def _bits_apart(a: str, b: str) -> Column:
+    """In how many bits two signatures differ; the longer one is folded to half its length first."""
+    def halved(x: str, y: str) -> Column:
+        pair = lambda i: F.get(x, (2 * i).cast("int")).bitwiseXOR(F.get(x, (2 * i + 1).cast("int")))
+        return F.when(F.size(x) > F.size(y), F.transform(F.sequence(F.lit(0), F.expr(f"size({x}) div 2 - 1").cast("int")), pair)
+                      ).otherwise(F.col(x))
+
+    x, y = halved(a, b), halved(b, a)
+    count = F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
+    return F.when(F.size(x) == F.size(y), count).otherwise(0)
 
 
 def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,13 +154,17 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
 
     def describe(ids: pa.Array, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         prints = [_sums(mix(items + np.uint64(k)), bounds).view(np.int64) for k in (1, 2)]
-        bits = _signatures(items, bounds)
+        sizes = np.diff(bounds)
+        bits = _signatures(items, bounds, np.full(len(sizes), 2))[0].reshape(-1, 4)
+        levels = np.maximum(2, np.ceil(np.log2(np.maximum(sizes, 1) / 32))).astype(np.int64)
+        wide, base = _signatures(items, bounds, levels)
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array(np.diff(bounds), pa.int64()), *map(pa.array, prints), *(pa.array(bits[:, k].copy()) for k in range(4))],
-            names=["id", "size", "p1", "p2", "s0", "s1", "s2", "s3"])
+            [ids, pa.array(sizes, pa.int64()), *map(pa.array, prints), *(pa.array(bits[:, k].copy()) for k in range(4)),
+             pa.ListArray.from_arrays(pa.array(base, pa.int32()), pa.array(wide))],
+            names=["id", "size", "p1", "p2", "s0", "s1", "s2", "s3", "wide"])
 
     sets = store(_map(rows, words_, "id bigint, size bigint, p1 bigint, p2 bigint, "
-                                          "s0 bigint, s1 bigint, s2 bigint, s3 bigint", describe))
+                                          "s0 bigint, s1 bigint, s2 bigint, s3 bigint, wide array<bigint>", describe))
     same = store(sets.filter("size > 0").groupBy("p1", "p2", "size").agg(
         F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     copies = store(sets.select("id", "p1", "p2", "size").join(sized(same), ["p1", "p2", "size"])
@@ -169,7 +191,13 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
                                   [ids, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))],
                                   names=["id", "items"])).dropDuplicates(["id"]))
 
+    signs = store(sets.select("id", "size", "wide").join(sized(members), "id", "left_semi").dropDuplicates(["id"]))
+
     def verify(pairs: DataFrame) -> DataFrame:
+        """The linked ones of ``pairs``; whole sets are only fetched for pairs whose long signatures allow a link."""
+        side = lambda x: signs.select(*(F.col(c).alias(f"{x}_{c}") for c in signs.columns))
+        pairs = store(pairs.join(side("a"), "a_id").join(side("b"), "b_id")
+                      .filter(_bits_apart("a_wide", "b_wide") <= _differ_by(percent, "a_size", "b_size")).select("a_id", "b_id"))
         shared = F.size(F.array_intersect("x", "y"))
         return store(
             pairs.join(tokens.select(F.col("id").alias("a_id"), F.col("items").alias("x")), "a_id")
