@@ -35,11 +35,15 @@ def near_copies(rows, size, percent):
 
 def repeated_lines(rows, min_words, percent):
     """(document, line) of every line that is like an earlier one."""
-    seen, out = [], set()
+    seen, short, out = [], set(), set()
     for i, text in sorted(r for r in rows if r[1] is not None):
         for n, line in enumerate(text.split("\n")):
             w = set(words(line))
             if len(words(line)) < min_words:
+                if line in short:
+                    out.add((i, n))
+                if w:
+                    short.add(line)
                 continue
             if any(100 * len(w & s) >= percent * len(w | s) for s in seen):
                 out.add((i, n))

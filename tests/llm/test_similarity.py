@@ -54,6 +54,14 @@ def test_repeated_lines_match_all_pairs(frame, min_words, percent):
         assert row.text == kept and row.id == "x"
 
 
+def test_exact_repeats_go_however_short_they_are(frame):
+    page = "Home\n\nAll rights reserved.\nthis line has more than five words\n天気がいいから散歩しましょう"
+    texts = [page, page, "x\nHome\nhome\n Home\n\n \n \nx", "", "All rights reserved"]
+    docs = frame([(i, t, "x", 1) for i, t in enumerate(texts)], TEXT)
+    found = {r.doc_id: r.text for r in lines.remove_lines(docs, lines.repeated_lines(docs)).collect()}
+    assert found == {0: page, 1: "", 2: "x\nhome\n Home\n\n \n ", 3: "", 4: "All rights reserved"}
+
+
 def test_reordered_benchmark_passages_are_found(frame):
     rng = random.Random(6)
     item = [f"q{i}" for i in range(40)]

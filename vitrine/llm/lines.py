@@ -8,11 +8,14 @@ rule out most candidates, a longer signature nearly all others that are unlike,
 and the Jaccard similarity of the rest is computed.
 A first, cheap round compares lines with the earliest one of the same sketch;
 what it removes need not be compared with the other variants of that line.
+Lines of few words say too little to be compared by their words; of those, only
+exact repeats are removed, which a hash of the line finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import let
-from vitrine.llm.scan import distinct_sets, mix, owners, pieces, words
+from vitrine.llm.scan import distinct_sets, mix, owners, pieces, range_hashes, words
 from vitrine.llm.tables import BROADCAST_ROWS, sized, store
 
 MIN_WORDS = 5
@@ -38,11 +41,22 @@ _LINE_SCHEMA = ("id bigint, line bigint, size int, print bigint, s0 bigint, s1 b
 _ONCE = 4  # the rank of words that occur once in the corpus
 
 
-def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, the line of each word, and every line's text and number; lines count from 0 in each text."""
+class _Lines(NamedTuple):
+    """Word hashes and the line of each word; text, number in it from 0, start and end of each line."""
+
+    hashes: np.ndarray
+    owner: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _line_words(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     feeds = np.flatnonzero(data == _LINE_FEED)
     text_starts = bounds[:-1]
     starts = np.sort(np.concatenate([text_starts, feeds + 1]), kind="stable")
+    ends = np.sort(np.concatenate([bounds[1:], feeds]), kind="stable")
     text = np.searchsorted(text_starts, np.concatenate([text_starts, feeds]), side="right") - 1
     text = np.concatenate([np.arange(len(text_starts)), text[len(text_starts):]])
     text.sort()
@@ -50,7 +64,7 @@ def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     w = words(data, bounds)
     owner = np.searchsorted(text, owners(w.bounds, np.arange(len(w.hashes))))
     owner += np.searchsorted(feeds, w.starts) - np.searchsorted(feeds, text_starts)[text[owner]]
-    return w.hashes, owner, text, number
+    return _Lines(w.hashes, owner, text, number, starts, ends)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -79,17 +93,26 @@ def _ranked(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return rank << np.uint64(64 - _RANK_BITS) | mix(hashes) >> np.uint64(_RANK_BITS)
 
 
-def _map(docs: DataFrame, ranks, min_words: int, schema: str, make: Callable[..., pa.RecordBatch]) -> DataFrame:
-    """Apply ``make(ids, numbers, items, bounds)`` to the word sets of all lines of at least ``min_words`` words."""
+def _map(docs: DataFrame, ranks, min_words: int, schema: str, make: Callable[..., pa.RecordBatch],
+         make_short: Callable[..., pa.RecordBatch] | None = None) -> DataFrame:
+    """Apply ``make(ids, numbers, items, bounds)`` to the word sets of all lines of at least ``min_words`` words.
+
+    ``make_short(ids, numbers, hashes)`` gets the other lines that have a word, with hashes of their whole text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column("text")):
-                hashes, owner, text, number = _line_words(piece.data, piece.bounds)
-                long = np.bincount(owner, minlength=len(text)) >= min_words
+                hashes, owner, text, number, starts, ends = _line_words(piece.data, piece.bounds)
+                sizes = np.bincount(owner, minlength=len(text))
+                long = sizes >= min_words
                 place = np.cumsum(long) - 1
                 use = long[owner]
                 items, bounds = distinct_sets(place[owner[use]], _ranked(hashes[use], ranks.value), int(long.sum()))
                 yield make(batch.column("id").take(pa.array(text[long] + piece.first)), number[long], items, bounds)
+                if make_short:
+                    short = (sizes > 0) & ~long
+                    yield make_short(batch.column("id").take(pa.array(text[short] + piece.first)), number[short],
+                                     range_hashes(piece.data, starts[short], ends[short]))
 
     return docs.select("id", "text").mapInArrow(run, schema)
 
@@ -125,6 +148,17 @@ def _describe(percent: int) -> Callable[..., pa.RecordBatch]:
     return make
 
 
+def _describe_short(ids: pa.Array, number: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Rows for lines that are compared as a whole only: without signature, prefix and sketches."""
+    count = len(number)
+    nothing = pa.array(np.zeros(count, np.int64))
+    lists = lambda kind: pa.ListArray.from_arrays(pa.array(np.zeros(count + 1, np.int32)), pa.array([], kind))
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(number, pa.int64()), nothing.cast(pa.int32()), pa.array(hashes.view(np.int64)),
+         *[nothing] * len(_SIGNS), lists(pa.int32()), lists(pa.int64())],
+        names=["id", "line", "size", "print", *_SIGNS, "prefix", "sketches"])
+
+
 def _whole(ids: pa.Array, number: np.ndarray, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))
     return pa.RecordBatch.from_arrays([ids, pa.array(number, pa.int64()), lists], names=["id", "line", "items"])
@@ -141,15 +175,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
     Lines are ordered by document id and place. A line counts as repeated when
     the word set of any earlier line of at least ``min_words`` words has a
     Jaccard similarity of ``percent`` or more with its own, whether or not that
-    line is repeated itself. Lines with fewer words are never repeated. Rows
-    with a null id or text have no lines. Ids are whole numbers.
+    line is repeated itself. A line with fewer words is repeated when an earlier
+    line has exactly the same text. Lines without a word part paragraphs and are
+    never repeated. Rows with a null id or text have no lines. Ids are whole numbers.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
     counts = _word_counts(rows)
     ranks = spark.sparkContext.broadcast(np.minimum(4 * np.log2(counts + 1), (1 << _RANK_BITS) - 1).astype(np.uint8))
 
-    lines = store(_map(rows, ranks, min_words, _LINE_SCHEMA, _describe(percent)))
+    lines = store(_map(rows, ranks, min_words, _LINE_SCHEMA, _describe(percent), _describe_short))
     at = F.struct("id", "line")
     groups = store(lines.groupBy("print").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     placed = lines.join(sized(groups), "print", "left")

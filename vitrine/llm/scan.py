@@ -113,6 +113,11 @@ def _hash(padded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return out
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range ``data[starts[j]:ends[j]]``; none is empty."""
+    return _hash(np.concatenate([data, np.zeros(8, dtype=np.uint8)]), starts, ends - starts)
+
+
 def beginnings(data: np.ndarray, found: Words, size: int) -> np.ndarray:
     """Hash of the first ``size`` bytes, 8 at most, of each word, with A-Z as a-z."""
     padded = np.zeros(len(data) + 8, dtype=np.uint8)
