@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute
-from vitrine.llm import urls, warc
+from vitrine.llm import queries, urls, warc
 
 HTML = [None, "", "é" * 999, "é" * 999, "x" * 999, "x" * 999, "WARC/1.1\r\n\r\n" * 9000, "WARC/1.1\r\n\r\n" * 9000,
         "日本😀\r\n" * 20000, "<p>one</p>"]
@@ -60,3 +60,14 @@ def test_models_block_what_looks_rejected(frame):
     found = {r.page_id: r.verdict for r in urls.judge(frame(rows, "page_id long, url string"), [], example).collect()}
     assert len(found) == len(rows)
     assert found[900] == "block" and found[901] == "allow" and found[902] == "allow"
+
+
+def test_hosts_without_evidence_are_no_examples(spark, frame):
+    # Made-up hosts for the test.
+    rows = [f"http://{h}{i % 5}.example.{end}/en/{i}" for i in range(400) for h, end in
+            [("garden", "net"), ("flower", "net"), ("gardens", "com"), ("super-win", "com")]]
+    rows += [f"http://super-win.casino.example.com/en/{i}" for i in range(400)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame(list(enumerate(rows)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    found = {(r.host.split(".")[0][:-1], r.verdict) for r in queries.judged_urls(spark, folder).collect() if r.rule is None}
+    assert found == {("gardens", "allow"), ("super-win", "block"), ("super-wi", "block")}

@@ -90,9 +90,13 @@ REJECTED_HOST_WORDS = ("bet", "bets", "betting", "casino", "loan", "loans", "pil
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict on the URL of every page."""
+    """Verdict on the URL of every page.
+
+    Hosts with one of the words serve as rejected examples and URLs that a rule
+    allows as accepted ones; nothing is known of the others.
+    """
     words = rf"(^|[.-])({'|'.join(REJECTED_HOST_WORDS)})([.-]|$)"
-    example = F.when(F.col("host") != "", F.col("host").rlike(words))
+    example = F.when(F.col("host").rlike(words), True).when(F.col("verdict") == "allow", False)
     return urls.judge(read_landed(spark, root, "pages"), URL_RULES, example)
 
 

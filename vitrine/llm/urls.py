@@ -4,11 +4,13 @@ One model is learned from accepted URLs and one from rejected ones. Each
 predicts a character from the longest earlier context it has seen, backing off
 to shorter ones. A URL is blocked when the rejected model explains it better
 by more than a margin for each character; the margin is set so that only a
-given share of the accepted URLs exceed it.
+given share of the accepted URLs exceed it, on examples that the models have
+not seen.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -64,6 +66,23 @@ def matching_rule(host_: Column, path_: Column, rules: Sequence[Rule]) -> tuple[
     return text, verdict
 
 
+def without_rule_hosts(host_: Column, rules: Sequence[Rule]) -> Column:
+    """The host up to the longest end that a rule names.
+
+    Rules choose examples by these ends. A model that saw them would take them
+    for evidence, and block all of a domain that has only rejected examples.
+    """
+    if not rules:
+        return host_
+    ends = "|".join(re.escape(rule.host) for rule in rules)
+    return F.regexp_replace(host_, rf"(?s)^((?:.*?\.)?)(?:{ends})\z", "$1")
+
+
+def held_out(url: Column) -> Column:
+    """A fifth of all URLs, chosen by their CRC-32, that training must not see."""
+    return F.crc32(url) % 5 == 0
+
+
 def _contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each order, the bucket of every character's context and of context and character together.
 
@@ -158,18 +177,21 @@ def judge(pages: DataFrame, rules: Sequence[Rule], rejected: Column, id_col: str
           url_col: str = "url") -> DataFrame:
     """``(<id_col>, host, path, rule, verdict, score)`` for every page.
 
-    ``rejected`` tells of each URL, from ``host`` and ``path``, whether it
-    serves as an example of a rejected one; where it is null the URL is no
-    example. The longest fitting rule decides; without one, the models do. A
+    ``rejected`` tells of each URL, from ``host``, ``path`` and the ``verdict``
+    of the rules, whether it serves as an example of a rejected or of an
+    accepted one; where it is null the URL is no example. A fifth of the
+    examples only serves to set the margin. The longest fitting rule decides; without one, the models do. A
     page without a URL has no sign against it and is allowed.
     """
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col).alias("id"), host(url).alias("host"), path(url).alias("path"))
-    text = F.concat("host", "path")
-    rows = parsed.select("*", text.alias("text"), rejected.alias("rejected"))
-    model = train(rows, "text")
-    scored = differences(rows, model, "text")
-    bar = margin(scored)
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = F.coalesce(verdict, F.when(F.col("score") > bar, "block").otherwise("allow"))
-    return scored.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"), judged.alias("verdict"), "score")
+    text = F.concat(without_rule_hosts(F.col("host"), rules), "path")
+    rows = (parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), text.alias("text"),
+                          held_out(F.concat("host", "path")).alias("held_out"))
+            .withColumn("rejected", rejected))
+    model = train(rows.filter(~F.col("held_out")), "text")
+    scored = differences(rows, model, "text")
+    bar = margin(scored.filter("held_out"))
+    judged = F.coalesce("verdict", F.when(F.col("score") > bar, "block").otherwise("allow"))
+    return scored.select(F.col("id").alias(id_col), "host", "path", "rule", judged.alias("verdict"), "score")
