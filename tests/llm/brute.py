@@ -1,5 +1,6 @@
 """Plain versions of the corpus operators, for comparison on small tables."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -86,3 +87,25 @@ def stored_pages(rows):
         largest[html or ""] = max(largest[html or ""], i)
     return {i: ("revisit", largest[h]) if len((h or "").encode()) >= 1000 and largest[h] != i else ("response", None)
             for i, h in rows}
+
+
+def url_scores(examples, urls, order, backoff, characters):
+    """Score of each URL by models of the ``(url, rejected)`` examples."""
+    after, contexts = Counter(), Counter()
+
+    def grams(url):
+        padded = "\0" * order + url
+        return [[padded[i - k:i + 1] for k in range(order + 1)] for i in range(order, len(padded))]
+
+    for url, rejected in examples:
+        for gram in (g for ends in grams(url) for g in ends):
+            after[rejected, gram] += 1
+            contexts[rejected, len(gram), gram[:-1]] += 1
+
+    def chance(rejected, ends):
+        found = 1 / characters
+        for g in ends:
+            found = (after[rejected, g] + backoff * found) / (contexts[rejected, len(g), g[:-1]] + backoff)
+        return found
+
+    return [sum(math.log(chance(True, e) / chance(False, e)) for e in grams(u)) / max(len(u), 1) for u in urls]

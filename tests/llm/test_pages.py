@@ -1,6 +1,7 @@
 """Web archives and URL filters."""
 
 import hashlib
+import random
 import tempfile
 
 import pytest
@@ -71,3 +72,13 @@ def test_hosts_without_evidence_are_no_examples(spark, frame):
     frame(list(enumerate(rows)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
     found = {(r.host.split(".")[0][:-1], r.verdict) for r in queries.judged_urls(spark, folder).collect() if r.rule is None}
     assert found == {("gardens", "allow"), ("super-win", "block"), ("super-wi", "block")}
+
+
+def test_scores_are_exact_for_any_number_of_contexts(frame):
+    rng = random.Random(5)
+    known = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789é😀", k=60)), i % 3 == 0) for i in range(1500)]
+    asked = [u for u, _ in known[:100]] + ["", "a", "é😀", "\n x", "zzzzzzzzzz"]
+    model = urls.train(frame([*known, (None, True), ("a", None)], "url string, rejected boolean"))
+    found = {r.n: r.score for r in urls.differences(frame([*enumerate(asked), (-1, None)], "n long, url string"), model).collect()}
+    expected = brute.url_scores(known, asked, urls.ORDER, urls._BACKOFF, urls._CHARACTERS)
+    assert found == pytest.approx({-1: 0.0, **dict(enumerate(expected))}, abs=1e-9)

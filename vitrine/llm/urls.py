@@ -5,29 +5,30 @@ predicts a character from the longest earlier context it has seen, backing off
 to shorter ones. A URL is blocked when the rejected model explains it better
 by more than a margin for each character; the margin is set so that only a
 given share of the accepted URLs exceed it, on examples that the models have
-not seen.
+not seen. All counts are exact and stay in tables, whose size grows with the
+variety of the URLs.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.scan import characters, mix, pieces
+from vitrine.llm.tables import sized, store
 
 ORDER = 5
-BUCKET_BITS = 18
 MAX_FALSE_BLOCKS = 0.001
 
 _BACKOFF = 2.0
 _MARGIN_STEP = 0.01
 _CHARACTERS = 256
+_START = "\0"  # stands for what is missing before the first characters
 
 
 class Rule(NamedTuple):
@@ -38,13 +39,6 @@ class Rule(NamedTuple):
     path: str
 
 
-class Model(NamedTuple):
-    """Counts by class (accepted, rejected): of characters after a context, and of contexts."""
-
-    after: np.ndarray
-    contexts: np.ndarray
-
-
 def host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z as a-z; empty without it."""
     found = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
@@ -83,81 +77,80 @@ def held_out(url: Column) -> Column:
     return F.crc32(url) % 5 == 0
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each order, the bucket of every character's context and of context and character together.
+def _windows(rows: DataFrame, key: str) -> DataFrame:
+    """``(<key>, window, n)``: each character of ``text`` with the ``ORDER`` before it, and how often it occurs.
 
-    Positions too near the start of a URL for a long context use what there is.
+    Windows are counted for each value of ``key`` in a batch of rows, so a value can have several counts.
     """
-    points, edges = characters(data, bounds)
-    points = points.astype(np.uint64)
-    offset = np.arange(len(points)) - np.repeat(edges[:-1], np.diff(edges))
-    shift = np.uint64(64 - BUCKET_BITS)
-    context = np.zeros(len(points), dtype=np.uint64)
-    before, after = [], []
-    for order in range(ORDER + 1):
-        if order:
-            earlier = np.zeros(len(points), dtype=np.uint64)
-            earlier[order:] = points[:-order] if order < len(points) else 0
-            context = mix(context + np.where(offset >= order, earlier + np.uint64(1), np.uint64(0)) + np.uint64(order << 32))
-        before.append((mix(context + np.uint64(order)) >> shift).astype(np.int64))
-        after.append((mix(context ^ mix(points + np.uint64(order << 24))) >> shift).astype(np.int64))
-    return np.array(before), np.array(after), edges
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                counts = Counter()
+                for value, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    padded = _START * ORDER + text
+                    counts.update((value, padded[i:i + ORDER + 1]) for i in range(len(text)))
+                values, windows = zip(*counts) if counts else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, part.schema.field(0).type), pa.array(windows, pa.string()),
+                     pa.array(counts.values(), pa.int64())], names=[key, "window", "n"])
 
+    kind = rows.schema[key].dataType.simpleString()
+    return rows.select(key, "text").mapInArrow(run, f"`{key}` {kind}, window string, n bigint")
 
-def train(urls: DataFrame, url_col: str = "url", rejected_col: str = "rejected") -> Model:
-    """Count the characters and contexts of all URLs of either class; null URLs and classes are left out."""
-    rows = urls.select(F.col(url_col).alias("url"), F.col(rejected_col).cast("boolean").alias("rejected")).dropna()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in batches:
-            classes = batch.column("rejected").to_numpy(zero_copy_only=False).astype(np.int64)
-            for piece in pieces(batch.column("url")):
-                before, after, edges = _contexts(piece.data, piece.bounds)
-                own = np.repeat(classes[piece.first:piece.first + len(edges) - 1], np.diff(edges))
-                for k in (0, 1):
-                    for part, buckets in enumerate((after, before)):
-                        totals[k, part] += np.bincount(buckets[:, own == k].ravel(), minlength=1 << BUCKET_BITS)
-        at = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(totals.ravel()[at], pa.int64())],
-                                         names=["bucket", "n"])
-
-    found = rows.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 << BUCKET_BITS)
-    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    counts = counts.reshape(2, 2, -1)
-    return Model(counts[:, 0], counts[:, 1])
-
-
-def differences(urls: DataFrame, model: Model, url_col: str = "url", score_col: str = "score") -> DataFrame:
+def _ends(windows: DataFrame) -> DataFrame:
+    """``(gram, accepted, rejected)``: counts of all ends of the windows, from one character to the whole."""
+    ends = F.array(*(F.substring("window", ORDER + 1 - k, k + 1) for k in range(ORDER + 1)))
+    return (windows.select(F.explode(ends).alias("gram"), "accepted", "rejected").groupBy("gram")
+            .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+
+
+def train(urls: DataFrame, url_col: str = "url", rejected_col: str = "rejected") -> DataFrame:
+    """``(gram, accepted, rejected)``: how often each character follows each context in the URLs of either class.
+
+    A gram is a context of up to ``ORDER`` characters and the character after
+    it. Null URLs and classes are left out.
+    """
+    rows = urls.select(F.col(url_col).alias("text"), F.col(rejected_col).cast("boolean").alias("rejected")).dropna()
+    count = lambda mine: F.sum(F.when(mine, F.col("n")).otherwise(0))
+    return store(_ends(_windows(rows, "rejected").groupBy("window").agg(
+        count(~F.col("rejected")).alias("accepted"), count(F.col("rejected")).alias("rejected"))))
+
+
+def _gains(windows: DataFrame, model: DataFrame) -> DataFrame:
+    """``(window, gain)``: log-likelihood of the last character as a rejected URL's less that as an accepted one's."""
+    classes = ["accepted", "rejected"]
+    asked = _ends(windows.select("window", *(F.lit(0).cast("long").alias(c) for c in classes)))
+    after = model.unionByName(asked).groupBy("gram").agg(*(F.sum(c).alias(c) for c in classes))
+    same = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"), F.length("gram"))
+    grams = store(after.select("gram", F.length("gram").alias("size"), *classes,
+                               *(F.sum(c).over(same).alias(f"{c}_context") for c in classes)))
+    chances = None
+    for order in range(ORDER + 1):
+        level = grams.filter(F.col("size") == order + 1)
+        if chances is None:
+            level = level.select("*", *(F.lit(1 / _CHARACTERS).alias(f"{c}_shorter") for c in classes))
+        else:
+            shorter = chances.select(F.col("gram").alias("end"), *(F.col(c).alias(f"{c}_shorter") for c in classes))
+            level = level.join(shorter, F.expr(f"right(gram, {order})") == F.col("end"))
+        chances = level.select("gram", *(((F.col(c) + _BACKOFF * F.col(f"{c}_shorter"))
+                                          / (F.col(f"{c}_context") + _BACKOFF)).alias(c) for c in classes))
+    return chances.select(F.col("gram").alias("window"), F.log(F.col("rejected") / F.col("accepted")).alias("gain"))
+
+
+def differences(urls: DataFrame, model: DataFrame, url_col: str = "url", score_col: str = "score") -> DataFrame:
     """Add the log-likelihood of each whole URL as a rejected one less that as an accepted one, per character.
 
     It is 0 for a null or empty URL.
     """
-    shared = urls.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in urls.columns if c != score_col]
-    rows = urls.select(*kept)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after_counts, context_counts = shared.value
-        for batch in batches:
-            for piece in pieces(batch.column(batch.schema.get_field_index(url_col))):
-                before, after, edges = _contexts(piece.data, piece.bounds)
-                logs = []
-                for k in (0, 1):
-                    chance = np.full(before.shape[1], 1 / _CHARACTERS)
-                    for b, a in zip(before, after):
-                        chance = ((np.minimum(after_counts[k][a], context_counts[k][b]) + _BACKOFF * chance)
-                                  / (context_counts[k][b] + _BACKOFF))
-                    logs.append(np.log(chance))
-                sums = np.concatenate([[0], np.cumsum(logs[1] - logs[0])])[edges]
-                score = np.diff(sums) / np.maximum(np.diff(edges), 1)
-                part = batch.slice(piece.first, len(score))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score, pa.float64())],
-                                                 names=[*kept, score_col])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
-    return rows.mapInArrow(run, ", ".join([*fields, f"`{score_col}` double"]))
+    rows = store(urls.select(*kept, F.monotonically_increasing_id().alias("_row")))
+    places = _windows(rows.select("_row", F.col(url_col).alias("text")).dropna(), "_row")
+    gains = store(_gains(places.select("window").distinct(), model))
+    scores = (places.join(sized(gains), "window").groupBy("_row")
+              .agg((F.sum(F.col("n") * F.col("gain")) / F.sum("n")).alias(score_col)))
+    return rows.join(scores, "_row", "left").select(*kept, F.coalesce(score_col, F.lit(0.0)).alias(score_col))
 
 
 def margin(scored: DataFrame, rejected_col: str = "rejected", score_col: str = "score",
@@ -191,7 +184,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], rejected: Column, id_col: str
                           held_out(F.concat("host", "path")).alias("held_out"))
             .withColumn("rejected", rejected))
     model = train(rows.filter(~F.col("held_out")), "text")
-    scored = differences(rows, model, "text")
+    scored = store(differences(rows, model, "text"))
     bar = margin(scored.filter("held_out"))
     judged = F.coalesce("verdict", F.when(F.col("score") > bar, "block").otherwise("allow"))
     return scored.select(F.col("id").alias(id_col), "host", "path", "rule", judged.alias("verdict"), "score")
