@@ -3,6 +3,7 @@
 import hashlib
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def test_archives_give_back_every_page(spark, frame):
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload) == payload
 
 
+def test_rows_with_one_id_keep_their_own_payloads(spark, frame):
+    a, b, c = "a" * 70000, "b" * 70000, "c" * 2000
+    rows = [(1, "u", a), (1, "u", a), (1, "v", a), (1, "u", b), (None, "u", b), (None, "u", b), (2, "u", c), (3, "u", c), (2, "u", b)]
+    folder = warc.new_folder(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    warc.write(frame(rows, "page_id long, url string, html string"), folder)
+    found = Counter((r.page_id, r.refers_to, r.digest, r.payload and bytes(r.payload).decode())
+                    for r in warc.read(spark, folder).collect())
+    sha = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert found == {(1, None, sha(a), a): 1, (1, 1, sha(a), None): 2, (1, 2, sha(b), None): 1, (None, None, sha(b), b): 2,
+                     (2, None, sha(b), b): 1, (3, None, sha(c), c): 1, (2, 3, sha(c), None): 1}
+
+
 def test_missing_segments_are_an_error(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     block = "HTTP/1.1 200 OK\r\n\r\npart"

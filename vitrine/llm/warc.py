@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import materialize
+from vitrine.llm.tables import sized, store
 
 VERSION = "WARC/1.1"
 SEGMENT_CHARS = 32_000
@@ -26,9 +26,9 @@ CHUNK_CHARS = 8_000
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5_000
 
-_ID = re.compile(r"^<urn:page:(-?\d*)(?:/(\d+))?>$")
+_ID = re.compile(r"^<urn:page:(-?\d*)(?::\w+)?(?:/\d+)?>$")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-_RECORDS = ("page_id bigint, record_type string, refers_to bigint, digest string, payload_bytes bigint, "
+_RECORDS = ("record string, page_id bigint, record_type string, refers_to bigint, digest string, payload_bytes bigint, "
             "segment int, total_bytes bigint, block binary")
 
 
@@ -49,12 +49,13 @@ def _chunked(payload: str) -> str:
 
 
 def _page_records(page: dict, date: str) -> Iterator[str]:
-    own = "" if page["id"] is None else page["id"]
+    """The records of a page; one that others refer to is named by its digest, which no other record has."""
+    own = f"{'' if page['id'] is None else page['id']}:{page['digest'] if page['stored'] else uuid.uuid4().hex}"
     common = {"WARC-Date": date, "WARC-Payload-Digest": f"sha1:{page['digest']}"}
     uri = {"WARC-Target-URI": _header_value(page["url"]) or None}
     if page["refers_to"] is not None:
         yield _record({"WARC-Type": "revisit", "WARC-Record-ID": f"<urn:page:{own}>", **uri, **common,
-                       "WARC-Refers-To": f"<urn:page:{page['refers_to']}>",
+                       "WARC-Refers-To": f"<urn:page:{page['refers_to']}:{page['digest']}>",
                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                        "Payload-Length": page["size"], "Content-Type": "application/http; msgtype=response"},
                       _HTTP + "\r\n")
@@ -78,16 +79,31 @@ def write(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str =
 
     The payload is the HTML in UTF-8, empty for null. Of the pages with an equal
     payload of at least ``MIN_REVISIT_BYTES``, the one with the largest id is
-    stored; the others, and further rows with that same id, revisit it. Ids are whole numbers.
+    stored; the others, and further rows with that same id, revisit it. Rows
+    without an id are all stored. Every row has a record id of its own. Ids are whole numbers.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
-    copies = materialize(rows.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
-                         .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    revisits = (rows.filter(F.col("size") >= MIN_REVISIT_BYTES).select("id", "digest").join(copies, "digest")
-                .filter("id != stored").select("id", F.col("stored").alias("refers_to")).distinct())
-    full = rows.join(revisits, "id", "left")
+    known = rows.filter((F.col("size") >= MIN_REVISIT_BYTES) & F.col("id").isNotNull())
+    alike = store(known.groupBy("digest", "id", "url", "size").agg(F.count("*").alias("n")))
+    largest = (alike.groupBy("digest").agg(F.max(F.struct("id", "url")).alias("top"), F.sum("n").alias("all"))
+               .filter("all > 1").drop("all"))
+    copies = store(alike.join(largest, "digest").select(
+        "digest", "id", "url", "size", "n", F.col("top.id").alias("refers_to"),
+        ((F.col("id") == F.col("top.id")) & F.col("url").eqNullSafe(F.col("top.url"))).alias("stored")))
+    # Equal rows are interchangeable, so revisits are made from their number and need no payload.
+    revisits = copies.select("id", "url", F.lit(None).cast("string").alias("payload"), "digest", "size", "refers_to",
+                             F.lit(False).alias("stored"),
+                             F.explode(F.expr("array_repeat(0, cast(n - int(stored) as int))"))).drop("col")
+    marks = copies.select(*(F.col(c).alias(f"copy_{c}") for c in ("digest", "id", "url", "n")), "stored")
+    marked = rows.join(sized(marks), (F.col("digest") == F.col("copy_digest")) & (F.col("id") == F.col("copy_id"))
+                       & F.col("url").eqNullSafe(F.col("copy_url")), "left")
+    responses = marked.filter("stored is null or (stored and copy_n = 1)")
+    if not copies.filter("stored and n > 1").isEmpty():
+        responses = responses.unionByName(marked.filter("stored and copy_n > 1").dropDuplicates(["digest"]))
+    full = (responses.select("id", "url", "payload", "digest", "size", F.lit(None).cast("long").alias("refers_to"),
+                             F.coalesce("stored", F.lit(False)).alias("stored")).unionByName(revisits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +133,8 @@ def _parse(content: bytes) -> Iterator[dict]:
             raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
         number = lambda name: int(fields[name]) if name in fields else None
         page = lambda name: int(m[1]) if (m := _ID.match(fields.get(name, ""))) and m[1] else None
-        yield {"page_id": page("warc-segment-origin-id" if "warc-segment-origin-id" in fields else "warc-record-id"),
+        own = "warc-segment-origin-id" if "warc-segment-origin-id" in fields else "warc-record-id"
+        yield {"record": fields.get(own), "page_id": page(own),
                "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"),
                "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                "payload_bytes": number("payload-length"), "segment": number("warc-segment-number"),
@@ -172,17 +189,17 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+    schema = pa.schema([("record", pa.string()), ("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("digest", pa.string()), ("payload_bytes", pa.int64()), ("segment", pa.int32()),
                         ("total_bytes", pa.int64()), ("block", pa.binary())])
     records = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, _RECORDS)
     part = F.struct("segment", "total_bytes", "block")
     names = ["page_id", "record_type", "refers_to", "digest", "payload_bytes"]
     whole = records.filter("segment is null").select(*names, F.array(part).alias("parts"))
-    split = (records.filter("segment is not null").groupBy("page_id")
-             .agg(F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"),
+    split = (records.filter("segment is not null").groupBy("record")
+             .agg(F.max("page_id").alias("page_id"), F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"),
                   F.max("digest").alias("digest"), F.max("payload_bytes").alias("payload_bytes"),
-                  F.sort_array(F.collect_list(part)).alias("parts")))
+                  F.sort_array(F.collect_list(part)).alias("parts")).drop("record"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = pa.schema([*(f for f in schema if f.name in names), ("payload", pa.binary())])
