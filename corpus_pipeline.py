@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, decontaminate, lines, near_copies, queries
+from vitrine.llm.tables import sized, store
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
 
@@ -33,9 +34,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of its rows with the same text."""
     copies = near_copies.group(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2("text", 256)
+    again = store(docs.groupBy(F.col("doc_id").alias("again_id"), digest.alias("again_digest")).count()
+                  .filter("count > 1").drop("count"))
+    if again.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("again_id")) & digest.eqNullSafe(F.col("again_digest"))
+    again = sized(again)
+    return kept.join(again, same, "left_anti").unionByName(
+        kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
