@@ -69,9 +69,9 @@ def test_texts_without_letters_have_no_language(frame):
     docs = frame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "de"), (4, "x", None)],
                  "doc_id long, text string, lang string")
     model = language.train(docs)
-    asked = frame([(1, None), (2, ""), (3, "12 !?"), (4, "the dog"), (5, "die Hunde und"), (6, "a")], "doc_id long, text string")
+    asked = frame([(1, None), (2, ""), (3, "12 !?"), (4, "the dog"), (5, "die Hunde und"), (6, "a"), (7, "😀🎉 👍🏽")], "doc_id long, text string")
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(asked, model).collect()}
-    assert [found[i] for i in (1, 2, 3)] == [("und", 0.0)] * 3
+    assert [found[i] for i in (1, 2, 3, 7)] == [("und", 0.0)] * 4
     assert found[4][0] == "en" and found[5][0] == "de" and 0 <= found[6][1] <= 1
 
 

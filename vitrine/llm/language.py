@@ -8,7 +8,9 @@ score whole batches of texts by adding up the entries of the buckets that occur.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +35,11 @@ class Model(NamedTuple):
     priors: np.ndarray
 
 
+@cache
 def _letter_table() -> np.ndarray:
-    """Lower case of each letter of the first 65,536 characters; a blank for all others."""
-    table = np.full(1 << 16, _BLANK, dtype=np.uint32)
-    for c in range(1 << 16):
+    """Lower case of each letter; a blank for all other characters."""
+    table = np.full(sys.maxunicode + 1, _BLANK, dtype=np.uint32)
+    for c in range(len(table)):
         if chr(c).isalpha():
             low = chr(c).lower()
             table[c] = ord(low) if len(low) == 1 else c
@@ -46,7 +49,7 @@ def _letter_table() -> np.ndarray:
 def _grams(letters: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of each n-gram that begins with a letter or a single blank, bounds by text, letters by text."""
     points, edges = characters(data, bounds)
-    points = np.where(points < len(letters), letters[np.minimum(points, len(letters) - 1)], points)
+    points = letters[points]
     is_letter = points != _BLANK
     has = np.concatenate([[0], np.cumsum(is_letter)])[edges]
     padded = np.concatenate([points, np.full(2, _BLANK, np.uint32)]).astype(np.uint32)
