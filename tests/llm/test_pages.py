@@ -69,11 +69,13 @@ def test_hosts_paths_and_rules(frame):
 
 def test_models_block_what_looks_rejected(frame):
     rows = [(i, f"http://{'spin-jackpot' if i % 10 == 0 else 'garden'}{i % 7}.org/{i}") for i in range(600)]
-    rows += [(900, "http://jackpot-spins.org/1"), (901, "http://gardener.org/2"), (902, None)]
+    rows += [(900, "http://jackpot-spins.org/1"), (901, "http://gardener.org/2"), (902, None),
+             (903, "spin-jackpot9.org/7"), (904, "http://q.org/?to=spin-jackpot3.org/5")]
     example = F.when(F.col("host").rlike("^(spin|garden[0-9])"), F.col("host").startswith("spin"))
     found = {r.page_id: r.verdict for r in urls.judge(frame(rows, "page_id long, url string"), [], example).collect()}
     assert len(found) == len(rows)
     assert found[900] == "block" and found[901] == "allow" and found[902] == "allow"
+    assert found[903] == "block" and found[904] == "block"
 
 
 def test_hosts_without_evidence_are_no_examples(spark, frame):

@@ -60,16 +60,17 @@ def matching_rule(host_: Column, path_: Column, rules: Sequence[Rule]) -> tuple[
     return text, verdict
 
 
-def without_rule_hosts(host_: Column, rules: Sequence[Rule]) -> Column:
-    """The host up to the longest end that a rule names.
+def without_rule_hosts(url: Column, rules: Sequence[Rule]) -> Column:
+    """The whole URL, with A-Z as a-z, but without the longest end of its host that a rule names.
 
     Rules choose examples by these ends. A model that saw them would take them
     for evidence, and block all of a domain that has only rejected examples.
     """
+    low = F.translate(url, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     if not rules:
-        return host_
+        return low
     ends = "|".join(re.escape(rule.host) for rule in rules)
-    return F.regexp_replace(host_, rf"(?s)^((?:.*?\.)?)(?:{ends})\z", "$1")
+    return F.regexp_replace(low, rf"(?s)^((?>.*?://)(?:[^/?#]*?\.)?)(?:{ends})(?=[/?#]|\z)", "$1")
 
 
 def held_out(url: Column) -> Column:
@@ -173,16 +174,14 @@ def judge(pages: DataFrame, rules: Sequence[Rule], rejected: Column, id_col: str
     ``rejected`` tells of each URL, from ``host``, ``path`` and the ``verdict``
     of the rules, whether it serves as an example of a rejected or of an
     accepted one; where it is null the URL is no example. A fifth of the
-    examples only serves to set the margin. The longest fitting rule decides; without one, the models do. A
+    examples only serves to set the margin. The longest fitting rule decides; without one, the models do, from the whole URL. A
     page without a URL has no sign against it and is allowed.
     """
     url = F.col(url_col)
-    parsed = pages.select(F.col(id_col).alias("id"), host(url).alias("host"), path(url).alias("path"))
+    parsed = pages.select(F.col(id_col).alias("id"), host(url).alias("host"), path(url).alias("path"),
+                          without_rule_hosts(url, rules).alias("text"), held_out(url).alias("held_out"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    text = F.concat(without_rule_hosts(F.col("host"), rules), "path")
-    rows = (parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), text.alias("text"),
-                          held_out(F.concat("host", "path")).alias("held_out"))
-            .withColumn("rejected", rejected))
+    rows = parsed.select("*", rule.alias("rule"), verdict.alias("verdict")).withColumn("rejected", rejected)
     model = train(rows.filter(~F.col("held_out")), "text")
     scored = store(differences(rows, model, "text"))
     bar = margin(scored.filter("held_out"))
