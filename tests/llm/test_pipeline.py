@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline."""
 
+import tempfile
+
 import corpus_pipeline
+from vitrine.llm import queries
 
 
 def test_repeated_rows_are_kept_once(spark, frame):
@@ -9,3 +12,18 @@ def test_repeated_rows_are_kept_once(spark, frame):
     docs = frame(rows, "doc_id long, text string")
     found = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+
+
+def test_empty_tables(spark, frame):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+              "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string",
+              "pages": "page_id long, url string, html string"}
+    for name, schema in tables.items():
+        frame([], schema).write.parquet(f"{root}/{name}.parquet")
+    for job in (queries.toxic_documents, queries.document_languages, queries.judged_urls, queries.archived_pages,
+                corpus_pipeline.run):
+        assert job(spark, root).count() == 0
+    docs = frame([(1, "a text without any label", None)], "doc_id long, text string, lang string")
+    judged = queries.scored_toxicity(docs, docs, spark.read.parquet(f"{root}/labels.parquet")).first()
+    assert not judged.toxic and queries.language.identify(docs, queries.language.train(docs)).first().lang_pred == "und"

@@ -71,7 +71,7 @@ def _grams(letters: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[n
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Learn from every row with a text and a language; raises when there is none."""
+    """Learn from every row with a text and a language; without one, the model knows no language."""
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     names, buckets, n = (counted.column(c) for c in ("lang", "bucket", "n"))
     languages = sorted(set(names.to_pylist()))
     if not languages:
-        raise ValueError("no row has both a text and a language")
+        return Model([], np.zeros((0, 1 << BUCKET_BITS)), np.zeros(0))
     place = {name: k for k, name in enumerate(languages)}
     row = np.array([place[x] for x in names.to_pylist()])
     column, n = buckets.to_numpy(), n.to_numpy()
@@ -114,12 +114,15 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
              lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """Add the most probable language of each whole text and its posterior probability.
 
-    A null text and one without a letter get ``und`` and the score 0. Of equally
-    probable languages, the first by name is taken.
+    A null text and one without a letter get ``und`` and the score 0, and so does
+    every text if the model knows no language. Of equally probable languages, the
+    first by name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in (lang_col, score_col)]
     rows = docs.select(*kept)
+    if not model.languages:
+        return rows.select("*", F.lit(UNKNOWN).alias(lang_col), F.lit(0.0).alias(score_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, log_probs, priors = shared.value

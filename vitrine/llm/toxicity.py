@@ -29,6 +29,7 @@ STEM_BYTES = (4, 5)
 _BITS = 20
 _RIDGE = 0.5
 _STEPS = 200
+_NEVER = -30.0
 
 
 class Chain(NamedTuple):
@@ -56,7 +57,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by accelerated gradient descent; the first column is the constant."""
+    """Ridge logistic regression by accelerated gradient descent; the first column is the constant.
+
+    Without a row nothing speaks for the category, and its probability is next to 0.
+    """
+    if not len(y):
+        return np.array([_NEVER] + [0] * (x.shape[1] - 1), dtype=np.float32)
     ridge = np.full(x.shape[1], _RIDGE, dtype=np.float32)
     ridge[0] = 0
     probe = np.ones(x.shape[1], dtype=np.float32)
@@ -81,6 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     hash of their ids, and from the ``max_words`` words most tied to a category
     among those in at least ``MIN_DOCUMENTS`` of them. A null label leaves the
     row out of that category's training; repeated labels of a document count once.
+    A category without any label is found in no document.
     """
     chosen = (labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(f"y{k}")
                                                          for k, c in enumerate(categories)))
@@ -108,9 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     rates = sample.agg(*(F.avg(y).alias(y) for y in ys)).first().asDict()
     ties = [F.abs(F.col(y) - F.col(f"n_{y}") * rates[y])
             / F.sqrt(F.col(f"n_{y}") * rates[y] * (1 - rates[y]) + 1.0) for y in ys if rates[y] is not None]
-    if not ties:
-        raise ValueError("no labelled document has a text")
-    best = counts.select("word", F.greatest(*ties, F.lit(0.0)).alias("tie")).orderBy(F.desc("tie"), "word")
+    best = counts.select("word", F.greatest(*ties, F.lit(0.0), F.lit(0.0)).alias("tie")).orderBy(F.desc("tie"), "word")
     chosen_words = [r.word for r in best.limit(max_words).collect()]
     place = np.full(1 << _BITS, -1, dtype=np.int16)
     place[chosen_words] = np.arange(len(chosen_words))
