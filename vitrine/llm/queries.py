@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, lines, pii, quality, toxicity, urls, warc
+from vitrine.llm import bpe, decontaminate, language, lines, pii, quality, sharding, toxicity, urls, warc
 from vitrine.llm import near_copies as near_copy_join
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
@@ -121,3 +121,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of any document."""
     docs = read_landed(spark, root, "documents").select("doc_id", "text")
     return lines.remove_lines(docs, lines.repeated_lines(docs))
+
+
+#: Shards that training reads side by side.
+SHARDS = 24
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place of every document after a uniform shuffle, with size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle(read_landed(spark, root, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
