@@ -62,3 +62,10 @@ def test_documents_on_disk(spark, data_dir, reference):
         ids = reference.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+def test_long_runs_of_white_space(frame, reference):
+    texts = ["a" + space * 1_001_000 + after for space, after in ((" ", "b"), ("\n", ""), (" ", "<|endoftext|>c"), ("　", " d"))]
+    rows = bpe.encode(frame(list(enumerate(texts)), "doc_id long, text string"), queries.vocabulary()).collect()
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode(texts[row.doc_id], add_special_tokens=False).ids

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ from vitrine.llm.scan import pieces
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+#: White space of this length is encoded on its own: the pattern's search would run out of steps on a million characters.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{50000,}")
 CHUNK_BITS = 10
 WINDOW = 32
 REMEMBERED_TOKENS = 8_000_000
@@ -37,22 +40,42 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 32, 256, dtype=np.uint3
 _FACTOR = 0x9E3779B1
 
 
-class Codec:
-    """Encoder and decoder of whole texts; remembers the chunks it has encoded.
+class PlainCodec:
+    """Encodes texts one by one; ``special`` gives tokens that the pattern doesn't make.
 
     ``ranks`` is a rank file of a byte-level vocabulary: ``<base64 token> <id>`` lines.
     """
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, special: tuple[str, ...] = ()) -> None:
         tokens = {base64.b64decode(token): int(rank)
                   for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        end = max(tokens.values()) + 1
-        self._bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=tokens,
-                                      special_tokens={END_OF_TEXT: end})
-        self._tokens = [b""] * (end + 1)
-        for token, rank in tokens.items():
-            self._tokens[rank] = token
-        self._tokens[end] = END_OF_TEXT.encode()
+        extra = {text: max(tokens.values()) + 1 + i for i, text in enumerate(special)}
+        self._bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens=extra)
+        self._one_piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=tokens, special_tokens={})
+        self._special = special
+        self.tokens = [b""] * (len(tokens) + len(extra))
+        for token, rank in [*tokens.items(), *((text.encode(), i) for text, i in extra.items())]:
+            self.tokens[rank] = token
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text. Of a long run of white space, the last character belongs to what follows it."""
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            ends_here = run.end() == len(text) or text.startswith(self._special, run.end())
+            stop = run.end() - (not ends_here)
+            parts += [self._bpe.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                      self._one_piece.encode_to_numpy(text[run.start():stop])]
+            start = stop
+        last = self._bpe.encode_to_numpy(text[start:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
+
+
+class Codec:
+    """Encoder and decoder of whole texts; remembers the chunks it has encoded. ``ranks`` as in ``PlainCodec``."""
+
+    def __init__(self, ranks: bytes) -> None:
+        self._plain = PlainCodec(ranks, (END_OF_TEXT,))
+        self._tokens = self._plain.tokens
         self._opens = bytes(t[:1] in (b" ", b"\t", b"\n", b"\r", b"\v", b"\f") for t in self._tokens)
         self._closes = bytes(0x21 <= t[-1] <= 0x7E if t else False for t in self._tokens)
         self._seen: dict[bytes, tuple[array, int, int, int, int]] = {}
@@ -60,7 +83,7 @@ class Codec:
 
     def whole(self, text: bytes) -> array:
         """Encode without chunks."""
-        return array("I", self._bpe.encode(text.decode(), allowed_special="all"))
+        return array("I", self._plain.encode(text.decode()).tobytes())
 
     def _chunk(self, text: bytes) -> tuple[array, int, int, int, int]:
         """Ids of one chunk with its first and last agreeing points, as token and byte positions.

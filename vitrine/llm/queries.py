@@ -12,19 +12,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, decontaminate, language, lines, pii, quality, sharding, toxicity, urls, warc
+from vitrine.llm import (alignment, bpe, decontaminate, language, lines, pii, quality, sharding, toxicity, urls,
+                         warc)
 from vitrine.llm import near_copies as near_copy_join
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
 
 
-def vocabulary(folder: str | None = None) -> bytes:
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The 50,000-entry byte-level vocabulary in ``folder``, or in the folder that TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+    with open(os.path.join(folder, name), "rb") as file:
         return file.read()
 
 
+def word_pieces(folder: str | None = None) -> bytes:
+    """The 32,000-entry vocabulary of word pieces in the same folder."""
+    return vocabulary(folder, "piece_bpe_32k.model")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
     ranks = vocabulary()
@@ -133,3 +139,10 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shuffle(read_landed(spark, root, "documents"), SHARDS).select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
+    found = alignment.align_documents(read_landed(spark, root, "documents"), vocabulary(), word_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
