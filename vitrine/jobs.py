@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.history import extend_scd2, merge_upsert
-from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, legacy, models,
-                           operations, quality, refresh, sales, sessions, silver, star)
+from vitrine.operators.staging import materialize
+from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, increment, legacy,
+                           models, operations, quality, refresh, sales, sessions, silver, star)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
 from vitrine.sources.landing import read_landed_day
@@ -491,6 +492,23 @@ def build_gold_star(spark: SparkSession, root: str, target: str | None = None,
     return star.build_gold_star(spark, lambda name: _landed(spark, root, name), store, as_of, database)
 
 
+def load_gold_increment(spark: SparkSession, root: str, target: str | None = None,
+                        load_date: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Merge the rows landed since ``load_date`` into the fact tables in ``target``; counts what changed.
+
+    A ``target`` without tables gets those of all earlier rows first. Orders and
+    their items carry no landing day, so their creation time counts.
+    """
+    folder = target or work_dir(spark, "gold_increment", fresh=True)
+    gold = increment.GoldFacts(spark, folder, YEAR_END, materialize(user_history(spark, root)),
+                               materialize(product_history(spark, root)), materialize(clean_users(spark, root)))
+    tables = [(_landed(spark, root, name), F.col(day)) for name, day in (
+        ("web_events", "ingestion_date"), ("shop_orders", "created_at"), ("order_lines", "created_at"))]
+    if not gold.store.exists("fact_orders"):
+        gold.load(*[df.filter(day < F.lit(load_date)) for df, day in tables])
+    return gold.load(*[df.filter(day >= F.lit(load_date)) for df, day in tables])
+
+
 # ---------------------------------------------------------------- reads and writes
 
 def read_day_snapshot(spark: SparkSession, root: str, entity: str = "shoppers",

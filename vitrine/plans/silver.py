@@ -68,9 +68,17 @@ def silver_events(raw: DataFrame, as_of: dt.datetime | str | None = None,
     pass. The id and time rules only read the group key, so Catalyst pushes
     them below the window into the Parquet scan.
     """
-    cutoff = as_of_column(as_of)
-    valid_keys = raw.filter((F.col("id") > 0) & (F.col("created_at") <= cutoff))
-    kept = chosen_events(valid_keys).filter(F.col("event_type").isin(*event_types))
+    return clean_chosen_events(chosen_events(with_valid_keys(raw, as_of)), event_types)
+
+
+def with_valid_keys(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Landed events whose id and time can be those of a cleaned one."""
+    return raw.filter((F.col("id") > 0) & (F.col("created_at") <= as_of_column(as_of)))
+
+
+def clean_chosen_events(chosen: DataFrame, event_types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Default and validate chosen rows with valid keys."""
+    kept = chosen.filter(F.col("event_type").isin(*event_types))
     shaped = kept.select(
         "id",
         F.coalesce(whole_number("user_id"), F.lit(0).cast("bigint")).alias("user_id"),

@@ -1,206 +1,87 @@
-"""Cleaning landed events as a stream, and tables maintained from that stream.
-
-Landings are read as a file stream in arrival order. Rows with an invalid id
-or a time after ``as_of`` are dropped before the watermark, so far-future
-dirt cannot advance it. The watermark trails the newest event time by
-``LATENESS`` (an event first lands at most 30 days after it happened), and
-deduplication state for an (id, created_at) is dropped once the watermark
-passes it; a copy landing later than that is older than the watermark and is
-discarded as late, which is right because its first landing was kept.
-
-Downstream tables are merge-on-read: each micro-batch appends its
-pre-aggregated partial rows to a folder named for its batch id (a replayed
-batch finds its folder committed and skips it), and readers combine the
-partials. A batch's work is proportional to the batch, and no state grows
-with all history.
+"""Cleaned events, and tables that follow from them, kept current from a stream of landings.
+
+A stream can only append what it has seen, but a later copy of an event may
+overrule the row that an earlier one gave, or remove it, however late it lands.
+So every micro-batch is merged into the event log, which passes on the events
+that really changed, and the tables below recompute just the hours and sessions
+of those. Merging the same rows again changes nothing: after a stop, the batch
+that was under way is simply merged once more. No streaming state is kept, so
+none grows or expires.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import whole_number
-from vitrine.plans.sessions import whole_seconds_between
-from vitrine.plans.silver import (EVENT_FLAGS, EVENT_TEXT_DEFAULTS, EVENT_TYPES, UNKNOWN,
-                                  as_of_column)
+from vitrine.plans.event_log import EventLog
+from vitrine.plans.revisions import revise_sessions
+from vitrine.plans.sessions import fact_sessions
+from vitrine.plans.silver import UNKNOWN
 from vitrine.schemas import WEB_EVENTS
-from vitrine.sources.files import NO_AGE_LIMIT, list_dirs
-from vitrine.sources.tables import TableStore
-
-LATENESS = "31 days"
-PARTIALS_PREFIX = "batch="
-
-
-def landed_event_stream(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
-    """Landed event files as a stream, oldest file first, ``files_per_batch`` at a time."""
-    return (spark.readStream.schema(WEB_EVENTS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", NO_AGE_LIMIT)
-            .parquet(folder))
-
-
-def clean_event_stream(stream: DataFrame, as_of: dt.datetime | str,
-                       event_types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
-    """The cleaned-event rules on a stream, deduplicated across batches."""
-    cutoff = as_of_column(as_of)
-    valid = stream.filter((F.col("id") > 0) & (F.col("created_at") <= cutoff))
-    unique = (valid.withWatermark("created_at", LATENESS)
-              .dropDuplicates(["id", "created_at"]))
-    kept = unique.filter(F.col("event_type").isin(*event_types))
-    return kept.select(
-        "id",
-        F.coalesce(whole_number("user_id"), F.lit(0).cast("bigint")).alias("user_id"),
-        "sequence_number",
-        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) if c in EVENT_TEXT_DEFAULTS else F.col(c)
-          for c in ("session_id", "created_at", "ip_address", "city", "state", "postal_code",
-                    "browser", "traffic_source", "uri", "event_type")],
-        *[F.lit(True).alias(c) for c in EVENT_FLAGS])
-
-
-def run_clean_events(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     as_of: dt.datetime | str, files_per_batch: int = 16) -> None:
-    """Process every available landing into the cleaned-event sink, then stop.
-
-    The Parquet sink and the checkpoint make the output exactly-once: a
-    restart resumes after the last committed batch.
-    """
-    cleaned = clean_event_stream(landed_event_stream(spark, source, files_per_batch), as_of)
-    query = (cleaned.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-# ---------------------------------------------------------------- merge-on-read partials
-
-def append_partials(partials: DataFrame, folder: str, batch_id: int) -> None:
-    """Append one batch's partial rows under its batch id; a replayed batch is skipped.
-
-    A batch whose earlier attempt died before committing simply commits a
-    new version next to the unfinished one, which readers never see.
-    """
-    store = TableStore(partials.sparkSession, folder)
-    name = f"{PARTIALS_PREFIX}{batch_id:012d}"
-    if not store.exists(name):
-        store.replace(name, partials)
-
-
-COMPACTED = "compacted"
-THROUGH = "through"
+from vitrine.sources.days import DayTable, days_of
+from vitrine.sources.files import NO_AGE_LIMIT
 
+SESSION_METRICS = ("session_id string, started_at timestamp, ended_at timestamp, duration_seconds bigint, "
+                   "event_count bigint, is_bounce boolean, is_converted boolean")
+HOURLY_COUNTS = "window_start timestamp, event_type string, events bigint, sessions bigint"
 
-def _compacted(spark: SparkSession, folder: str) -> tuple[str | None, int]:
-    """The newest compacted version and the last batch id it covers (-1 if none)."""
-    versions = TableStore(spark, folder).versions(COMPACTED)
-    if not versions:
-        return None, -1
-    newest = versions[-1]
-    through = int(newest.split(f"-{THROUGH}", 1)[1].split("-", 1)[0])
-    return f"{folder}/{COMPACTED}/{newest}", through
 
+def event_log(spark: SparkSession, tables: str, as_of: dt.datetime | str) -> EventLog:
+    """The log of chosen events below ``tables``; its ``read`` gives the cleaned event table."""
+    return EventLog(spark, f"{tables}/chosen_events", as_of)
 
-def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The compacted partials plus every committed batch after them."""
-    store = TableStore(spark, folder)
-    compacted, through = _compacted(spark, folder)
-    done = [store.current_path(d) for d in list_dirs(spark, folder)
-            if d.startswith(PARTIALS_PREFIX) and int(d[len(PARTIALS_PREFIX):]) > through]
-    done = [p for p in done if p is not None] + ([compacted] if compacted else [])
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
 
+def session_table(spark: SparkSession, tables: str) -> DayTable:
+    """Start, end, depth and conversion of every session."""
+    return DayTable(spark, f"{tables}/session_metrics", SESSION_METRICS, "started_at")
 
-def compact_partials(spark: SparkSession, folder: str, schema: str, combine) -> None:
-    """Fold all committed partials into one compacted version with the same columns.
-
-    ``combine`` re-aggregates partial rows into fewer partial rows (one per
-    key). Readers switch to the compacted version once it is committed;
-    batches it covers are skipped, so reads no longer grow with the number
-    of batches.
-    """
-    batches = [int(d[len(PARTIALS_PREFIX):]) for d in list_dirs(spark, folder)
-               if d.startswith(PARTIALS_PREFIX)
-               and TableStore(spark, folder).exists(d)]
-    if not batches:
-        return
-    last = max(batches)
-    if _compacted(spark, folder)[1] >= last:
-        return
-    combined = combine(read_partials(spark, folder, schema))
-    TableStore(spark, folder).replace(COMPACTED, combined, tag=f"{THROUGH}{last:012d}")
 
+def hourly_table(spark: SparkSession, tables: str) -> DayTable:
+    """Events and sessions per UTC hour and event type."""
+    return DayTable(spark, f"{tables}/event_counts_hourly", HOURLY_COUNTS, "window_start")
 
-SESSION_PARTIALS = ("session_id string, started_at timestamp, ended_at timestamp, "
-                    "event_count bigint, is_converted boolean")
 
+def hourly_counts(clean: DataFrame) -> DataFrame:
+    """Events, and distinct sessions other than 'UNKNOWN', per UTC hour and event type."""
+    return clean.groupBy(F.date_trunc("hour", "created_at").alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.when(F.col("session_id") != UNKNOWN, F.col("session_id"))).alias("sessions"))
 
-def session_partials(batch: DataFrame) -> DataFrame:
-    return (batch.filter(F.col("session_id") != UNKNOWN).groupBy("session_id")
-            .agg(F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"),
-                 F.count(F.lit(1)).alias("event_count"),
-                 F.max(F.col("event_type") == "purchase").alias("is_converted")))
 
+def update_sessions(log: EventLog, changes: DataFrame, tables: str) -> None:
+    """Recompute the sessions of changed events."""
+    revise_sessions(log, changes, session_table(changes.sparkSession, tables), fact_sessions)
 
-def combine_session_partials(partials: DataFrame) -> DataFrame:
-    """Session partials folded to one partial row per session."""
-    return partials.groupBy("session_id").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-        F.sum("event_count").cast("bigint").alias("event_count"),
-        F.max("is_converted").alias("is_converted"))
 
+def update_hourly(log: EventLog, changes: DataFrame, tables: str) -> None:
+    """Recompute the days of changed events, which hold all their hours."""
+    days = days_of(changes, "created_at")
+    hourly_table(changes.sparkSession, tables).replace(hourly_counts(log.clean(days, changes)), days)
 
-def session_metrics(partials: DataFrame) -> DataFrame:
-    """Combine session partials into one row per session."""
-    rolled = combine_session_partials(partials)
-    return rolled.select(
-        "session_id", "started_at", "ended_at",
-        whole_seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
-        "event_count", (F.col("event_count") == 1).alias("is_bounce"), "is_converted")
 
+Update = Callable[[EventLog, DataFrame, str], None]
 
-HOURLY_PARTIALS = "window_start timestamp, event_type string, session_id string, events bigint"
 
+def run_event_tables(spark: SparkSession, source: str, tables: str, checkpoint: str, as_of: dt.datetime | str,
+                     updates: tuple[Update, ...] = (), files_per_batch: int = 64) -> None:
+    """Merge every landing below ``source`` that is new to ``checkpoint`` into the tables, then stop.
 
-def hourly_partials(batch: DataFrame) -> DataFrame:
-    return (batch.groupBy(F.date_trunc("hour", "created_at").alias("window_start"),
-                          "event_type", "session_id")
-            .agg(F.count(F.lit(1)).alias("events")))
-
-
-def combine_hourly_partials(partials: DataFrame) -> DataFrame:
-    """Hourly partials folded to one row per (hour, event type, session)."""
-    return partials.groupBy("window_start", "event_type", "session_id").agg(
-        F.sum("events").cast("bigint").alias("events"))
-
-
-def hourly_counts(partials: DataFrame) -> DataFrame:
-    """Combine hourly partials: events, and distinct sessions other than 'UNKNOWN'."""
-    return partials.groupBy("window_start", "event_type").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.count_distinct(F.when(F.col("session_id") != UNKNOWN, F.col("session_id")))
-        .alias("sessions"))
-
-
-def run_event_tables(spark: SparkSession, source: str, tables: str, checkpoint: str,
-                     as_of: dt.datetime | str, files_per_batch: int = 16) -> None:
-    """Maintain the cleaned events, session partials and hourly partials from the stream."""
-    cleaned = clean_event_stream(landed_event_stream(spark, source, files_per_batch), as_of)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        append_partials(batch, f"{tables}/events", batch_id)
-        append_partials(session_partials(batch), f"{tables}/session_partials", batch_id)
-        append_partials(hourly_partials(batch), f"{tables}/hourly_partials", batch_id)
-        batch.unpersist()
-
-    query = (cleaned.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    compact_partials(spark, f"{tables}/session_partials", SESSION_PARTIALS,
-                     combine_session_partials)
-    compact_partials(spark, f"{tables}/hourly_partials", HOURLY_PARTIALS,
-                     combine_hourly_partials)
+    ``updates`` name the tables besides the event log. Landings may come in any order.
+    """
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        log = event_log(spark, tables, as_of)
+        changes = log.changes(batch)
+        if changes.isEmpty():
+            return
+        for update in updates:
+            update(log, changes, tables)
+        log.commit(changes)
+
+    landings = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_batch)
+                .option("maxFileAge", NO_AGE_LIMIT).parquet(source))
+    (landings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
