@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 LANDED = ("web_events", "shoppers", "catalog_products", "shop_orders", "order_lines",
-          "stock_units", "fulfillment_centers")
+          "stock_units", "fulfillment_centers", "purchase_links")
 
 
 def duck_views(con, root: str) -> None:

@@ -2,6 +2,7 @@
 
 from vitrine import jobs
 from vitrine.plans import behaviour_sql as b
+from vitrine.plans import insights_sql as i
 from vitrine.plans import reports_sql as r
 from vitrine.plans import silver_sql
 from vitrine.plans import star_sql as g
@@ -71,5 +72,10 @@ CASES = {
     "normalize_events": (jobs.normalize_events, r.NORMALIZE_EVENTS_SQL),
     "normalize_users": (jobs.normalize_users, r.NORMALIZE_USERS_SQL),
     "normalize_inventory": (jobs.normalize_inventory, r.NORMALIZE_INVENTORY_SQL),
+    "snapshot_changes": (jobs.snapshot_changes, i.SNAPSHOT_CHANGES_SQL),
+    "monitor_landings": (jobs.monitor_landings, i.MONITOR_LANDINGS_SQL),
+    "bought_together": (jobs.bought_together, i.BOUGHT_TOGETHER_SQL),
+    "price_change_effect": (jobs.price_change_effect, i.PRICE_CHANGE_EFFECT_SQL),
+    "session_revenue": (jobs.session_revenue, i.SESSION_REVENUE_SQL),
     "validate_orders": (jobs.validate_orders, r.VALIDATE_ORDERS_SQL),
 }

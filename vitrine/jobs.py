@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.history import extend_scd2, merge_upsert
 from vitrine.operators.staging import materialize
-from vitrine.plans import (approximate, behaviour, dimensions, facts, graph, increment, legacy,
-                           models, operations, quality, refresh, sales, sessions, silver, star)
+from vitrine.plans import (approximate, baskets, behaviour, dimensions, facts, graph, increment,
+                           legacy, models, monitoring, operations, quality, refresh, sales,
+                           sessions, silver, snapshots, star)
 from vitrine.runtime import use_utc, work_dir
 from vitrine.sources.landed import latest_snapshot, read_landed, snapshot, snapshot_days
 from vitrine.sources.landing import read_landed_day
@@ -337,6 +338,30 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
                             clean_order_items(spark, root))
 
 
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_change_effect(clean_order_items(spark, root), _landed(spark, root, "catalog_products"),
+                                     YEAR_END_DAY - dt.timedelta(days=1))
+
+
+def session_revenue(spark: SparkSession, root: str) -> DataFrame:
+    visits = materialize(session_fact(spark, root).select("session_id", "traffic_source"))
+    return sales.session_revenue(visits, _landed(spark, root, "purchase_links"), clean_order_items(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.bought_together(clean_order_items(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str, target: str | None = None,
+                            until: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Ten new products for every buyer, learned from sales before ``until``; the model is stored in ``target``."""
+    sold = sales.sales_rows(clean_order_items(spark, root)).filter(F.col("order_created_at") < F.lit(until))
+    bought = materialize(sold.select("user_id", "product_id").distinct())
+    folder = target or f"{work_dir(spark, 'models', fresh=True)}/product_recommendations"
+    baskets.train_recommendations(bought, folder)
+    return baskets.recommend(bought, folder)
+
+
 # ---------------------------------------------------------------- operations
 
 def inventory_aging(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +405,21 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_report(_landed(spark, root, "web_events"))
 
 
+def monitor_landings(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.monitor_landings(_landed(spark, root, "web_events"), YEAR_END)
+
+
+def snapshot_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store what each account and catalog snapshot changed, with the new rows, and list the changes."""
+    store = TableStore(spark, target or work_dir(spark, "snapshot_changes", fresh=True))
+    listed = []
+    for entity in ("shoppers", "catalog_products"):
+        store.replace(f"{entity}_changes", snapshots.snapshot_changes(_landed(spark, root, entity)))
+        listed.append(store.read(f"{entity}_changes").select(
+            F.lit(entity).alias("entity"), "snapshot_date", "id", "change", "changed_columns"))
+    return listed[0].unionByName(listed[1])
+
+
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The calendar: every day from the first to the last that a fact refers to."""
     start, end = star.fact_span(clean_events(spark, root), _landed(spark, root, "shop_orders"),

@@ -9,6 +9,8 @@ one line in twenty-five) when it does not.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,3 +235,61 @@ def signup_cohort_retention(items: DataFrame, users: DataFrame) -> DataFrame:
     return (active.join(sizes, "cohort_month")
             .select("cohort_month", "months_since_signup", "cohort_size", "active_buyers",
                     ratio("active_buyers", "cohort_size").alias("retention_rate")))
+
+
+def price_change_effect(items: DataFrame, catalog: DataFrame, last_day: dt.date) -> DataFrame:
+    """Units and revenue of each product before and after its catalog price changed.
+
+    A price holds from its snapshot to the day before the next one, the last until
+    ``last_day``. Sales are summed up by product and snapshot period first, so that a
+    change joins a few sums instead of single sales.
+    """
+    price = catalog.select("id", "ingestion_date", F.col("retail_price").cast("decimal(38,9)").alias("price")).distinct()
+    by_day = Window.orderBy("since")
+    periods = catalog.select(F.col("ingestion_date").alias("since")).distinct().withColumn(
+        "until", F.coalesce(F.lead("since").over(by_day), F.date_add(F.lit(last_day), 1)))
+    of_product = Window.partitionBy("id").orderBy("ingestion_date")
+    changes = (price.withColumns({"old_price": F.lag("price").over(of_product), "before": F.lag("ingestion_date").over(of_product)})
+               .filter("price != old_price").join(F.broadcast(periods), F.col("ingestion_date") == F.col("since"))
+               .select(F.col("id").alias("product_id"), F.col("since").alias("change_date"), "old_price",
+                       F.col("price").alias("new_price"), "before", "until"))
+    sold = sales_rows(items).groupBy("product_id", F.to_date("order_created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("item_sale_price").alias("revenue"))
+    sums = sold.join(F.broadcast(periods), (F.col("day") >= F.col("since")) & (F.col("day") < F.col("until"))).groupBy(
+        F.col("product_id").alias("sold_id"), "since").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    near = (F.col("product_id") == F.col("sold_id")) & F.col("since").between(F.col("before"), F.col("change_date"))
+    after = F.col("since") == F.col("change_date")
+    earlier = F.col("since") < F.col("change_date")
+    keys = ("product_id", "change_date", "old_price", "new_price", "before", "until")
+    found = changes.join(sums, near, "left").groupBy(*keys).agg(
+        *[F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast(kind).alias(f"{c}_{name}")
+          for c, kind in (("units", "bigint"), ("revenue", "decimal(38,9)")) for name, when in (("before", earlier), ("after", after))])
+    counted = found.withColumns({"days_before": F.datediff("change_date", "before").cast("bigint"),
+                                 "days_after": F.datediff("until", "change_date").cast("bigint")})
+    rate = lambda side: F.col(f"units_{side}") / F.col(f"days_{side}")
+    return counted.select(*keys[:4], "days_before", "days_after", "units_before", "units_after", "revenue_before", "revenue_after",
+                          F.when(F.col("units_before") > 0, rate("after") / rate("before")).alias("demand_ratio"))
+
+
+NO_SESSION = "(no session)"
+
+
+def session_revenue(sessions: DataFrame, links: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders, units and revenue by the traffic source of the session that an order came from.
+
+    ``sessions`` has ``session_id`` and ``traffic_source`` and is read twice. Of an
+    order's links the latest landing counts. Orders without a known session are
+    kept under ``(no session)``, so that units and revenue add up to all sales.
+    """
+    latest = F.min(F.struct((-F.unix_date("ingestion_date")).alias("age"), "session_id"))
+    linked = links.filter("session_id is not null").groupBy(F.col("order_id").alias("linked_id")).agg(latest.alias("link")).select(
+        "linked_id", "link.session_id")
+    orders = sales_rows(items).groupBy("order_id").agg(F.count(F.lit(1)).alias("units"), F.sum("item_sale_price").alias("revenue"))
+    sold = (orders.join(linked, F.col("order_id") == F.col("linked_id"), "left").join(sessions, "session_id", "left")
+            .groupBy(F.coalesce("traffic_source", F.lit(NO_SESSION)).alias("traffic_source"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    visits = sessions.groupBy("traffic_source").agg(F.count(F.lit(1)).alias("sessions"))
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return visits.join(sold, "traffic_source", "full").select(
+        "traffic_source", count("sessions"), count("orders"), count("units"), F.coalesce("revenue", zero_money()).cast("decimal(38,9)").alias("revenue")
+    ).withColumn("revenue_per_session", ratio(F.col("revenue"), F.col("sessions")))

@@ -58,6 +58,8 @@ STOCK_UNITS = columns(
 FULFILLMENT_CENTERS = columns(
     "id bigint, name string, latitude double, longitude double")
 
+PURCHASE_LINKS = columns("order_id bigint, event_id bigint, session_id string, ingestion_date date")
+
 LANDED = {
     "web_events": WEB_EVENTS,
     "shoppers": SHOPPERS,
@@ -66,6 +68,7 @@ LANDED = {
     "order_lines": ORDER_LINES,
     "stock_units": STOCK_UNITS,
     "fulfillment_centers": FULFILLMENT_CENTERS,
+    "purchase_links": PURCHASE_LINKS,
 }
 
 
