@@ -34,5 +34,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, such as the header of an export."""
+    fs, jpath = _fs(spark, path)
+    java_io = spark.sparkContext._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 #: ``maxFileAge`` of file streams: a century, so that history with old file dates is never passed over.
 NO_AGE_LIMIT = "36500d"
