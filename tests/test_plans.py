@@ -43,3 +43,11 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     assert "created_at" in schema and "ingestion_date" in schema
     for unused in ("uri", "browser", "session_id", "city"):
         assert unused not in schema
+
+
+@pytest.mark.parametrize("name", ("hourly_traffic", "daily_kpis", "purchase_sequences", "validate_orders"))
+def test_stored_or_single_scans(spark, sf001, name):
+    """Landed tables that are cleaned with a shuffle appear once at most in the final plan."""
+    assert _plan(jobs.silver_events(spark, sf001)).count("web_events.parquet") == 1
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert all(plan.count(f"{table}.parquet") <= 1 for table in ("web_events", "shop_orders"))

@@ -47,6 +47,13 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_events(_landed(spark, root, "web_events"), YEAR_END)
 
 
+def clean_session_events(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events with what sessions need, stored once for jobs that read them several times."""
+    clean = clean_events(spark, root)
+    return materialize(clean.select("session_id", "user_id", "event_type", *sessions.SESSION_ORDER,
+                                    *[c for c in sessions.FIRST_EVENT_ATTRS if c not in sessions.SESSION_ORDER]))
+
+
 def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_order_items(_landed(spark, root, "order_lines"))
 
@@ -159,8 +166,8 @@ def page_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_events(spark, root)
-    return behaviour.hourly_traffic(clean, sessions.fact_sessions(clean))
+    clean = clean_session_events(spark, root)
+    return behaviour.hourly_traffic(clean, sessions.session_rollup(clean))
 
 
 def next_event_probabilities(spark: SparkSession, root: str) -> DataFrame:
@@ -332,8 +339,8 @@ def conversion_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_events(spark, root)
-    return sales.daily_kpis(sessions.fact_sessions(clean), clean,
+    clean = clean_session_events(spark, root)
+    return sales.daily_kpis(sessions.session_rollup(clean), clean,
                             facts.latest_orders(_landed(spark, root, "shop_orders")),
                             clean_order_items(spark, root))
 
@@ -441,9 +448,11 @@ GOLD_NOT_NULL = {
 
 
 def gold_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    clean = clean_events(spark, root)
+    clean = materialize(clean_events(spark, root).select(
+        "created_at", "browser", "event_type", "traffic_source", "uri", "city", "state", "postal_code"))
+    span = star.fact_span(clean, _landed(spark, root, "shop_orders"), clean_order_items(spark, root))
     return {
-        "dim_date": dim_date(spark, root),
+        "dim_date": dimensions.dim_date(spark, *span),
         "dim_time": dimensions.dim_time(spark),
         "dim_browser": dimensions.dim_browser(clean),
         "dim_event_type": dimensions.dim_event_type(clean),

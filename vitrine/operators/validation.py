@@ -17,11 +17,16 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
+def with_flags(df: DataFrame, rules: Mapping[str, Column], passes: str = "passes_all") -> DataFrame:
+    """Add one two-valued flag per named rule, and ``passes`` for whether all hold."""
+    flagged = df.withColumns({name: flag(cond) for name, cond in rules.items()})
+    return flagged.withColumn(passes, reduce(lambda a, b: a & b, [F.col(n) for n in rules]))
+
+
 def validate(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Add one two-valued flag per named rule; return (rows passing all, rows failing any).
 
     The two parts together are exactly the input rows.
     """
-    flagged = df.withColumns({name: flag(cond) for name, cond in rules.items()})
-    passes = reduce(lambda a, b: a & b, [F.col(n) for n in rules])
-    return flagged.filter(passes), flagged.filter(~passes)
+    flagged = with_flags(df, rules, "__passes")
+    return flagged.filter("__passes").drop("__passes"), flagged.filter("not __passes").drop("__passes")

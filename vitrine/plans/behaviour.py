@@ -177,29 +177,30 @@ def purchase_signals(clean: DataFrame) -> DataFrame:
      .withColumn("lift", ratio("rate_with", "rate_without"))
 
 
-def _prefix_events(clean: DataFrame) -> DataFrame:
-    """Numbered session events strictly before the session's first purchase."""
+def _prefix_events(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered session events before the session's first purchase, and the step of that purchase per session."""
     numbered = numbered_session_events(clean, ("event_type",)).select(
         "session_id", "step", "event_type")
-    first_buy = numbered.groupBy("session_id").agg(
-        F.min(F.when(F.col("event_type") == "purchase", F.col("step"))).alias("__buy"))
+    first_buy = materialize(numbered.groupBy("session_id").agg(
+        F.min(F.when(F.col("event_type") == "purchase", F.col("step"))).alias("__buy")))
     return (numbered.join(first_buy, "session_id")
             .filter(F.col("__buy").isNull() | (F.col("step") < F.col("__buy")))
-            .drop("__buy"))
+            .drop("__buy")), first_buy
 
 
 def purchase_sequences(clean: DataFrame, n: int = 3) -> DataFrame:
     """Per n-gram of pre-purchase event types: sessions, conversion and lift."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    prefix = materialize(_prefix_events(clean).select("session_id", "step", "event_type"))
+    before, first_buy = _prefix_events(clean)
+    prefix = materialize(before.select("session_id", "step", "event_type"))
     ahead = with_successors(prefix, "session_id", ["event_type"], range(1, n))
     parts = ["event_type", *[f"next{k}_event_type" for k in range(1, n)]]
     complete = ahead
     for p in parts[1:]:
         complete = complete.filter(F.col(p).isNotNull())
     grams = complete.select("session_id", F.array(*parts).alias("ngram")).distinct()
-    rolled = materialize(session_rollup(clean).select("session_id", "is_converted"))
+    rolled = first_buy.select("session_id", F.col("__buy").isNotNull().alias("is_converted"))
     per = (grams.join(rolled, "session_id")
            .groupBy("ngram").agg(F.count(F.lit(1)).alias("sessions"),
                                  F.count_if("is_converted").alias("converted_sessions")))

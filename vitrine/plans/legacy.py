@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import flag, whole_number
 from vitrine.operators.dedupe import any_per_key
-from vitrine.operators.validation import validate
+from vitrine.operators.validation import with_flags
 from vitrine.plans.silver import as_of_column
 
 # Order statuses and genders the header validation accepts, compared exactly.
@@ -91,12 +91,4 @@ def validate_orders(orders: DataFrame, as_of: dt.datetime | str | None = None,
         "valid_returned": flag(c("returned_at").isNull() | c("delivered_at").isNull()
                                | (c("returned_at") >= c("delivered_at"))),
     }
-    passing, failing = validate(chosen.select("order_id", "created_at", *rules_inputs(chosen)),
-                                rules)
-    both = passing.withColumn("passes_all", F.lit(True)).unionByName(
-        failing.withColumn("passes_all", F.lit(False)))
-    return both.select("order_id", "created_at", *ORDER_FLAGS, "passes_all")
-
-
-def rules_inputs(orders: DataFrame) -> list[str]:
-    return [c for c in orders.columns if c not in ("order_id", "created_at")]
+    return with_flags(chosen, rules).select("order_id", "created_at", *ORDER_FLAGS, "passes_all")
