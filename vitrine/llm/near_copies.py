@@ -147,8 +147,8 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
     is at least ``percent`` times that of their union; ``component_id`` is the
     smallest id that links lead to. A set holds the distinct runs of ``words_``
     words, A-Z as a-z; a shorter text is one run. Documents without a word are
-    linked with nothing. Ids are whole numbers; rows of an equal id are taken
-    as copies of one document where their texts are equal.
+    linked with nothing. Ids are whole numbers, and rows of an equal id must have
+    equal texts (see ``tables.with_own_ids``).
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
 
@@ -186,18 +186,20 @@ def group(docs: DataFrame, words_: int = MIN_WORDS, percent: int = MIN_PERCENT,
              & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
 
     members = store(lists.select("id").distinct())
-    tokens = store(_map(rows.join(sized(members), "id", "left_semi"), words_, "id bigint, items array<bigint>",
-                              lambda ids, items, bounds: pa.RecordBatch.from_arrays(
-                                  [ids, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))],
-                                  names=["id", "items"])).dropDuplicates(["id"]))
-
     signs = store(sets.select("id", "size", "wide").join(sized(members), "id", "left_semi").dropDuplicates(["id"]))
 
+    def whole(ids: pa.Array, items: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        lists_ = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))
+        return pa.RecordBatch.from_arrays([ids, lists_], names=["id", "items"])
+
     def verify(pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs``; whole sets are only fetched for pairs whose long signatures allow a link."""
         side = lambda x: signs.select(*(F.col(c).alias(f"{x}_{c}") for c in signs.columns))
         pairs = store(pairs.join(side("a"), "a_id").join(side("b"), "b_id")
                       .filter(_bits_apart("a_wide", "b_wide") <= _differ_by(percent, "a_size", "b_size")).select("a_id", "b_id"))
+        ids = store(pairs.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
+        tokens = store(_map(rows.join(sized(ids), "id", "left_semi").dropDuplicates(["id"]), words_,
+                            "id bigint, items array<bigint>", whole))
         shared = F.size(F.array_intersect("x", "y"))
         return store(
             pairs.join(tokens.select(F.col("id").alias("a_id"), F.col("items").alias("x")), "a_id")
