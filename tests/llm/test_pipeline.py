@@ -27,3 +27,16 @@ def test_empty_tables(spark, frame):
     docs = frame([(1, "a text without any label", None)], "doc_id long, text string, lang string")
     judged = queries.scored_toxicity(docs, docs, spark.read.parquet(f"{root}/labels.parquet")).first()
     assert not judged.toxic and queries.language.identify(docs, queries.language.train(docs)).first().lang_pred == "und"
+
+
+def test_equal_ids_lose_no_text_of_their_own(spark, frame):
+    schema = "doc_id long, text string, gone int, id string, row int"
+    docs = frame([(0, "Home\nbody a", 1, "a", 1), (1, "Home\nunique one", 1, "a", 1), (1, "Precious\nunique two", 1, "a", 1),
+                  (None, "Home", 1, None, 1), (None, None, None, None, None)], schema)
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert found.columns == docs.columns
+    lines = [line for r in found.collect() for line in (r.text or "").split("\n")]
+    assert lines.count("Home") == 1 and {"body a", "unique one", "Precious", "unique two"} <= set(lines)
+    text = "one two three four five six seven"
+    docs = frame([(1, text, 1, "a", 1), (3, text, 1, "a", 1), (3, "some other text that nobody has copied", 1, "a", 1)], schema)
+    assert sorted(r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [text, "some other text that nobody has copied"]

@@ -177,7 +177,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = M
     Jaccard similarity of ``percent`` or more with its own, whether or not that
     line is repeated itself. A line with fewer words is repeated when an earlier
     line has exactly the same text. Lines without a word part paragraphs and are
-    never repeated. Rows with a null id or text have no lines. Ids are whole numbers.
+    never repeated. Rows with a null id or text have no lines. Ids are whole numbers,
+    and rows of an equal id must have equal texts (see ``tables.with_own_ids``).
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
@@ -258,12 +259,14 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
     # Eight line numbers take as much memory as a row without them.
     weight = gone.agg(F.sum(1 + F.size("gone") / 8)).first()[0] or 0
     gone = F.broadcast(gone) if weight <= BROADCAST_ROWS else gone
-    kept = [F.col(c) for c in docs.columns if c not in (text_col, count_col)]
     place = docs.columns.index(text_col)
-    text = let(F.split(text_col, "\n"), lambda lines: F.array_join(F.transform(
+    kept = [c for c in docs.columns if c not in (text_col, count_col)]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id_col).cast("long").alias("id"),
+                       F.col(text_col).alias("text"))
+    text = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0).cast("long"), (F.size(lines) - 1).cast("long")), "gone"),
         lambda i: F.get(lines, i.cast("int"))), "\n"))
-    cleaned = F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(text).alias(text_col)
-    return (docs.join(gone, F.col(id_col).cast("long") == F.col("gone_id"), "left")
-            .select(*kept[:place], cleaned, *kept[place:],
-                    F.coalesce(F.size("gone"), F.lit(0)).alias(count_col)))
+    cleaned = F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias(text_col)
+    columns = [F.col(f"row.`{c}`") for c in kept]
+    return rows.join(gone, F.col("id") == F.col("gone_id"), "left").select(
+        *columns[:place], cleaned, *columns[place:], F.coalesce(F.size("gone"), F.lit(0)).alias(count_col))

@@ -26,3 +26,22 @@ def sized(df: DataFrame) -> DataFrame:
     spares the other side of the join a shuffle. A larger table is shuffled.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def with_own_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, text, row)``: ids by which a text can be told even where ``docs`` has an id with several texts.
+
+    Such an id stays with one of its texts, and the others, like texts without an
+    id, get the hash of both. Rows with equal id and text share their id. ``row``
+    holds the other columns of ``docs``.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
+    digest = F.xxhash64("text")
+    first = store(rows.groupBy(F.col("id").alias("shared")).agg(F.min(digest).alias("first"), F.max(digest).alias("last"))
+                  .filter("first != last or shared is null").drop("last"))
+    if first.isEmpty():
+        return rows
+    other = F.col("id").isNull() | (F.col("shared").isNotNull() & (digest != F.col("first")))
+    return rows.join(sized(first), F.col("id") == F.col("shared"), "left").select(
+        F.when(other, F.xxhash64("id", "text")).otherwise(F.col("id")).alias("id"), "text", "row")
