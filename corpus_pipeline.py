@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, decontaminate, lines, near_copies, queries
-from vitrine.llm.tables import sized, store
+from vitrine.llm.tables import sized, store, with_own_ids
 from vitrine.runtime import checkpoint_dir
 from vitrine.sources.landed import read_landed
 
@@ -26,32 +26,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out of the texts that repeat an earlier line; drop documents of which no word is left."""
-    cleaned = lines.remove_lines(docs, lines.repeated_lines(docs))
-    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return (cleaned.filter(~F.coalesce(emptied, F.lit(False)))
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    rows = with_own_ids(docs)
+    changed = F.col("n_removed") > 0
+    cleaned = lines.remove_lines(rows, lines.repeated_lines(rows, id_col="id"), id_col="id").filter(
+        ~changed | F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)))
+    updated = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        updated["n_chars"] = F.when(changed, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return cleaned.select(*[updated.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows with own ids in the columns of ``docs``."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of its rows with the same text."""
-    copies = near_copies.group(docs).filter("doc_id != component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    digest = F.sha2("text", 256)
-    again = store(docs.groupBy(F.col("doc_id").alias("again_id"), digest.alias("again_digest")).count()
-                  .filter("count > 1").drop("count"))
-    if again.isEmpty():
-        return kept
-    same = F.col("doc_id").eqNullSafe(F.col("again_id")) & digest.eqNullSafe(F.col("again_digest"))
-    again = sized(again)
-    return kept.join(again, same, "left_anti").unionByName(
-        kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rows = with_own_ids(docs)
+    copies = near_copies.group(rows, id_col="id").filter("id != component_id").select("id")
+    kept = rows.join(copies, "id", "left_anti")
+    again = store(rows.groupBy("id").count().filter("count > 1").select("id"))
+    if not again.isEmpty():
+        again = sized(again)
+        kept = kept.join(again, "id", "left_anti").unionByName(kept.join(again, "id", "left_semi").dropDuplicates(["id"]))
+    return _restored(kept, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold most of a benchmark item."""
-    found = decontaminate.find_passages(docs, read_landed(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_own_ids(docs)
+    found = decontaminate.find_passages(rows, read_landed(spark, root, "benchmark"), id_col="id")
+    return _restored(rows.join(found.select("id").distinct(), "id", "left_anti"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
