@@ -45,13 +45,16 @@ class Vocabularies:
         self.lengths = [np.array([len(t) for t in tokens], np.int64) for tokens in (self._a.tokens, self._b_tokens)]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both vocabularies; none for an empty text or one that either doesn't give back with a space before it."""
+        """Ids of both vocabularies; none for an empty text or one that B doesn't give back with a space before it.
+
+        A has a token for every byte, so it gives back any text.
+        """
         nothing = np.zeros(0, np.uint16)
         for text, b in zip(texts, self._b.encode(texts, num_threads=1)):
-            a, whole = self._a.encode(" " + text), b" " + text.encode()
-            same = (text and b"".join(map(self._a.tokens.__getitem__, a.tolist())) == whole
-                    and b"".join(map(self._b_tokens.__getitem__, b)) == whole)
-            yield (a.astype(np.uint16), np.array(b, np.uint16)) if same else (nothing, nothing)
+            if text and b"".join(map(self._b_tokens.__getitem__, b)) == b" " + text.encode():
+                yield self._a.encode(" " + text).astype(np.uint16), np.array(b, np.uint16)
+            else:
+                yield nothing, nothing
 
 
 class Aligned(NamedTuple):
@@ -74,20 +77,30 @@ def align(columns: list[list[bytes]], lengths: list[np.ndarray]) -> Aligned:
     """Align documents given by their packed ids.
 
     Laid end to end, both encodings of a document end at the same byte, so one
-    pass over all ends finds the groups and, between each two ends, a link.
+    pass over all bytes finds the groups and, between each two ends, a link.
     """
     ids = [np.frombuffer(b"".join(c), np.uint16) for c in columns]
     bounds = [np.cumsum([0, *(len(x) // 2 for x in c)]) for c in columns]
     ends = [np.cumsum(size[i]) for size, i in zip(lengths, ids)]
     if not len(ids[0]):
         return Aligned(ids, bounds, [np.zeros(0, bool)] * 2, ids, bounds[0])
-    closes = [other[np.searchsorted(other, own)] == own for own, other in (ends, ends[::-1])]
-    cuts = np.union1d(*ends)
-    links = [i[np.searchsorted(e, cuts)] for i, e in zip(ids, ends)]
+    marks = np.zeros((2, ends[0][-1] + 1), bool)
+    for mark, end in zip(marks, ends):
+        mark[end] = True
+    closes = [marks[1][ends[0]], marks[0][ends[1]]]
+    cuts = np.flatnonzero(marks[0] | marks[1])
+    links = [i[np.cumsum(mark[cuts]) - mark[cuts]] for i, mark in zip(ids, marks)]
     last = np.concatenate([[0], ends[0]])[bounds[0]]
     return Aligned(ids, bounds, closes, links, np.searchsorted(cuts, last, side="right"))
 
 
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, sorted, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[first], np.diff(first, append=len(values))
+
+
 def _pairs(links: list[np.ndarray]) -> np.ndarray:
     return links[0].astype(np.int64) << 16 | links[1]
 
@@ -157,8 +170,7 @@ def _counted(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
             for _, columns in _parts(batch):
                 found = align(columns, lengths)
                 owner = np.repeat(np.arange(len(found.link_bounds) - 1), np.diff(found.link_bounds))
-                once = np.unique(owner << 32 | _pairs(found.links)) & 0xFFFFFFFF
-                seen, times = np.unique(once, return_counts=True)
+                seen, times = _repeats(_repeats(owner << 32 | _pairs(found.links))[0] & 0xFFFFFFFF)
                 pairs.append(seen)
                 docs.append(times)
                 waiting += len(seen)

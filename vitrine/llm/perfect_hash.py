@@ -34,7 +34,8 @@ class PerfectHash:
 
     @staticmethod
     def _place(keys: np.ndarray, words: int, level: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2 ** 64)) % np.uint64(words * 64)).astype(np.int64)
+        mixed = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2 ** 64)) >> np.uint64(32)
+        return (mixed * np.uint64(words * 64) >> np.uint64(32)).astype(np.int64)
 
     def _number(self, keys: np.ndarray) -> np.ndarray:
         numbers, left, keys = np.zeros(len(keys), np.int64), np.arange(len(keys)), keys.astype(np.uint64)
