@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm import brute
@@ -30,6 +31,22 @@ def test_near_copies_match_all_pairs(frame, size, percent):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_an_index_key_and_others_hardly_ever(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(1500):
+        common = int(rng.integers(1, 120))
+        other = common * (100 - percent) // percent
+        items = rng.integers(0, 1 << 64, common + other, dtype=np.uint64)
+        cut = common + int(rng.integers(0, other + 1))
+        pair = [np.unique(items[:cut]), np.unique(np.concatenate([items[:common], items[cut:]]))]
+        keys, owner = near_copies._blocks(np.concatenate(pair), np.cumsum([0, *map(len, pair)]), percent)
+        assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
+    sets = np.sort(rng.integers(0, 1 << 64, (1000, 300), dtype=np.uint64))
+    keys = near_copies._blocks(sets.ravel(), np.arange(1001) * 300, percent)[0]
+    assert len(keys) - len(np.unique(keys)) < 1000
+
+
 def test_long_chains_become_one_component(frame):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (7, 7), (3, 4)]
     found = {r.id: r.component for r in connected_components(frame(links, "a long, b long")).collect()}

@@ -3,7 +3,8 @@
 Every document's set of n-grams is ordered by hash and cut into position
 blocks, one more than the items by which two linked sets of its size can
 differ. So two linked sets agree on at least one whole block, and an index of
-whole blocks skips everything else. In each index list the document with the
+whole blocks skips everything else. An empty block says nothing about a set and is
+indexed with what follows it. In each index list the document with the
 smallest id is compared with all others. Documents that proved highly similar
 to it share its answers: only pairs that this leaves in different groups are
 compared, after signatures of their differences have ruled out most of them.
@@ -26,6 +27,7 @@ MIN_WORDS = 5
 MIN_PERCENT = 80
 
 _CLASS_RATIO = 1.5
+_LOOK_ON = 2  # how many blocks after an empty one are looked at
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +91,41 @@ def _classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return lows[:-1], partners, (lows[1:] - 1 + partners) * (100 - percent) // (100 + percent) + 1
 
 
+def _spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of ranges given by start and length, and the range of each."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner] + starts[owner], owner
+
+
+def _after_empty(mixed: np.ndarray, counts: np.ndarray, content: np.ndarray, base: np.ndarray,
+                 holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What to index for empty blocks: the block, how many blocks on to look, and the sum of items there.
+
+    With fewer differences than blocks in a circle, there is a block from which on
+    the first k blocks hold fewer than k differences, for every k. If that block is
+    empty in both sets, the next one differs by one item at most: both sets without
+    up to one item of it have what they share there in common. If they share nothing
+    there either, the block after that differs by two items at most, and so on.
+    """
+    ends = np.cumsum(counts)
+    bare = np.flatnonzero(counts == 0)
+    cells, steps, sums = [], [], []
+    for step in range(1, _LOOK_ON + 1):
+        start = base[holder[bare]]
+        block = start + (bare - start + step) % np.diff(base)[holder[bare]]
+        which, last, rest = np.arange(len(bare)), (ends - counts)[block] - 1, content[block]
+        for removed in range(step + 1):
+            if removed:
+                at, more = _spread(last + 1, ends[block[which]] - last - 1)
+                which, last, rest = which[more], at, rest[more] - mixed[at]
+            told = (counts[block[which]] > removed) | (step == _LOOK_ON)
+            cells.append(bare[which[told]])
+            steps.append(np.full(len(cells[-1]), step))
+            sums.append(rest[told])
+        bare = bare[counts[block] <= step]
+    return np.concatenate(cells), np.concatenate(steps), np.concatenate(sums)
+
+
 def _blocks(items: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of all sets, and the set of each key.
 
@@ -106,18 +143,22 @@ def _blocks(items: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.nda
             continue
         number = blocks[group[use]]
         base = np.concatenate([[0], np.cumsum(number)])
-        member = np.repeat(np.arange(len(use)), sizes[use])
-        at = np.arange(len(member)) - np.repeat(np.cumsum(sizes[use]) - sizes[use], sizes[use]) + bounds[use][member]
+        at, member = _spread(bounds[use], sizes[use])
         own_items = items[at]
+        mixed = mix(own_items)
         cell = base[member] + ((own_items >> np.uint64(32)) * number[member].astype(np.uint64)
                                >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+        counts = np.bincount(cell, minlength=base[-1])
+        filled = np.flatnonzero(counts)
         content = np.zeros(base[-1], dtype=np.uint64)
-        content[cell[starts]] = np.add.reduceat(mix(own_items), starts)
+        content[filled] = np.add.reduceat(mixed, (np.cumsum(counts) - counts)[filled])
         holder = np.repeat(np.arange(len(use)), number)
-        place = np.arange(base[-1]) - base[holder] + (group[use][holder] << 32)
-        keys.append(mix(mix(content) ^ mix(place.astype(np.uint64))))
-        owner.append(use[holder])
+        empty, steps, sums = _after_empty(mixed, counts, content, base, holder)
+        cells = np.concatenate([filled, empty])
+        place = cells - base[holder[cells]] + (group[use][holder[cells]] << 32)
+        place[len(filled):] += steps << 48
+        keys.append(mix(mix(np.concatenate([content[filled], sums])) ^ mix(place.astype(np.uint64))))
+        owner.append(use[holder[cells]])
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(owner)
