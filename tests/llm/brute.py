@@ -109,3 +109,23 @@ def url_scores(examples, urls, order, backoff, characters):
         return found
 
     return [sum(math.log(chance(True, e) / chance(False, e)) for e in grams(u)) / max(len(u), 1) for u in urls]
+
+
+def tiling(text, item, min_match):
+    """Mark the longest run of words that both have unmarked, the first of equal ones, until none is long enough."""
+    a, b = words(text, lower=True), words(item, lower=True)
+    free_a, free_b = [True] * len(a), [True] * len(b)
+    out = []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and free_a[i + n] and free_b[j + n] and a[i + n] == b[j + n]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = -best[0], *best[1:]
+        if n < min_match:
+            return out
+        out.append((i, j, n))
+        free_a[i:i + n] = free_b[j:j + n] = [False] * n

@@ -79,6 +79,26 @@ def test_exact_repeats_go_however_short_they_are(frame):
     assert found == {0: page, 1: "", 2: "x\nhome\n Home\n\n \n ", 3: "", 4: "All rights reserved"}
 
 
+@pytest.mark.parametrize("min_match,coverage", [(2, 0.6), (5, 0.3)])
+def test_tiles_match_greedy_tiling_by_hand(frame, min_match, coverage):
+    rng = random.Random(min_match)
+    text = lambda most, pool: " ".join(rng.choices(pool, k=rng.randint(0, most)))
+    pools = ["a", "aB", "abcdefgh"]
+    items = [(i, text(14, pools[i % 3])) for i in range(12)] + [(12, None), (13, "a b c d e f g h")]
+    texts = [(i, text(40, pools[i % 3])) for i in range(30)] + [(30, None), (31, "d e f g h x A b c d e")]
+    texts += [(100 + i, f"x {t[len(t) // 2:]} y {t}") for i, t in items if t]
+    found = decontaminate.find_passages(frame(texts, "doc_id bigint, text string"), frame(items, "item_id bigint, text string"),
+                                        min_match, coverage).collect()
+    expected = {}
+    for d, t in texts:
+        for i, item in items:
+            tiles = brute.tiling(t or "", item or "", min_match)
+            if tiles and sum(n for *_, n in tiles) >= coverage * len(brute.words(item)):
+                expected[d, i] = tiles
+    assert {(r.doc_id, r.item_id): [tuple(t) for t in r.tiles] for r in found} == expected
+    assert len(found) == len(expected) > 20
+
+
 def test_reordered_benchmark_passages_are_found(frame):
     rng = random.Random(6)
     item = [f"q{i}" for i in range(40)]
