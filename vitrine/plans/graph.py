@@ -68,6 +68,8 @@ def page_rank(clean: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
             rank = new
     else:
         raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} iterations")
+    for frame in (nodes, probs, dangling):
+        frame.unpersist()
     degree_out = out_w.select(F.col("src").alias("uri"), F.col("out_weight").alias("out_transitions"))
     degree_in = edges.groupBy(F.col("dst").alias("uri")).agg(
         F.sum("weight").alias("in_transitions"))
