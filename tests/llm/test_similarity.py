@@ -118,6 +118,14 @@ def test_reordered_benchmark_passages_are_found(frame):
     assert sorted(tuple(t) for t in found[2, 1].tiles) == [(0, 20, 20), (70, 0, 20)]
 
 
+def test_texts_that_repeat_one_word_have_few_matches(frame):
+    texts = [(1, "a " * 40_000), (2, "a b " * 3_000), (3, "b " * 900)]
+    items = [(1, "a " * 2_000), (2, "a b " * 500)]
+    found = decontaminate.find_passages(frame(texts, "doc_id bigint, text string"), frame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id): [tuple(t) for t in r.tiles] for r in found.collect()} == {
+        (1, 1): [(0, 0, 2_000)], (2, 2): [(0, 0, 1_000)]}
+
+
 def test_empty_tables(frame):
     empty = frame([], TEXT)
     assert near_copies.group(empty).count() == 0

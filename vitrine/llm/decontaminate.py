@@ -1,7 +1,9 @@
 """Finding benchmark passages in documents by greedy string tiling.
 
 Runs of ``min_match`` words that a document shares with a benchmark item are
-its seeds. Seeds that continue each other form longer matches; the longest
+its seeds. Seeds that continue each other form longer matches. Only the first and
+the last seed of a match are looked up, those with different words before or after
+them in the two texts, so texts that repeat a word or phrase have few. The longest
 match is marked in both texts, what it covers is taken away from the others,
 and so on until no match of ``min_match`` words is left. The marked share of
 the item tells how much of it the document holds, in whatever order.
@@ -19,73 +21,113 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.scan import grams, owners, pieces, words
+from vitrine.llm.scan import Words, grams, mix, owners, pieces, words
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.6
 PART_BYTES = 32 << 20
 
 _FILTER_BITS = 20
+_DOC_EDGE, _ITEM_EDGE = 0, 1  # stand for the words beyond a text, which are never alike
 
 
-class Seeds(NamedTuple):
-    """Runs of the items' words by hash, each with its item and place there."""
+class Edges(NamedTuple):
+    """Word runs of the items by hash and neighbouring word, each with its item and place there.
+
+    ``groups`` are the hashes of a run with its neighbour, and ``begins`` and ``ends`` tell where those runs lie.
+    """
 
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    groups: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+    def unlike(self, hashes: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a given run and an equal one of the items that has another neighbour, as their numbers."""
+        low = np.searchsorted(self.hashes, hashes, side="left")
+        high = np.searchsorted(self.hashes, hashes, side="right")
+        wanted = _with_neighbour(hashes, beside)
+        group = np.minimum(np.searchsorted(self.groups, wanted), len(self.groups) - 1)
+        same = self.groups[group] == wanted
+        begin, end = np.where(same, self.begins[group], low), np.where(same, self.ends[group], low)
+        n = high - low - (end - begin)
+        which = np.repeat(np.arange(len(n)), n)
+        entry = np.arange(len(which)) + (low - np.cumsum(n) + n)[which]
+        return which, entry + np.where(entry >= begin[which], (end - begin)[which], 0)
+
+
+class Seeds(NamedTuple):
+    """Where matches with the items can begin and end."""
+
+    first: Edges
+    last: Edges
     ids: pa.Array
     sizes: np.ndarray
     present: np.ndarray
 
 
+def _with_neighbour(hashes: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    return mix(hashes ^ mix(beside))
+
+
+def _edges(hashes: np.ndarray, beside: np.ndarray, item: np.ndarray, place: np.ndarray) -> Edges:
+    order = np.lexsort((beside, hashes))
+    hashes, beside = hashes[order], beside[order]
+    begins = np.append(0, np.flatnonzero((np.diff(hashes) != 0) | (np.diff(beside) != 0)) + 1)[:len(hashes)]
+    ends = np.append(begins[1:], len(hashes))[:len(begins)]
+    groups = _with_neighbour(hashes[begins], beside[begins])
+    by = np.argsort(groups)
+    return Edges(hashes, item[order], place[order], groups[by], begins[by], ends[by])
+
+
+def _neighbours(w: Words, at: np.ndarray, size: int, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words before and after the runs at ``at``, ``edge`` where their text begins or ends."""
+    text = owners(w.bounds, at)
+    padded = np.concatenate([[edge], w.hashes, [edge]]).astype(np.uint64)
+    return (np.where(at == w.bounds[text], np.uint64(edge), padded[at]),
+            np.where(at + size == w.bounds[text + 1], np.uint64(edge), padded[at + size + 1]))
+
+
 def _seeds(items: pa.Table, min_match: int) -> Seeds:
     found, sizes = [], []
     for piece in pieces(items.column("text")):
         w = words(piece.data, piece.bounds, lower=True)
         hashes, at = grams(w.hashes, w.bounds, min_match)
         item = owners(w.bounds, at)
-        found.append((hashes, item + piece.first, at - w.bounds[item]))
+        found.append((hashes, *_neighbours(w, at, min_match, _ITEM_EDGE), item + piece.first, at - w.bounds[item]))
         sizes.append(np.diff(w.bounds))
-    hashes, item, place = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(hashes, kind="stable")
+    hashes, before, after, item, place = (np.concatenate(x) for x in zip(*found))
     present = np.zeros(1 << _FILTER_BITS, dtype=bool)
     present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-    return Seeds(hashes[order], item[order], place[order], items.column("id").combine_chunks(),
-                 np.concatenate(sizes), present)
+    return Seeds(_edges(hashes, before, item, place), _edges(hashes, after, item, place),
+                 items.column("id").combine_chunks(), np.concatenate(sizes), present)
 
 
-def tiles(at: np.ndarray, place: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling from the seeds of one document and one item.
+def tiles(at: np.ndarray, place: np.ndarray, sizes: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling from the matches of one document and one item, each as long as it can be.
 
     A tile is (first word in the document, first word in the item, words); the
     longest comes first, among equal ones the earliest in the document.
     """
-    order = np.lexsort((at, at - place))
-    at, place = at[order], place[order]
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(place) != 1)) + 1
-    starts, ends = np.append(0, breaks), np.append(breaks, len(at))
-    queue = [(-(e - s + min_match - 1), int(at[s]), int(place[s])) for s, e in zip(starts.tolist(), ends.tolist())]
+    queue = list(zip((-sizes).tolist(), at.tolist(), place.tolist()))
     heapq.heapify(queue)
-    in_doc: set[int] = set()
-    in_item: set[int] = set()
+    origin = int(at.min())
+    in_doc = np.zeros(int((at + sizes).max()) - origin, dtype=bool)
+    in_item = np.zeros(int((place + sizes).max()), dtype=bool)
     out = []
     while queue:
         size, i, j = heapq.heappop(queue)
-        free = [i + k not in in_doc and j + k not in in_item for k in range(-size)]
-        if all(free):
+        taken = in_doc[i - origin:i - origin - size] | in_item[j:j - size]
+        if not taken.any():
             out.append((i, j, -size))
-            in_doc.update(range(i, i - size))
-            in_item.update(range(j, j - size))
+            in_doc[i - origin:i - origin - size] = in_item[j:j - size] = True
             continue
-        k = 0
-        while k < len(free):
-            end = k
-            while end < len(free) and free[end]:
-                end += 1
-            if end - k >= min_match:
-                heapq.heappush(queue, (k - end, i + k, j + k))
-            k = end + 1
+        ends = np.append(np.flatnonzero(taken), -size)
+        starts = np.append(0, ends[:-1] + 1)
+        for k in np.flatnonzero(ends - starts >= min_match).tolist():
+            heapq.heappush(queue, (int(starts[k] - ends[k]), i + int(starts[k]), j + int(starts[k])))
     return out
 
 
@@ -146,22 +188,27 @@ def _matches(data: np.ndarray, bounds: np.ndarray, seeds: Seeds, min_match: int,
     hashes, at = grams(w.hashes, w.bounds, min_match)
     maybe = np.flatnonzero(seeds.present[hashes >> np.uint64(64 - _FILTER_BITS)])
     hashes, at = hashes[maybe], at[maybe]
-    low = np.searchsorted(seeds.hashes, hashes, side="left")
-    n = np.searchsorted(seeds.hashes, hashes, side="right") - low
-    doc = np.repeat(owners(w.bounds, at), n)
-    place = np.repeat(at, n) - w.bounds[doc]
-    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-    item = seeds.item[entry]
-    order = np.lexsort((item, doc))
-    doc, item, place, entry = doc[order], item[order], place[order], entry[order]
+    if not len(at) or not len(seeds.first.hashes):
+        return
+
+    def ordered(edges: Edges, beside: np.ndarray) -> tuple[np.ndarray, ...]:
+        which, entry = edges.unlike(hashes, beside)
+        doc = owners(w.bounds, at[which])
+        item, inside, place = edges.item[entry], edges.place[entry], at[which] - w.bounds[doc]
+        order = np.lexsort((place, place - inside, item, doc))
+        return doc[order], item[order], place[order], inside[order]
+
+    # Along two texts laid side by side, first and last seeds take turns.
+    before, after = _neighbours(w, at, min_match, _DOC_EDGE)
+    doc, item, place, inside = ordered(seeds.first, before)
+    size = ordered(seeds.last, after)[2] - place + min_match
     edges = np.flatnonzero((np.diff(doc) != 0) | (np.diff(item) != 0)) + 1
     for start, end in zip(np.append(0, edges).tolist(), np.append(edges, len(doc)).tolist()):
         if start == end:
             continue
-        inside = seeds.place[entry[start:end]]
-        reach = np.minimum(len(np.unique(inside)) * min_match, seeds.sizes[item[start]])
-        if reach < min_coverage * seeds.sizes[item[start]]:
+        least = min_coverage * seeds.sizes[item[start]]
+        if size[start:end].sum() < least:
             continue
-        tiling = tiles(place[start:end], inside, min_match)
-        if sum(t[2] for t in tiling) >= min_coverage * seeds.sizes[item[start]]:
+        tiling = tiles(place[start:end], inside[start:end], size[start:end], min_match)
+        if sum(t[2] for t in tiling) >= least:
             yield int(doc[start]), int(item[start]), tiling
