@@ -1,6 +1,7 @@
 """Quality, personal data, language and toxicity of documents."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,39 @@ def test_disguised_addresses_are_added(frame):
     assert [(s.kind, s.start, s.end, s.fixed) for s in spans[200]] == [("email", 8, 24, False)]
 
 
+def test_secrets_are_told_from_other_words_with_digits(frame):
+    # Made-up keys, passwords and card numbers for the test; the last digit of a card number is a check digit.
+    rng = random.Random(9)
+    some = lambda letters, n: "".join(rng.choices(letters, k=n))
+    texts, expected = [], {}
+    for i in range(1200):
+        kind = i % 6
+        lead, value = [('set token = "', some("0123456789abcdef", 38) + "a1"), ("with password=", some("0123456789abcdef", 16) + "f0"),
+                       ("use ", "AKIA" + some("ABCDEFGHIJKLMNOP234567", 14) + "A7"),
+                       ("read ", f"chapter-{i}-of-the-handbook"), ("paid by ", some("0123456789", 15)), ("no. ", some("0123456789", 15))][kind]
+        if kind > 3:
+            value = ("4" if kind == 4 else "") + value[kind == 4:]
+            total = sum(sum(divmod(int(c) * (2 - n % 2), 10)) for n, c in enumerate(value))
+            value += str((-total + (0 if kind == 4 else 3)) % 10)
+        texts.append((i, f"{lead}{value} today"))
+        expected[i] = {(["secret"] * 3 + [None, "card", None])[kind]: (len(lead), len(lead) + len(value))}
+    for r in pii.find(frame(texts, "doc_id long, text string")).collect():
+        assert {s.kind: (s.start, s.end) for s in r.spans} == {k: v for k, v in expected[r.doc_id].items() if k}, texts[r.doc_id]
+
+
+def test_vote_estimates_match_plain_expectation_maximisation():
+    rng = random.Random(10)
+    rates = ((0.1, 0.35, 0.1), (1.0, 0.9, 0.6))
+    counts, real = Counter(), Counter()
+    for _ in range(20_000):
+        truth = rng.random() < 0.6
+        pattern = sum((rng.random() < rate) << k for k, rate in enumerate(rates[truth]))
+        counts[pattern] += 1
+        real[pattern] += truth
+    found = pii.estimate_votes(counts)
+    assert sum(abs(found[p] - real[p] / n) * n for p, n in counts.items()) < 0.05 * 20_000
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rows = queries.document_languages(spark, root).join(

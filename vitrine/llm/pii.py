@@ -2,10 +2,11 @@
 
 Fixed patterns find e-mail addresses, IPv4 addresses, payment cards and
 international phone numbers; those spans always count. Looser patterns find
-candidates such as ``name (at) host.org`` or a phone number without a country
-code. Labelers vote on every span: a valid form, a list of known words, and
-the words before it. Expectation-maximisation estimates from the votes alone
-how reliable each labeler is, and a naive Bayes classifier learns from the
+candidates such as ``name (at) host.org``, a phone number without a country
+code, a card number with a wrong check digit, or a password or access key, for
+which there is no fixed pattern. Labelers vote on every span: a valid form, a list of
+known words and beginnings, and the words before it. Expectation-maximisation estimates
+from the votes how reliable each labeler is, and a naive Bayes classifier learns from the
 resulting probabilities which candidates are personal data. Everything runs in
 Spark's own functions; only counts of vote patterns and of feature values,
 whose number is fixed, reach the driver.
@@ -23,6 +24,8 @@ from vitrine.llm.columns import let, sums_before
 from vitrine.operators.staging import materialize
 
 KINDS = ("email", "ip", "card", "phone")
+#: Passwords, tokens and access keys; they have loose patterns only.
+SECRET = "secret"
 
 #: Each pattern finds the same spans as its plain form: ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+``,
 #: ``[0-9]+(\.[0-9]+){3}``, ``[0-9]([\x20-]?[0-9])+`` and ``\+[0-9][\x20().0-9-]+[0-9]``. Beginnings are tied
@@ -38,12 +41,14 @@ LOOSE_PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}"
              r"(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\x20?\[?\.\]\x20?[0-9]{1,3}){3}(?![0-9])",
-    "card": r"(?<![0-9.])[0-9]{4}([./])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9.])[0-9]{4}([\x20./-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
     "phone": r"(?<![0-9+().-])(?<![0-9]\x20)\(?0[0-9]{2,4}\)?[\x20./-][0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![0-9])",
+    SECRET: r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])",
 }
 #: Text that a span of the kind must hold; most documents are passed over by it.
 MARKS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]", "phone": r"\+[0-9]"}
-LOOSE_MARKS = {"email": r"[(\[]at[)\]]", "ip": r"[0-9]\x20?\[?\.\]", "card": r"[0-9]{4}[./][0-9]{4}", "phone": r"0[0-9]{2}"}
+LOOSE_MARKS = {"email": r"[(\[]at[)\]]", "ip": r"[0-9]\x20?\[?\.\]", "card": r"[0-9]{4}[\x20./-]?[0-9]{4}", "phone": r"0[0-9]{2}",
+               SECRET: r"[A-Za-z_-][0-9]|[0-9][A-Za-z_-]"}
 
 #: Words and endings that speak for a kind.
 KNOWN = {
@@ -51,12 +56,14 @@ KNOWN = {
     "ip": r"^(?!0|127\.|255\.)",
     "card": r"^(3[47]|4|5[1-5]|2[2-7]|6)",
     "phone": r"^\+?\(?(0|1|3[0-9]|4[0-9]|5[0-9]|7|8[0-9]|9[0-9])",
+    SECRET: r"^(AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk[_-]|xox[abp]-)|^([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})$",
 }
 CONTEXT = {
     "email": r"(?i)\b(e-?mail|mail|contact|write|address|correo|adresse)\b",
     "ip": r"(?i)\b(ip|host|server|address|adresse|login|from)\b",
     "card": r"(?i)\b(card|visa|master|credit|pay|karte|carte|tarjeta|account)\b",
     "phone": r"(?i)\b(phone|tel|call|fax|mobile|cell|telefon|t[eé]l[eé]phone|tel[eé]fono)\b",
+    SECRET: r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|key|bearer|passwort|contraseña)[\x20:=\"']{1,6}$",
 }
 CONTEXT_CHARS = 40
 ACCEPT = 0.5
@@ -67,6 +74,10 @@ SPANS = ("array<struct<kind:string,start:bigint,end:bigint,fixed:boolean,valid:b
 _VOTES = 3
 _SHAPES = 32
 _ROUNDS = 50
+#: How often each labeler is expected to vote for false and for real spans, which hardly ever break the
+#: rules of their form, and the weight of that expectation as a share of the spans.
+_EXPECTED = ((0.2, 0.2, 0.2), (0.99, 0.8, 0.8))
+_TRUST = 0.1
 
 
 class Model(NamedTuple):
@@ -90,7 +101,7 @@ def luhn(digits: Column) -> Column:
 
 
 def _valid(kind: str, value: Column) -> Column:
-    """The rule that a match of a fixed pattern has to pass: the range of its numbers and digits."""
+    """The rule that a match of a fixed pattern has to pass, and a labeler of the others: numbers, digits, mixture."""
     size = F.length(_digits(value))
     if kind == "ip":
         part = lambda x: F.regexp_replace(x, "^0+(?=[0-9])", "")
@@ -98,6 +109,8 @@ def _valid(kind: str, value: Column) -> Column:
                         & (F.substring(part(x), 1, 3).try_cast("int") <= 255))
     if kind == "card":
         return size.between(16, 19) & luhn(_digits(value))
+    if kind == SECRET:
+        return value.rlike("^([0-9a-f]+|[0-9A-Z]+)$|([0-9]+[A-Za-z]+){3}")
     return size.between(8, 15) if kind == "phone" else F.lit(True)
 
 
@@ -127,7 +140,7 @@ def _span(kind: str, value: Column, gap: Column, before: Column, fixed: bool) ->
 
 
 def candidates(text: Column) -> Column:
-    """All spans of the fixed patterns, and loose ones that overlap none of the same kind."""
+    """All spans of the fixed patterns, and loose ones that overlap none of the same kind; secrets come last."""
     text = F.coalesce(text, F.lit(""))
 
     def with_loose(kind: str) -> Column:
@@ -136,20 +149,24 @@ def candidates(text: Column) -> Column:
         return let(fixed, lambda known: F.concat(known, F.filter(loose, lambda s: ~F.exists(
             known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))))
 
-    return F.concat(*(with_loose(kind) for kind in KINDS))
+    return F.concat(*(with_loose(kind) for kind in KINDS),
+                    _matches(text, SECRET, LOOSE_PATTERNS[SECRET], LOOSE_MARKS[SECRET], False))
 
 
 def estimate_votes(counts: dict[int, int]) -> dict[int, float]:
     """Probability that a span is personal data for each vote pattern, by expectation-maximisation.
 
     Two classes, in which the labelers err independently. Starts from the share
-    of labelers in favour.
+    of labelers in favour. A prior holds that they are mostly right, without which
+    two sorts of real spans could pass for the two classes.
     """
+    prior = 1 + _TRUST * sum(counts.values())
     vote = lambda pattern, k: pattern >> k & 1
     real = {p: (0.5 + sum(vote(p, k) for k in range(_VOTES))) / (_VOTES + 1) for p in counts}
     for _ in range(_ROUNDS):
         weight = [1.0 + sum(n * (q if c else 1 - q) for n, q in zip(counts.values(), real.values())) for c in (0, 1)]
-        says = [[(0.5 + sum(n * vote(p, k) * (real[p] if c else 1 - real[p]) for p, n in counts.items())) / weight[c]
+        says = [[(prior * _EXPECTED[c][k]
+                  + sum(n * vote(p, k) * (real[p] if c else 1 - real[p]) for p, n in counts.items())) / (prior + weight[c])
                  for k in range(_VOTES)] for c in (0, 1)]
         for p in counts:
             log = [math.log(weight[c]) + sum(math.log(says[c][k] if vote(p, k) else 1 - says[c][k])
@@ -163,7 +180,7 @@ def train(found: DataFrame) -> Model:
     counts = (found.select(F.explode("spans").alias("s")).select("s.kind", "s.votes", "s.shape")
               .groupBy("kind", "votes", "shape").count().collect())
     weights = {}
-    for kind in KINDS:
+    for kind in (*KINDS, SECRET):
         rows = [r for r in counts if r.kind == kind]
         by_votes: dict[int, int] = {}
         for r in rows:
@@ -185,8 +202,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", accept
     """``(<id_col>, spans)`` for every document, from its whole text.
 
     A span is ``(kind, start, end, fixed)`` in characters, the end exclusive,
-    ordered by kind as in ``KINDS`` and then by start. ``fixed`` tells spans of
-    the fixed patterns from those that the classifier added. A null or empty
+    ordered by kind as in ``KINDS``, secrets last, and then by start. ``fixed`` tells spans
+    of the fixed patterns from those that the classifier added. A null or empty
     text has none.
     """
     found = materialize(docs.select(F.col(id_col).alias("id"), candidates(F.col(text_col)).alias("spans")))
@@ -194,7 +211,7 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", accept
 
     def log_odds(s: Column) -> Column:
         own = F.lit(None).cast("array<double>")
-        for kind in KINDS:
+        for kind in model.weights:
             own = F.when(s["kind"] == kind, F.array(*map(F.lit, model.weights[kind]))).otherwise(own)
         return let(own, lambda w: F.get(w, F.lit(0)) + F.get(w, 1 + s["votes"])
                    + F.get(w, 1 + (1 << _VOTES) + s["shape"]))
@@ -207,4 +224,4 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", accept
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["fixed"].alias("fixed"))))
 
     return found.select(F.col("id").alias(id_col), kept.alias("kept")).select(
-        id_col, F.concat(*map(ordered, KINDS)).alias("spans"))
+        id_col, F.concat(*map(ordered, (*KINDS, SECRET))).alias("spans"))

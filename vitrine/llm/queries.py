@@ -74,7 +74,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Spans of personal data in every document: counts by kind, a digest of the fixed ones, and all spans."""
+    """Spans of personal data in every document: counts by kind, a digest of the fixed ones, all spans, and secrets."""
     found = pii.find(read_landed(spark, root, "documents"))
     fixed = F.filter("spans", lambda s: s["fixed"])
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -82,7 +82,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.withColumn("fixed", fixed).select(
         "doc_id", *map(count, pii.KINDS), F.sha2(text("fixed"), 256).alias("base_sha256"),
-        text("spans").alias("spans"))
+        text(F.filter("spans", lambda s: s["kind"] != pii.SECRET)).alias("spans"),
+        text(F.filter("spans", lambda s: s["kind"] == pii.SECRET)).alias("secrets"))
 
 
 #: Fixed rules on pages, and words in host names whose URLs serve as examples of rejected ones.
