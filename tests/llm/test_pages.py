@@ -97,3 +97,9 @@ def test_scores_are_exact_for_any_number_of_contexts(frame):
     found = {r.n: r.score for r in urls.differences(frame([*enumerate(asked), (-1, None)], "n long, url string"), model).collect()}
     expected = brute.url_scores(known, asked, urls.ORDER, urls._BACKOFF, urls._CHARACTERS)
     assert found == pytest.approx({-1: 0.0, **dict(enumerate(expected))}, abs=1e-9)
+
+
+def test_tables_of_contexts_are_never_broadcast(frame):
+    model = urls.train(frame([("http://a.org/x", False), ("http://b.org/y", True)], "url string, rejected boolean"))
+    gains = urls._gains(frame([("p://a.",)], "window string"), model)
+    assert "BroadcastHashJoin" not in gains._jdf.queryExecution().executedPlan().toString()

@@ -134,7 +134,8 @@ def _gains(windows: DataFrame, model: DataFrame) -> DataFrame:
             level = level.select("*", *(F.lit(1 / _CHARACTERS).alias(f"{c}_shorter") for c in classes))
         else:
             shorter = chances.select(F.col("gram").alias("end"), *(F.col(c).alias(f"{c}_shorter") for c in classes))
-            level = level.join(shorter, F.expr(f"right(gram, {order})") == F.col("end"))
+            # Files of grams are small for their many rows: judged by them, Spark would broadcast millions.
+            level = level.hint("merge").join(shorter, F.expr(f"right(gram, {order})") == F.col("end"))
         chances = level.select("gram", *(((F.col(c) + _BACKOFF * F.col(f"{c}_shorter"))
                                           / (F.col(f"{c}_context") + _BACKOFF)).alias(c) for c in classes))
     return chances.select(F.col("gram").alias("window"), F.log(F.col("rejected") / F.col("accepted")).alias("gain"))
@@ -149,7 +150,7 @@ def differences(urls: DataFrame, model: DataFrame, url_col: str = "url", score_c
     rows = store(urls.select(*kept, F.monotonically_increasing_id().alias("_row")))
     places = _windows(rows.select("_row", F.col(url_col).alias("text")).dropna(), "_row")
     gains = store(_gains(places.select("window").distinct(), model))
-    scores = (places.join(sized(gains), "window").groupBy("_row")
+    scores = (places.hint("merge").join(sized(gains), "window").groupBy("_row")
               .agg((F.sum(F.col("n") * F.col("gain")) / F.sum("n")).alias(score_col)))
     return rows.join(scores, "_row", "left").select(*kept, F.coalesce(score_col, F.lit(0.0)).alias(score_col))
 
