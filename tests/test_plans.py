@@ -4,6 +4,7 @@ and key rules pushed into the Parquet scan."""
 import pytest
 
 from vitrine import jobs
+from vitrine.operators.staging import materialize
 
 SILVER = ("silver_events", "silver_order_items", "silver_products", "silver_users",
           "silver_inventory_items", "silver_distribution_centers", "silver_orders")
@@ -51,3 +52,13 @@ def test_stored_or_single_scans(spark, sf001, name):
     assert _plan(jobs.silver_events(spark, sf001)).count("web_events.parquet") == 1
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert all(plan.count(f"{table}.parquet") <= 1 for table in ("web_events", "shop_orders"))
+
+
+def test_intermediates_are_stored_as_parquet(spark):
+    """Rows of an RDD checkpoint would lie on disk uncompressed."""
+    stored = materialize(spark.range(10).selectExpr("id", "struct(id, null as none_yet) is null as empty"))
+    assert "FileScan parquet" in _plan(stored) and stored.count() == 10
+
+
+def test_models_score_stored_features(spark, sf001):
+    assert "web_events.parquet" not in _plan(jobs.purchase_propensity(spark, sf001))

@@ -2,19 +2,23 @@
 
 With adaptive execution on, Spark does not reliably reuse a shuffle that two
 branches of one plan share, so each branch would recompute the cleaning from
-the scan. A reliable checkpoint writes the (narrow) intermediate once to the
-session's shared checkpoint folder and cuts the lineage there, which also
-means a lost executor never replays the upstream stages.
+the scan. The intermediate is written once, as Parquet, to the session's shared
+checkpoint folder, and the lineage is cut there, which also means a lost
+executor never replays the upstream stages. A reliable RDD checkpoint would do
+the same but stores every row uncompressed, at several times the size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from vitrine.runtime import checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a new folder of the shared checkpoint folder and read it from there."""
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
