@@ -5,6 +5,7 @@ import pytest
 
 from vitrine import jobs
 from vitrine.operators.staging import materialize
+from vitrine.plans import graph
 
 SILVER = ("silver_events", "silver_order_items", "silver_products", "silver_users",
           "silver_inventory_items", "silver_distribution_centers", "silver_orders")
@@ -62,3 +63,9 @@ def test_intermediates_are_stored_as_parquet(spark):
 
 def test_models_score_stored_features(spark, sf001):
     assert "web_events.parquet" not in _plan(jobs.purchase_propensity(spark, sf001))
+
+
+def test_navigation_graph_joins_events_once(spark, sf001):
+    for frame in graph.navigation_graph(jobs.clean_events(spark, sf001)):
+        plan = _plan(frame)
+        assert "Join" not in plan and "web_events.parquet" not in plan

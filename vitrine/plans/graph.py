@@ -1,7 +1,8 @@
 """PageRank over the site's navigation graph.
 
 Nodes are pages, edges are consecutive page moves within sessions weighted by
-their count. Ranks are iterated as DataFrame joins of the edge list with the
+their count. The events are read once, to count the moves; all else follows from
+the stored counts. Ranks are iterated as DataFrame joins of the edge list with the
 current ranks; the edge list is cached, and each iteration's rank table is
 checkpointed to the shared checkpoint folder, so the plan never grows with
 the iteration count and a lost executor recomputes at most one iteration.
@@ -12,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.staging import materialize
 from vitrine.plans.behaviour import transitions
-from vitrine.plans.sessions import session_events
 
 DAMPING = 0.85
 
 
 def navigation_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes: uri, edges: src, dst, weight) from cleaned events in known sessions."""
-    nodes = session_events(clean).select(F.col("uri")).distinct()
-    edges = (transitions(clean, "uri").filter(F.col("next1_uri").isNotNull())
-             .groupBy(F.col("uri").alias("src"), F.col("next1_uri").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("weight")))
-    return nodes, edges
+    moves = materialize(transitions(clean, "uri").groupBy("uri", "next1_uri")
+                        .agg(F.count(F.lit(1)).alias("weight")))
+    edges = moves.filter(F.col("next1_uri").isNotNull()).select(
+        F.col("uri").alias("src"), F.col("next1_uri").alias("dst"), "weight")
+    return moves.select("uri").distinct(), edges
 
 
 def page_rank(clean: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
