@@ -5,7 +5,7 @@ import pytest
 
 from vitrine import jobs
 from vitrine.operators.staging import materialize
-from vitrine.plans import graph
+from vitrine.plans import behaviour, graph
 
 SILVER = ("silver_events", "silver_order_items", "silver_products", "silver_users",
           "silver_inventory_items", "silver_distribution_centers", "silver_orders")
@@ -69,3 +69,8 @@ def test_navigation_graph_joins_events_once(spark, sf001):
     for frame in graph.navigation_graph(jobs.clean_events(spark, sf001)):
         plan = _plan(frame)
         assert "Join" not in plan and "web_events.parquet" not in plan
+
+
+def test_steps_before_a_purchase_are_numbered_once(spark, sf001):
+    before, _ = behaviour._prefix_events(jobs.clean_events(spark, sf001))
+    assert _plan(before).count("Join ") == 1

@@ -179,8 +179,8 @@ def purchase_signals(clean: DataFrame) -> DataFrame:
 
 def _prefix_events(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Numbered session events before the session's first purchase, and the step of that purchase per session."""
-    numbered = numbered_session_events(clean, ("event_type",)).select(
-        "session_id", "step", "event_type")
+    numbered = materialize(numbered_session_events(clean, ("event_type",)).select(
+        "session_id", "step", "event_type"))
     first_buy = materialize(numbered.groupBy("session_id").agg(
         F.min(F.when(F.col("event_type") == "purchase", F.col("step"))).alias("__buy")))
     return (numbered.join(first_buy, "session_id")
