@@ -4,6 +4,7 @@ and key rules pushed into the Parquet scan."""
 import pytest
 
 from vitrine import jobs
+from vitrine.operators.ordering import number_within, with_successors
 from vitrine.operators.staging import materialize
 from vitrine.plans import behaviour, graph
 
@@ -74,3 +75,19 @@ def test_navigation_graph_joins_events_once(spark, sf001):
 def test_steps_before_a_purchase_are_numbered_once(spark, sf001):
     before, _ = behaviour._prefix_events(jobs.clean_events(spark, sf001))
     assert _plan(before).count("Join ") == 1
+
+
+def test_short_groups_are_numbered_without_another_shuffle(spark):
+    rows = spark.range(20).selectExpr("id", "if(id = 19, null, id % 2) as g")
+    numbered = number_within(rows, "g", ["id"], rows["id"] - rows["id"] % 8)
+    assert "Exchange hashpartitioning" not in _plan(numbered)
+    assert {r.id: r.step for r in numbered.collect()} == {i: i // 2 + 1 for i in range(19)}
+
+
+def test_successors_cross_chunks_in_one_shuffle(spark):
+    rows = spark.range(1, 9001).selectExpr("'g' as g", "id as step", "id * 10 as v")
+    ahead = with_successors(rows, "g", ["v"], [1, 2])
+    assert _plan(ahead).count("Exchange") == 1 and "Join" not in _plan(ahead)
+    expected = {i: tuple((i + k) * 10 if i + k <= 9000 else None for k in (1, 2)) for i in range(1, 9001)}
+    found = ahead.collect()
+    assert len(found) == 9000 and {r.step: (r.next1_v, r.next2_v) for r in found} == expected

@@ -4,9 +4,8 @@ A plain ``row_number().over(Window.partitionBy(group))`` sorts each group in
 one task, so one session holding a third of all events would stall the job.
 Here the group is cut into chunks by a bucket of its leading order column;
 rows are numbered within ``(group, chunk)``, and a small per-chunk summary
-(one row per chunk) supplies the offset of each chunk. Successors are then
-equi-joins on ``(group, position + k)``, which hash on both columns and so
-spread a long group over many tasks.
+(one row per chunk) supplies the offset of each chunk. Successors are looked up
+within chunks of positions, which spread a long group over many tasks too.
 """
 
 from __future__ import annotations
@@ -29,7 +28,8 @@ def number_within(df: DataFrame, group: str, order: Sequence[str], chunk: Column
     column), and ``order`` must be unique within a group for positions to be
     repeatable. The chunk-numbered rows are read twice (for the chunk sizes and
     for the positions), so they are materialized once; pass only the columns
-    you need.
+    you need. Only groups of several chunks have offsets to add; while they are
+    few, no row is shuffled for them. Rows without a group or chunk are left out.
     """
     ck, local = "__chunk", "__local"
     chunked = df.withColumn(ck, chunk)
@@ -38,10 +38,10 @@ def number_within(df: DataFrame, group: str, order: Sequence[str], chunk: Column
     sizes = numbered.groupBy(group, ck).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy(F.col(ck).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
-        .drop("__n")
-    return (numbered.join(offsets, [group, ck])
-            .withColumn(position, (F.col("__offset") + F.col(local)).cast("bigint"))
+    offsets = materialize(sizes.withColumn("__offset", F.sum("__n").over(before))
+                          .filter(F.col("__offset") > 0).drop("__n"))
+    return (numbered.dropna(subset=[group, ck]).join(offsets, [group, ck], "left")
+            .withColumn(position, (F.coalesce("__offset", F.lit(0)) + F.col(local)).cast("bigint"))
             .drop(ck, local, "__offset"))
 
 
@@ -50,13 +50,13 @@ def with_successors(numbered: DataFrame, group: str, cols: Sequence[str], offset
     """Attach ``cols`` of the rows ``k`` positions later, for each ``k`` in ``offsets``.
 
     Columns are named ``<prefix><k>_<col>``; they are NULL past the group's end.
+    Rows are shuffled once, by group and chunk of positions, and the first rows
+    of a chunk are copied to the one before, whose last rows look ahead to them.
     """
-    out = numbered
-    for k in offsets:
-        ahead = numbered.select(
-            F.col(group).alias("__g"),
-            (F.col(position) - F.lit(k)).alias("__p"),
-            *[F.col(c).alias(f"{prefix}{k}_{c}") for c in cols])
-        out = out.join(ahead, (out[group] == ahead["__g"]) & (out[position] == ahead["__p"]),
-                       "left").drop("__g", "__p")
-    return out
+    chunk_at = lambda at: F.floor(at / F.lit(DEFAULT_CHUNK))
+    own = chunk_at(F.col(position))
+    seen_from = F.sequence(chunk_at(F.col(position) - F.lit(max(offsets, default=0))), own)
+    ahead = Window.partitionBy(group, "__chunk").orderBy(position)
+    return (numbered.withColumn("__chunk", F.explode(seen_from))
+            .withColumns({f"{prefix}{k}_{c}": F.first(c).over(ahead.rangeBetween(k, k)) for k in offsets for c in cols})
+            .filter(F.col("__chunk") == own).drop("__chunk"))
