@@ -66,6 +66,19 @@ def test_batch_that_stopped_half_way_is_merged_again(spark):
     assert log.changes(batch).isEmpty()
 
 
+def test_stored_events_are_not_shuffled_to_find_those_replaced(spark):
+    log = stream.event_log(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), AS_OF)
+    log.commit(log.changes(spark.createDataFrame(LANDINGS[0], WEB_EVENTS)))
+    changes = log.changes(spark.createDataFrame(LANDINGS[1], WEB_EVENTS))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = log.clean([dt.date(2024, 3, 1)], changes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 FACTS = ("fact_events", "fact_sessions", "fact_order_items", "fact_orders")
 
 

@@ -15,7 +15,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import materialize
+from vitrine.operators.staging import few, found_keys, materialize
 from vitrine.plans.silver import EVENT_KEY, chosen_events, clean_chosen_events, with_valid_keys
 from vitrine.schemas import WEB_EVENTS
 from vitrine.sources.days import DayTable, days_of
@@ -37,19 +37,24 @@ class EventLog:
         Computed once; the log itself doesn't change until ``commit``.
         """
         valid = with_valid_keys(landed.select(*COLUMNS), self.as_of)
-        stored = self.table.read(days_of(valid, "created_at")).select(
+        stored = self.table.read(days_of(valid, "created_at"))
+        known = found_keys(stored, valid.select(*EVENT_KEY))
+        stored = stored.join(known, list(EVENT_KEY), "left_semi").select(
             *[F.col(c).alias(f"__{c}") for c in EVENT_KEY], F.struct(*CHOICE).alias("before"))
         same = [F.col(c) == F.col(f"__{c}") for c in EVENT_KEY]
         better = F.col("before").isNull() | (F.struct(*CHOICE) < F.col("before"))
         return materialize(chosen_events(valid).join(stored, same[0] & same[1], "left").filter(better)
                            .select(*COLUMNS, "before"))
 
-    def clean(self, days: Collection[dt.date], changes: DataFrame) -> DataFrame:
-        """The cleaned events of some days, with ``changes`` applied."""
-        return clean_chosen_events(self._changed(days, changes))
+    def clean(self, days: Collection[dt.date], changes: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+        """The cleaned events of some days, with ``changes`` applied; of the stored ones only those of ``sessions``, if given."""
+        return clean_chosen_events(self._changed(days, changes, sessions))
 
-    def _changed(self, days: Collection[dt.date], changes: DataFrame) -> DataFrame:
-        kept = self.table.read(days).join(changes.select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
+    def _changed(self, days: Collection[dt.date], changes: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+        replaced = few(changes.filter("before is not null").select(*EVENT_KEY))
+        kept = self.table.read(days).join(replaced, list(EVENT_KEY), "left_anti")
+        if sessions is not None:
+            kept = kept.join(sessions, "session_id", "left_semi")
         return kept.select(*COLUMNS).unionByName(changes.select(*COLUMNS))
 
     def commit(self, changes: DataFrame) -> None:

@@ -30,21 +30,30 @@ def _nullable_key(value: Column) -> Column:
 
 def fact_events(clean: DataFrame, users: DataFrame) -> DataFrame:
     """One row per cleaned event, keyed to its dimensions; the row count is kept."""
+    return event_keys(versioned_events(clean, users))
+
+
+def versioned_events(clean: DataFrame, users: DataFrame) -> DataFrame:
+    """What the event fact is made from: events with ``user_from``, the start of their account version."""
     staged = clean.select(
         F.col("id").alias("event_id"), "created_at", "user_id", "session_id",
         "event_type", "traffic_source", "uri", "browser", "city", "state", "postal_code")
-    keyed = lookup_version(staged, users, "user_id", F.to_date("created_at"), ["user_key"],
-                           skip=F.col("user_id") == 0)
-    return keyed.select(
+    return lookup_version(staged, users.withColumn("user_from", F.col("effective_from")), "user_id",
+                          F.to_date("created_at"), ["user_from"], skip=F.col("user_id") == 0)
+
+
+def event_keys(versioned: DataFrame, *keep: str) -> DataFrame:
+    """The event fact's columns, and ``keep``; its hashed keys take more room than the values they come from."""
+    return versioned.select(
         "event_id", "created_at",
-        date_sk("created_at").alias("date_sk"), time_sk("created_at").alias("time_sk"),
-        "user_id", "user_key", "session_id",
+        date_sk("created_at").alias("date_sk"), time_sk("created_at").alias("time_sk"), "user_id",
+        F.when(F.col("user_from").isNotNull(), surrogate_key("user_id", "user_from")).alias("user_key"), "session_id",
         surrogate_key("event_type").alias("event_type_key"),
         surrogate_key("traffic_source").alias("traffic_source_key"),
         surrogate_key("uri").alias("page_key"),
         surrogate_key("browser").alias("browser_key"),
         location_key("city", "state", "postal_code").alias("location_key"),
-        product_from_path(F.col("uri")).alias("product_id"))
+        product_from_path(F.col("uri")).alias("product_id"), *keep)
 
 
 def _money_diff(a: Column, b: Column) -> Column:

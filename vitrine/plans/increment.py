@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.operators.history import merge_upsert
-from vitrine.operators.staging import materialize
+from vitrine.operators.staging import few, found_keys, materialize
 from vitrine.plans import facts, sessions, silver
 from vitrine.plans.event_log import EventLog
 from vitrine.plans.revisions import revise_sessions
-from vitrine.sources.days import DayTable, days_of
+from vitrine.sources.days import DAY, DayTable, days_of
 from vitrine.sources.tables import TableStore
 
 FACT_EVENTS = ("event_id bigint, created_at timestamp, date_sk bigint, time_sk bigint, user_id bigint, user_key string, "
@@ -34,13 +34,15 @@ COUNTS = "table_name string, inserted bigint, updated bigint, deleted bigint, ro
 
 
 def compare(old: DataFrame, new: DataFrame, keys: list[str]) -> tuple[int, int, int]:
-    """Rows inserted, updated and deleted between two states of the same keys; null equals null."""
+    """Rows inserted, updated and deleted between two states of the same keys; null equals null.
+
+    Each state has a key once. Mostly ``old`` is far smaller, so only the new rows of its keys are compared.
+    """
     others = [c for c in new.columns if c not in keys]
     side = lambda df, name: df.select(*keys, F.struct(*others).alias(name))
-    both = side(old, "old").join(side(new, "new"), keys, "full")
-    return tuple(both.agg(F.count_if(F.col("old").isNull()), F.count_if(~F.col("old").eqNullSafe(F.col("new"))
-                          & F.col("old").isNotNull() & F.col("new").isNotNull()),
-                          F.count_if(F.col("new").isNull())).first())
+    both = side(new.join(few(old.select(*keys)), keys, "left_semi"), "new").join(side(old, "old"), keys)
+    kept, updated = both.agg(F.count("*"), F.count_if(~F.col("old").eqNullSafe(F.col("new")))).first()
+    return new.count() - kept, updated, old.count() - kept
 
 
 class GoldFacts:
@@ -74,10 +76,15 @@ class GoldFacts:
             return [("fact_events", (0, 0, 0)), ("fact_sessions", (0, 0, 0))]
         keys = changes.select(F.col("id").alias("event_id"), "created_at")
         days = days_of(changes, "created_at")
-        old = materialize(self.events.read(days).join(keys, keys.columns, "left_semi"))
-        new = materialize(facts.fact_events(silver.clean_chosen_events(changes), self.users))
-        self.events.merge(new, keys, days)
-        counts = [("fact_events", compare(old, new, keys.columns)),
+        known = found_keys(self.events.read(days), keys)
+        old = materialize(self.events.read(days).join(known, keys.columns, "left_semi"))
+        clean = silver.clean_chosen_events(changes)
+        revised = clean.join(known.withColumnRenamed("event_id", "id"), ["id", "created_at"], "left_semi")
+        new = materialize(facts.fact_events(revised, self.users))
+        self.events.replace(facts.versioned_events(self.log.clean(days, changes), self.users), days,
+                            lambda moved: facts.event_keys(moved, DAY))
+        _, updated, deleted = compare(old, new, keys.columns)
+        counts = [("fact_events", (clean.count() - new.count(), updated, deleted)),
                   ("fact_sessions", compare(*revise_sessions(self.log, changes, self.sessions, sessions.fact_sessions),
                                             ["session_id"]))]
         self.log.commit(changes)
@@ -88,13 +95,14 @@ class GoldFacts:
 
     def _newer(self, name: str, landed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Chosen rows that ``landed`` changes, and the stored ones they replace."""
-        old = materialize(self._stored(name, landed).join(landed.select(key), key, "left_semi").select(*landed.columns))
+        stored = self._stored(name, landed)
+        old = materialize(stored.join(found_keys(stored, landed.select(key)), key, "left_semi").select(*landed.columns))
         chosen = latest_per_key(old.unionByName(landed), [key], "created_at")
         return materialize(chosen.exceptAll(old)), old
 
     def _merge(self, name: str, new: DataFrame, key: str) -> tuple[int, int, int]:
         stored = self._stored(name, new)
-        old = stored.join(new.select(key), key, "left_semi")
+        old = materialize(stored.join(found_keys(stored, new.select(key)), key, "left_semi"))
         changed = compare(old, new, [key])
         if any(changed):
             self.store.replace(name, merge_upsert(stored, new, [key]))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import materialize
+from vitrine.operators.staging import found_keys, materialize
 from vitrine.plans.silver import UNKNOWN
 from vitrine.sources.days import DayTable, days_of
 from vitrine.plans.event_log import EventLog
@@ -18,15 +18,15 @@ def revise_sessions(log: EventLog, changes: DataFrame, table: DayTable,
     """Update the rows of ``table`` whose sessions have changed events; returns their old and new rows.
 
     ``table`` holds a row per session with ``session_id``, ``started_at`` and
-    ``ended_at``, and ``build`` makes such rows from cleaned events. Of the event
-    log, only the days between the first and last event of touched sessions are
-    read. A session that lost its last event loses its row.
+    ``ended_at``, and ``build`` makes such rows from cleaned events. Only a session
+    with a row has events in the log; they lie between its first and last day. A
+    session that lost its last event loses its row.
     """
-    touched = materialize(changes.select(F.explode(F.array("session_id", "before.session_id")).alias("session_id"))
-                          .filter(F.col("session_id") != UNKNOWN).distinct())
-    old = materialize(table.read().join(touched, "session_id", "left_semi").select(*table.columns))
+    touched = (changes.select(F.explode(F.array("session_id", "before.session_id")).alias("session_id"))
+               .filter(F.col("session_id") != UNKNOWN).distinct())
+    known = found_keys(table.read(), touched)
+    old = materialize(table.read().join(known, "session_id", "left_semi").select(*table.columns))
     spans = old.select(F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("day"))
-    events = log.clean(days_of(spans, "day") | days_of(changes, "created_at"), changes)
-    new = materialize(build(events.join(touched, "session_id", "left_semi")).select(*table.columns))
-    table.merge(new, touched, days_of(old, "started_at") | days_of(new, "started_at"))
+    new = materialize(build(log.clean(days_of(spans, "day"), changes, known)).select(*table.columns))
+    table.merge(new, known, days_of(old, "started_at") | days_of(new, "started_at"))
     return old, new

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +35,23 @@ class DayTable:
         try:
             stored = read_partitioned(self.spark, self.folder, DAY, None if days is None else sorted(days))
         except FileNotFoundError:
-            return self._empty
+            return self._empty.limit(0)
         return stored.select(*self.columns).filter(F.col(self.columns[0]).isNotNull())
 
-    def replace(self, rows: DataFrame, days: Collection[dt.date]) -> None:
-        """Make ``rows`` the content of ``days``; other days and, until this is complete, the old rows stay."""
+    def replace(self, rows: DataFrame, days: Collection[dt.date],
+                finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Make ``rows`` the content of ``days``; other days and, until this is complete, the old rows stay.
+
+        ``finish`` makes the table's columns and ``day`` from narrower rows once these have been moved to their day.
+        """
         if not days:
             return
         blank = (self.spark.createDataFrame([(d,) for d in sorted(days)], f"{DAY} date")
-                 .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self._empty.schema], DAY))
-        dated = rows.select(*self.columns, F.to_date(self.time).alias(DAY)).unionByName(blank)
-        write_partitioned(dated, self.folder, DAY, self.columns[:1])
+                 .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], DAY))
+        dated = rows.select(*rows.columns, F.to_date(self.time).alias(DAY)).unionByName(blank)
+        write_partitioned(dated, self.folder, DAY, self.columns[:1],
+                          finish=finish or (lambda moved: moved.select(*self.columns, DAY)))
 
     def merge(self, rows: DataFrame, keys: DataFrame, days: Collection[dt.date]) -> None:
-        """Replace the rows whose key columns are in ``keys`` by ``rows``; both lie within ``days``."""
+        """Replace the stored rows whose key columns are in ``keys`` by ``rows``; both lie within ``days``."""
         self.replace(self.read(days).join(keys, keys.columns, "left_anti").unionByName(rows.select(*self.columns)), days)

@@ -61,7 +61,7 @@ class TableStore:
                 partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the new current version of ``name``; returns its folder."""
         target = f"{self.path(name)}/{new_version_name(tag)}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

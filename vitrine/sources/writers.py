@@ -2,13 +2,14 @@
 
 Every write commits a new version folder. Readers take the newest committed
 version of a whole export, or, for date partitions, the newest version that
-holds each date, so rewriting a set of dates replaces exactly those dates.
+holds each date, so rewriting a set of dates replaces exactly those dates. A
+version of added rows leaves the earlier ones of its dates in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from vitrine.sources.files import exists, list_dirs
 from vitrine.sources.tables import SUCCESS, VERSION_PREFIX, TableStore, new_version_name
 
+ADDED = "added"
+
 
 def export_parquet(df: DataFrame, folder: str, compression: str = "snappy") -> str:
     """Write ``df`` as compressed Parquet under ``folder``; returns the new version folder."""
@@ -31,48 +34,51 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, folder: str, date_col: str, cluster_cols: Sequence[str],
-                      order_cols: Sequence[str] = ()) -> str:
+                      order_cols: Sequence[str] = (), finish: Callable[[DataFrame], DataFrame] = lambda df: df,
+                      add: bool = False) -> str:
     """Write one sub-folder per ``date_col`` value with rows of a cluster stored together.
 
     Rows are range-partitioned on (date, cluster, order) and sorted within
     each task, so one date is spread over a few contiguous files and a hot
-    cluster value is split across tasks instead of landing in one. Returns the
-    new version folder.
+    cluster value is split across tasks instead of landing in one. ``finish``
+    may compute columns of the rows where they are written. With ``add``, the rows
+    join those that their dates have already. Returns the new version folder.
     """
     keys = [date_col, *cluster_cols, *order_cols]
-    target = f"{folder.rstrip('/')}/{new_version_name()}"
-    (df.repartitionByRange(*[F.col(c) for c in keys])
-     .sortWithinPartitions(*keys)
-     .write.mode("errorifexists").partitionBy(date_col).parquet(target))
+    target = f"{folder.rstrip('/')}/{new_version_name(ADDED if add else '')}"
+    (finish(df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys))
+     .write.mode("errorifexists").option("compression", "zstd").partitionBy(date_col).parquet(target))
     return target
 
 
-def _dates_by_version(spark: SparkSession, folder: str, date_col: str) -> dict[str, str]:
-    """Each stored date mapped to the newest committed version holding it."""
-    newest: dict[str, str] = {}
+def _versions_by_date(spark: SparkSession, folder: str, date_col: str) -> dict[str, list[str]]:
+    """Each stored date mapped to the newest committed version holding it, and what was added since."""
+    current: dict[str, list[str]] = {}
     for version in list_dirs(spark, folder):
         if not version.startswith(VERSION_PREFIX) or not exists(
                 spark, f"{folder}/{version}/{SUCCESS}"):
             continue
         for part in list_dirs(spark, f"{folder}/{version}"):
             if part.startswith(f"{date_col}="):
-                newest[part.split("=", 1)[1]] = version
-    return newest
+                day = part.split("=", 1)[1]
+                current[day] = [*(current.get(day, []) if f"-{ADDED}-" in version else []), version]
+    return current
 
 
 def read_partitioned(spark: SparkSession, folder: str, date_col: str,
                      dates: Sequence[dt.date] | None = None) -> DataFrame:
-    """The current rows of every stored date (or only ``dates``), newest version per date."""
+    """The current rows of every stored date (or only ``dates``): its newest version and what was added to it."""
     folder = folder.rstrip("/")
-    newest = _dates_by_version(spark, folder, date_col)
+    current = _versions_by_date(spark, folder, date_col)
     if dates is not None:
         wanted = {d.isoformat() for d in dates}
-        newest = {d: v for d, v in newest.items() if d in wanted}
-    if not newest:
+        current = {d: v for d, v in current.items() if d in wanted}
+    if not current:
         raise FileNotFoundError(f"no committed partitions in {folder}")
     by_version: dict[str, list[str]] = {}
-    for day, version in sorted(newest.items()):
-        by_version.setdefault(version, []).append(f"{folder}/{version}/{date_col}={day}")
+    for day, versions in sorted(current.items()):
+        for version in versions:
+            by_version.setdefault(version, []).append(f"{folder}/{version}/{date_col}={day}")
     parts = [spark.read.option("basePath", f"{folder}/{version}").parquet(*paths)
              for version, paths in sorted(by_version.items())]
     out = parts[0]
