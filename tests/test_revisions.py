@@ -66,6 +66,19 @@ def test_batch_that_stopped_half_way_is_merged_again(spark):
     assert log.changes(batch).isEmpty()
 
 
+def test_new_events_of_a_stored_day_are_added(spark):
+    log = stream.event_log(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), AS_OF)
+    landed = lambda *rows: log.changes(spark.createDataFrame(rows, WEB_EVENTS))
+    log.commit(landed(_event(1, 1, 0), _event(2, 1, 0), _event(3, 2, 0)))
+    log.commit(landed(_event(1, 1, 1), _event(4, 1, 1)))
+    files = log.table.read().select("id", F.input_file_name().alias("file_path")).collect()
+    newest = max(r.file_path for r in files).split("/day=")[0]
+    assert [r.id for r in files if newest in r.file_path] == [4]
+    log.commit(landed(_event(2, 1, 2, city="Aachen"), _event(5, 2, 2)))
+    assert sorted((r.id, r.city) for r in log.read().collect()) == [
+        (1, "Bonn"), (2, "Aachen"), (3, "Bonn"), (4, "Bonn"), (5, "Bonn")]
+
+
 def test_stored_events_are_not_shuffled_to_find_those_replaced(spark):
     log = stream.event_log(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), AS_OF)
     log.commit(log.changes(spark.createDataFrame(LANDINGS[0], WEB_EVENTS)))

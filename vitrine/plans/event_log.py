@@ -58,9 +58,14 @@ class EventLog:
         return kept.select(*COLUMNS).unionByName(changes.select(*COLUMNS))
 
     def commit(self, changes: DataFrame) -> None:
-        """Store ``changes``. Update what depends on them first: a load that stops before this is found anew."""
-        days = days_of(changes, "created_at")
-        self.table.replace(self._changed(days, changes), days)
+        """Store ``changes``. Update what depends on them first: a load that stops before this is found anew.
+
+        Only days with a better copy of a stored event are written anew; others just get their new events.
+        """
+        days = days_of(changes.filter("before is not null"), "created_at")
+        rewritten = F.to_date("created_at").isin(*days) if days else F.lit(False)
+        self.table.replace(self._changed(days, changes.filter(rewritten)), days)
+        self.table.add(changes.filter(~rewritten))
 
     def read(self) -> DataFrame:
         """The cleaned event table."""

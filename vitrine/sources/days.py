@@ -52,6 +52,10 @@ class DayTable:
         write_partitioned(dated, self.folder, DAY, self.columns[:1],
                           finish=finish or (lambda moved: moved.select(*self.columns, DAY)))
 
+    def add(self, rows: DataFrame) -> None:
+        """Store ``rows`` besides those that their days have."""
+        write_partitioned(rows.select(*self.columns, F.to_date(self.time).alias(DAY)), self.folder, DAY, self.columns[:1], add=True)
+
     def merge(self, rows: DataFrame, keys: DataFrame, days: Collection[dt.date]) -> None:
         """Replace the stored rows whose key columns are in ``keys`` by ``rows``; both lie within ``days``."""
         self.replace(self.read(days).join(keys, keys.columns, "left_anti").unionByName(rows.select(*self.columns)), days)
