@@ -1,13 +1,16 @@
 """Near copies, repeated lines and benchmark passages against plain versions."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute
 from vitrine.llm import decontaminate, lines, near_copies
 from vitrine.llm.components import connected_components
+from vitrine.llm.scan import pieces
 
 TEXT = "doc_id long, text string, id string, size int"
 
@@ -31,6 +34,17 @@ def test_near_copies_match_all_pairs(frame, size, percent):
     assert len(found) == len(rows)
 
 
+def test_memory_for_n_gram_sets_does_not_follow_the_batch():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 99999, 300))) for _ in range(5000)])
+    tracemalloc.start()
+    for piece in pieces(texts):
+        near_copies._blocks(*near_copies._shingles(piece.data, piece.bounds, 5), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 8 << 20 and peak < 50 << 20
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_an_index_key_and_others_hardly_ever(percent):
     rng = np.random.default_rng(percent)

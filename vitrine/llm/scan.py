@@ -1,4 +1,4 @@
-"""Reading words out of Arrow text columns with numpy, a few megabytes at a time.
+"""Reading words out of Arrow text columns with numpy, about a megabyte at a time.
 
 A word is a longest run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return. Words are identified by a 64-bit
@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+#: The word arrays of a piece take some 20 times its size. Small ones also stay in the processor's cache.
+PIECE_BYTES = 1 << 20
 PIECE_TEXTS = 8192
 LONG_WORD = 1024
 
