@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine import jobs
 from vitrine.plans import increment, sessions, silver
 from vitrine.schemas import WEB_EVENTS
+from vitrine.sources.days import DayTable
 from vitrine.streaming import events as stream
 
 AS_OF = "2025-01-01 00:00:00"
@@ -92,6 +93,22 @@ def test_stored_events_are_not_shuffled_to_find_those_replaced(spark):
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
+def test_added_rows_stay_in_their_task(spark):
+    table = DayTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "id long, at timestamp", "at")
+    table.add(spark.range(0, 40, 1, 2).withColumn("at", F.lit(dt.datetime(2024, 3, 1))))
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
+    assert sorted(tuple(r)[1:] for r in files) == [(0, 19), (20, 39)]
+
+
+def test_events_chosen_by_time_are_those_chosen_by_key(spark):
+    rows = [_event(i % 300 + 1, i % 9 + 1, i % 5, city=f"c{i % 7}") for i in range(900)]
+    rows += [_event(7, 2, i % 5, city=f"c{i % 11}") for i in range(900)]
+    landed = spark.createDataFrame(rows, WEB_EVENTS).repartition(4)
+    found = silver.chosen_by_time(landed)
+    _same(found, silver.chosen_events(landed))
+    assert "rangepartitioning(created_at" in found._jdf.queryExecution().executedPlan().toString()
+
+
 FACTS = ("fact_events", "fact_sessions", "fact_order_items", "fact_orders")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.staging import few, found_keys, materialize
-from vitrine.plans.silver import EVENT_KEY, chosen_events, clean_chosen_events, with_valid_keys
+from vitrine.plans.silver import EVENT_KEY, chosen_by_time, clean_chosen_events, with_valid_keys
 from vitrine.schemas import WEB_EVENTS
 from vitrine.sources.days import DayTable, days_of
 
@@ -34,16 +34,16 @@ class EventLog:
     def changes(self, landed: DataFrame) -> DataFrame:
         """Events for which ``landed`` has a better copy than the log: the copy, and the old one as ``before``.
 
-        Computed once; the log itself doesn't change until ``commit``.
+        Computed once and stored in ranges of time; the log itself doesn't change until ``commit``.
         """
         valid = with_valid_keys(landed.select(*COLUMNS), self.as_of)
         stored = self.table.read(days_of(valid, "created_at"))
         known = found_keys(stored, valid.select(*EVENT_KEY))
-        stored = stored.join(known, list(EVENT_KEY), "left_semi").select(
-            *[F.col(c).alias(f"__{c}") for c in EVENT_KEY], F.struct(*CHOICE).alias("before"))
+        stored = few(materialize(stored.join(known, list(EVENT_KEY), "left_semi").select(
+            *[F.col(c).alias(f"__{c}") for c in EVENT_KEY], F.struct(*CHOICE).alias("before"))))
         same = [F.col(c) == F.col(f"__{c}") for c in EVENT_KEY]
         better = F.col("before").isNull() | (F.struct(*CHOICE) < F.col("before"))
-        return materialize(chosen_events(valid).join(stored, same[0] & same[1], "left").filter(better)
+        return materialize(chosen_by_time(valid).join(stored, same[0] & same[1], "left").filter(better)
                            .select(*COLUMNS, "before"))
 
     def clean(self, days: Collection[dt.date], changes: DataFrame, sessions: DataFrame | None = None) -> DataFrame:

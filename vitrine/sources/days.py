@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.writers import read_partitioned, write_partitioned
+from vitrine.sources.writers import add_partitioned, read_partitioned, write_partitioned
 
 DAY = "day"
 
@@ -53,8 +53,11 @@ class DayTable:
                           finish=finish or (lambda moved: moved.select(*self.columns, DAY)))
 
     def add(self, rows: DataFrame) -> None:
-        """Store ``rows`` besides those that their days have."""
-        write_partitioned(rows.select(*self.columns, F.to_date(self.time).alias(DAY)), self.folder, DAY, self.columns[:1], add=True)
+        """Store ``rows`` besides those that their days have.
+
+        They are written where they are, so a task should have those of a few days.
+        """
+        add_partitioned(rows.select(*self.columns, F.to_date(self.time).alias(DAY)), self.folder, DAY, self.columns[:1])
 
     def merge(self, rows: DataFrame, keys: DataFrame, days: Collection[dt.date]) -> None:
         """Replace the stored rows whose key columns are in ``keys`` by ``rows``; both lie within ``days``."""

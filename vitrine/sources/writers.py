@@ -34,20 +34,30 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, folder: str, date_col: str, cluster_cols: Sequence[str],
-                      order_cols: Sequence[str] = (), finish: Callable[[DataFrame], DataFrame] = lambda df: df,
-                      add: bool = False) -> str:
+                      order_cols: Sequence[str] = (), finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> str:
     """Write one sub-folder per ``date_col`` value with rows of a cluster stored together.
 
     Rows are range-partitioned on (date, cluster, order) and sorted within
     each task, so one date is spread over a few contiguous files and a hot
     cluster value is split across tasks instead of landing in one. ``finish``
-    may compute columns of the rows where they are written. With ``add``, the rows
-    join those that their dates have already. Returns the new version folder.
+    may compute columns of the rows where they are written. Returns the new version folder.
     """
     keys = [date_col, *cluster_cols, *order_cols]
-    target = f"{folder.rstrip('/')}/{new_version_name(ADDED if add else '')}"
-    (finish(df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys))
-     .write.mode("errorifexists").option("compression", "zstd").partitionBy(date_col).parquet(target))
+    return _write_version(finish(df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)),
+                          folder, date_col)
+
+
+def add_partitioned(df: DataFrame, folder: str, date_col: str, order_cols: Sequence[str]) -> str:
+    """Let ``df`` join the rows that its dates have already; returns the new version folder.
+
+    No row moves to another task: each task writes a file for every date it has.
+    """
+    return _write_version(df.sortWithinPartitions(date_col, *order_cols), folder, date_col, ADDED)
+
+
+def _write_version(df: DataFrame, folder: str, date_col: str, tag: str = "") -> str:
+    target = f"{folder.rstrip('/')}/{new_version_name(tag)}"
+    df.write.mode("errorifexists").option("compression", "zstd").partitionBy(date_col).parquet(target)
     return target
 
 
